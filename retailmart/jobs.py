@@ -329,7 +329,7 @@ def customer_segments_clustering(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def loss_line_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.loss_line_classifier(star_rows(spark, data_dir))
+    return learning.loss_line_classifier(curated_rows(spark, data_dir))
 
 
 # Sketches and samples

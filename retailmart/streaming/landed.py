@@ -50,8 +50,14 @@ def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
     the deduplication on landed_at too lets the watermark expire old keys, so
     the state stays bounded.
     """
-    lines = landed_stream(spark, source, max_files_per_trigger)
-    deduped = lines.withWatermark("landed_at", lateness).dropDuplicates(["file_name", "line_no", "landed_at"])
+    lines = landed_stream(spark, source, max_files_per_trigger).withColumn(
+        "_event_time", F.col("landed_at").cast("timestamp")
+    )
+    deduped = (
+        lines.withWatermark("_event_time", lateness)
+        .dropDuplicates(["file_name", "line_no", "_event_time"])
+        .drop("_event_time")
+    )
     _run(deduped.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
