@@ -265,9 +265,6 @@ KPI_BY_MONTH_SQL = _sql_kpi_by("order_month", "CAST(date_trunc('month', Order_Da
 KPI_BY_GEOGRAPHY_SQL = _sql_kpi_by("Region, Country, State, City")
 KPI_BY_DISCOUNT_SQL = _sql_kpi_by("Discount")
 
-REVENUE_MONTH_REGION_PIVOT_SQL = None
-
-
 def _pivot_sql() -> str:
     from retailmart.operators.cleaning import with_curated
 
@@ -285,9 +282,6 @@ def _pivot_sql() -> str:
 
 REVENUE_MONTH_REGION_PIVOT_SQL = _pivot_sql()
 
-RUNNING_REVENUE_BY_MONTH_SQL = None
-
-
 def _running_sql() -> str:
     from retailmart.operators.cleaning import with_curated
 
@@ -301,3 +295,55 @@ def _running_sql() -> str:
 
 
 RUNNING_REVENUE_BY_MONTH_SQL = _running_sql()
+
+
+def _with_star(sql: str) -> str:
+    from retailmart.operators.star import STAR_ROWS_CTE
+
+    return f"WITH {STAR_ROWS_CTE} {sql}"
+
+
+KPI_BY_CATEGORY_SQL = _with_star(f"SELECT Category, {_sql_kpis()} FROM star GROUP BY ALL")
+KPI_BY_SUB_CATEGORY_SQL = _with_star(f"SELECT Category, Sub_Category, {_sql_kpis()} FROM star GROUP BY ALL")
+KPI_BY_SEGMENT_SQL = _with_star(f"SELECT Segment, {_sql_kpis()} FROM star GROUP BY ALL")
+KPI_REGION_CATEGORY_ROLLUP_SQL = _with_star(
+    "SELECT CASE GROUPING(Region, Category) WHEN 0 THEN 'region_category' WHEN 1 THEN 'region' "
+    f"ELSE 'total' END AS level, Region, Category, {_sql_kpis()} FROM star GROUP BY ROLLUP (Region, Category)"
+)
+TOP_PRODUCTS_BY_REVENUE_SQL = _with_star(
+    "SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, Product_ID) AS INTEGER) AS rank, "
+    "Product_ID, Product_Name, line_count, order_count, total_sales, total_revenue, total_profit, margin_pct "
+    f"FROM (SELECT Product_ID, max(Product_Name) AS Product_Name, {_sql_kpis()} FROM star "
+    "WHERE Product_ID IS NOT NULL GROUP BY Product_ID) g ORDER BY rank LIMIT 10"
+)
+TOP_CUSTOMERS_PER_REGION_SQL = _with_star(
+    "SELECT Region, rank, Customer_ID, Customer_Name, total_profit, total_revenue, order_count FROM ("
+    "SELECT *, CAST(row_number() OVER (PARTITION BY Region ORDER BY total_profit DESC NULLS LAST, Customer_ID) "
+    "AS INTEGER) AS rank FROM (SELECT Region, Customer_ID, max(Customer_Name) AS Customer_Name, "
+    f"{_sql_sum('Profit')} AS total_profit, {_sql_sum('Revenue')} AS total_revenue, "
+    "CAST(count(DISTINCT Order_ID) AS BIGINT) AS order_count FROM star "
+    "WHERE Region IS NOT NULL AND Customer_ID IS NOT NULL GROUP BY ALL) g) r WHERE rank <= 5"
+)
+LOSS_MAKING_PRODUCTS_SQL = _with_star(
+    "SELECT * FROM (SELECT Product_ID, max(Product_Name) AS Product_Name, max(Category) AS Category, "
+    f"CAST(count(*) AS BIGINT) AS line_count, {_sql_sum('Profit')} AS total_profit, "
+    f"{_sql_sum('Sales')} AS total_sales FROM star WHERE Product_ID IS NOT NULL GROUP BY Product_ID) g "
+    "WHERE total_profit < 0"
+)
+
+
+def _yoy_sql() -> str:
+    from retailmart.operators.cleaning import sql_round2, with_curated
+
+    growth = sql_round2("(y.total_revenue - p.total_revenue) / NULLIF(p.total_revenue, 0) * 100")
+    return with_curated(
+        "SELECT y.Region, y.order_year, y.total_revenue, p.total_revenue AS prev_revenue, "
+        f"{growth} AS growth_pct FROM (SELECT Region, CAST(year(Order_Date) AS INTEGER) AS order_year, "
+        f"{_sql_sum('Revenue')} AS total_revenue FROM curated WHERE Order_Date IS NOT NULL GROUP BY ALL) y "
+        f"LEFT JOIN (SELECT Region, CAST(year(Order_Date) AS INTEGER) AS order_year, "
+        f"{_sql_sum('Revenue')} AS total_revenue FROM curated WHERE Order_Date IS NOT NULL GROUP BY ALL) p "
+        "ON y.Region IS NOT DISTINCT FROM p.Region AND p.order_year = y.order_year - 1"
+    )
+
+
+YOY_GROWTH_BY_REGION_SQL = _yoy_sql()

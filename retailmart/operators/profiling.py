@@ -225,3 +225,126 @@ def file_order_span(landed: DataFrame, files: DataFrame) -> DataFrame:
 
 
 EXPORT_COLUMNS = EXPORT_FIELDS
+
+
+# DuckDB reference SQL over the landed tables for the profiles.
+
+def _sql_castable() -> str:
+    from retailmart.operators.cleaning import _sql_double, _sql_int
+
+    return (f"({_sql_double('sales')} IS NOT NULL AND {_sql_int('quantity')} IS NOT NULL "
+            f"AND {_sql_double('discount')} IS NOT NULL)")
+
+
+def _profiles_sql() -> dict[str, str]:
+    from retailmart.operators.cleaning import _sql_double, _sql_int, _sql_date
+
+    landed_cols = EXPORT_FIELDS + ["file_name", "line_no", "landed_at"]
+    nulls = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count "
+        "FROM landed_lines" for c in landed_cols
+    )
+    fields = ", ".join(EXPORT_FIELDS)
+    ok = _sql_castable()
+    bad = " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, {raw} AS raw_value FROM landed_lines WHERE {cast} IS NULL"
+        for name, raw, cast in [("Sales", "sales", _sql_double("sales")),
+                                ("Quantity", "quantity", _sql_int("quantity")),
+                                ("Discount", "discount", _sql_double("discount"))]
+    )
+    forms = []
+    for c in ("order_date", "ship_date"):
+        iso = f"(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST({c} AS DATE) IS NOT NULL)"
+        us = (f"(regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+              f"AND try_strptime({c}, '%m/%d/%Y') IS NOT NULL)")
+        forms += [
+            (f"{c}:iso", f"coalesce({iso}, false)"),
+            (f"{c}:us", f"coalesce(NOT {iso} AND {us}, false)"),
+            (f"{c}:invalid", f"{c} IS NOT NULL AND NOT coalesce({iso}, false) AND NOT coalesce({us}, false)"),
+            (f"{c}:null", f"{c} IS NULL"),
+        ]
+    forms.append(("ship_before_order", f"coalesce({_sql_date('ship_date')} < {_sql_date('order_date')}, false)"))
+    dates = " UNION ALL ".join(
+        f"SELECT '{n}' AS check_name, CAST(count(*) FILTER (WHERE {p}) AS BIGINT) AS row_count FROM landed_lines"
+        for n, p in forms
+    )
+    fold = "lower(trim({}))"
+    geo_issues = [
+        ("postal_code_null", "l.postal_code IS NULL"),
+        ("postal_code_unknown", "l.postal_code IS NOT NULL AND a.postal_code IS NULL"),
+        ("city_mismatch", f"a.postal_code IS NOT NULL AND coalesce({fold.format('l.city')} <> "
+                          f"{fold.format('a.city')}, true)"),
+        ("state_mismatch", f"a.postal_code IS NOT NULL AND coalesce({fold.format('l.state')} <> "
+                           f"{fold.format('a.state')}, true)"),
+        ("region_mismatch", f"a.postal_code IS NOT NULL AND coalesce({fold.format('l.region')} <> "
+                            f"{fold.format('a.region')}, true)"),
+        ("country_mismatch", f"coalesce({fold.format('l.country')} <> 'united states', true)"),
+    ]
+    geo = " UNION ALL ".join(
+        f"SELECT '{n}' AS issue, CAST(count(*) FILTER (WHERE {p}) AS BIGINT) AS row_count "
+        "FROM landed_lines l LEFT JOIN postal_areas a ON l.postal_code = a.postal_code"
+        for n, p in geo_issues
+    )
+    return {
+        "null_profile": nulls,
+        "duplicate_profile": (
+            "SELECT CAST(count(*) AS BIGINT) AS total_rows, "
+            f"CAST((SELECT count(*) FROM (SELECT DISTINCT {fields} FROM landed_lines)) AS BIGINT) AS distinct_rows, "
+            f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {fields} FROM landed_lines)) AS BIGINT) "
+            "AS duplicate_rows FROM landed_lines"
+        ),
+        "cleaning_funnel": (
+            "SELECT 'landed' AS stage, CAST(count(*) AS BIGINT) AS row_count FROM landed_lines UNION ALL "
+            f"SELECT 'castable', CAST(count(*) FILTER (WHERE {ok}) AS BIGINT) FROM landed_lines UNION ALL "
+            f"SELECT 'curated', CAST(count(*) FILTER (WHERE {ok}) AS BIGINT) FROM landed_lines"
+        ),
+        "uncastable_values": (
+            "SELECT column_name, raw_value FROM (SELECT *, row_number() OVER (PARTITION BY column_name "
+            f"ORDER BY raw_value ASC NULLS FIRST) AS rn FROM ({bad}) b) r WHERE rn <= 10"
+        ),
+        "date_quality_report": dates,
+        "geography_conformance": geo,
+        "file_reconciliation": (
+            "SELECT f.file_name, f.declared_rows, coalesce(l.landed_lines, 0) AS landed_lines, "
+            "coalesce(l.delivered_rows, 0) AS delivered_rows, coalesce(l.curated_rows, 0) AS curated_rows, "
+            "coalesce(l.delivered_rows, 0) - coalesce(l.curated_rows, 0) AS rejected_rows, "
+            "CASE WHEN f.declared_rows IS NULL THEN 'no_count' WHEN f.declared_rows = coalesce(l.landed_lines, 0) "
+            "THEN 'match' ELSE 'mismatch' END AS status FROM landing_files f LEFT JOIN ("
+            "SELECT file_name, CAST(count(DISTINCT line_no) AS BIGINT) AS landed_lines, "
+            f"CAST(count(*) AS BIGINT) AS delivered_rows, CAST(count(*) FILTER (WHERE {ok}) AS BIGINT) "
+            "AS curated_rows FROM landed_lines GROUP BY file_name) l ON f.file_name = l.file_name"
+        ),
+        "file_order_span": (
+            "SELECT l.file_name, f.business_date, min(d) AS min_order_date, max(d) AS max_order_date, "
+            "CAST(datediff('day', min(d), f.business_date) AS INTEGER) AS max_lag_days FROM "
+            f"(SELECT file_name, {_sql_date('order_date')} AS d FROM landed_lines) l JOIN landing_files f "
+            "ON l.file_name = f.file_name WHERE d IS NOT NULL GROUP BY l.file_name, f.business_date"
+        ),
+        "quarantine_rejected_lines": (
+            "SELECT file_name, line_no, row_id, sales, quantity, discount, "
+            f"{_sql_double('sales')} IS NULL AS bad_sales, {_sql_int('quantity')} IS NULL AS bad_quantity, "
+            f"{_sql_double('discount')} IS NULL AS bad_discount FROM landed_lines WHERE NOT {ok}"
+        ),
+    }
+
+
+_PROFILE_SQL = _profiles_sql()
+NULL_PROFILE_SQL = _PROFILE_SQL["null_profile"]
+DUPLICATE_PROFILE_SQL = _PROFILE_SQL["duplicate_profile"]
+CLEANING_FUNNEL_SQL = _PROFILE_SQL["cleaning_funnel"]
+UNCASTABLE_VALUES_SQL = _PROFILE_SQL["uncastable_values"]
+DATE_QUALITY_REPORT_SQL = _PROFILE_SQL["date_quality_report"]
+GEOGRAPHY_CONFORMANCE_SQL = _PROFILE_SQL["geography_conformance"]
+FILE_RECONCILIATION_SQL = _PROFILE_SQL["file_reconciliation"]
+FILE_ORDER_SPAN_SQL = _PROFILE_SQL["file_order_span"]
+QUARANTINE_REJECTED_LINES_SQL = _PROFILE_SQL["quarantine_rejected_lines"]
+
+
+def _out_of_range_sql() -> str:
+    from retailmart.operators.cleaning import TYPED_SALES_SQL
+
+    return (f"SELECT DISTINCT Discount AS discount FROM ({TYPED_SALES_SQL}) t "
+            "WHERE Discount < 0 OR Discount > 1 ORDER BY discount LIMIT 20")
+
+
+OUT_OF_RANGE_DISCOUNTS_SQL = _out_of_range_sql()

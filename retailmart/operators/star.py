@@ -100,3 +100,59 @@ def star_join(curated: DataFrame, customers: DataFrame | None = None,
         "Customer_Name", "Segment", "Product_Name", "Category", "Sub_Category",
         "State", "City", "Country",
     )
+
+
+# DuckDB reference SQL over landed_lines for the star tables.
+
+def _latest_sql(key: str, attrs: list[str]) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["Order_Date", "Row_ID", *attrs])
+    cols = ", ".join(attrs)
+    return (
+        f"SELECT {key}, {cols} FROM (SELECT {key}, {cols}, row_number() OVER (PARTITION BY {key} "
+        f"ORDER BY {order}) AS rn FROM curated WHERE {key} IS NOT NULL) x WHERE rn = 1"
+    )
+
+
+def _geo_key_sql() -> str:
+    parts = ", ".join(f"coalesce(CAST(length({c}) AS VARCHAR) || ':' || {c}, '~')" for c in GEOGRAPHY)
+    return f"sha256(concat_ws('|', {parts}))"
+
+
+def _star_sql():
+    from retailmart.operators.cleaning import CURATED_SALES_SQL, with_curated
+
+    fact = ", ".join(star_columns("fact_sales"))
+    customers = _latest_sql("Customer_ID", ["Customer_Name", "Segment"])
+    products = _latest_sql("Product_ID", ["Product_Name", "Category", "Sub_Category"])
+    star_cte = (
+        f"curated AS ({CURATED_SALES_SQL}), cust AS ({customers}), prod AS ({products}), "
+        f"star AS (SELECT {', '.join('f.' + c for c in star_columns('fact_sales'))}, c.Customer_Name, c.Segment, "
+        "p.Product_Name, p.Category, p.Sub_Category, f.State, f.City, f.Country FROM curated f "
+        "LEFT JOIN cust c ON f.Customer_ID = c.Customer_ID LEFT JOIN prod p ON f.Product_ID = p.Product_ID)"
+    )
+    return {
+        "fact_sales": with_curated(f"SELECT {fact} FROM curated"),
+        "dim_customer": with_curated(f"SELECT {', '.join(star_columns('dim_customer'))} FROM curated"),
+        "dim_product": with_curated(f"SELECT {', '.join(star_columns('dim_product'))} FROM curated"),
+        "dim_region": with_curated(f"SELECT {', '.join(star_columns('dim_region'))} FROM curated"),
+        "dim_customer_latest": with_curated(customers),
+        "dim_product_latest": with_curated(products),
+        "dim_geography": with_curated(
+            f"SELECT DISTINCT {', '.join(GEOGRAPHY)}, {_geo_key_sql()} AS Geo_Key FROM curated"
+        ),
+        "fact_sales_keyed": with_curated(f"SELECT {fact}, {_geo_key_sql()} AS Geo_Key FROM curated"),
+        "star_cte": star_cte,
+    }
+
+
+_STAR_SQL = _star_sql()
+FACT_SALES_SQL = _STAR_SQL["fact_sales"]
+DIM_CUSTOMER_SQL = _STAR_SQL["dim_customer"]
+DIM_PRODUCT_SQL = _STAR_SQL["dim_product"]
+DIM_REGION_SQL = _STAR_SQL["dim_region"]
+DIM_CUSTOMER_LATEST_SQL = _STAR_SQL["dim_customer_latest"]
+DIM_PRODUCT_LATEST_SQL = _STAR_SQL["dim_product_latest"]
+DIM_GEOGRAPHY_SQL = _STAR_SQL["dim_geography"]
+FACT_SALES_KEYED_SQL = _STAR_SQL["fact_sales_keyed"]
+STAR_ROWS_CTE = _STAR_SQL["star_cte"]
+STAR_JOIN_SQL = f"WITH {STAR_ROWS_CTE} SELECT * FROM star"

@@ -3,7 +3,7 @@
 The SQL lives beside each query's operators; this module only gathers it.
 """
 
-from retailmart.operators import cleaning, kpi
+from retailmart.operators import cleaning, kpi, profiling, star
 
 REFERENCE_SQL = {
     "typed_sales": cleaning.TYPED_SALES_SQL,
@@ -14,6 +14,33 @@ REFERENCE_SQL = {
     "kpi_by_month": kpi.KPI_BY_MONTH_SQL,
     "kpi_by_geography": kpi.KPI_BY_GEOGRAPHY_SQL,
     "kpi_by_discount": kpi.KPI_BY_DISCOUNT_SQL,
+    "kpi_by_category": kpi.KPI_BY_CATEGORY_SQL,
+    "kpi_by_sub_category": kpi.KPI_BY_SUB_CATEGORY_SQL,
+    "kpi_by_segment": kpi.KPI_BY_SEGMENT_SQL,
+    "kpi_region_category_rollup": kpi.KPI_REGION_CATEGORY_ROLLUP_SQL,
+    "top_products_by_revenue": kpi.TOP_PRODUCTS_BY_REVENUE_SQL,
+    "top_customers_per_region": kpi.TOP_CUSTOMERS_PER_REGION_SQL,
+    "loss_making_products": kpi.LOSS_MAKING_PRODUCTS_SQL,
+    "yoy_growth_by_region": kpi.YOY_GROWTH_BY_REGION_SQL,
     "revenue_month_region_pivot": kpi.REVENUE_MONTH_REGION_PIVOT_SQL,
     "running_revenue_by_month": kpi.RUNNING_REVENUE_BY_MONTH_SQL,
+    "fact_sales": star.FACT_SALES_SQL,
+    "dim_customer": star.DIM_CUSTOMER_SQL,
+    "dim_product": star.DIM_PRODUCT_SQL,
+    "dim_region": star.DIM_REGION_SQL,
+    "dim_customer_latest": star.DIM_CUSTOMER_LATEST_SQL,
+    "dim_product_latest": star.DIM_PRODUCT_LATEST_SQL,
+    "dim_geography": star.DIM_GEOGRAPHY_SQL,
+    "fact_sales_keyed": star.FACT_SALES_KEYED_SQL,
+    "star_join": star.STAR_JOIN_SQL,
+    "null_profile": profiling.NULL_PROFILE_SQL,
+    "duplicate_profile": profiling.DUPLICATE_PROFILE_SQL,
+    "cleaning_funnel": profiling.CLEANING_FUNNEL_SQL,
+    "uncastable_values": profiling.UNCASTABLE_VALUES_SQL,
+    "out_of_range_discounts": profiling.OUT_OF_RANGE_DISCOUNTS_SQL,
+    "date_quality_report": profiling.DATE_QUALITY_REPORT_SQL,
+    "geography_conformance": profiling.GEOGRAPHY_CONFORMANCE_SQL,
+    "file_reconciliation": profiling.FILE_RECONCILIATION_SQL,
+    "file_order_span": profiling.FILE_ORDER_SPAN_SQL,
+    "quarantine_rejected_lines": profiling.QUARANTINE_REJECTED_LINES_SQL,
 }
