@@ -214,4 +214,6 @@ CURATED_SALES_SQL = f"SELECT * EXCLUDE (file_name, line_no, landed_at) FROM ({CU
 
 def with_curated(sql: str) -> str:
     """Prefix a query over `curated` with the curated rows as a common table expression."""
+    if sql.lstrip().upper().startswith("WITH "):
+        return f"WITH curated AS ({CURATED_SALES_SQL}), {sql.lstrip()[5:]}"
     return f"WITH curated AS ({CURATED_SALES_SQL}) {sql}"

@@ -347,3 +347,23 @@ def _yoy_sql() -> str:
 
 
 YOY_GROWTH_BY_REGION_SQL = _yoy_sql()
+
+
+def _forecast_sql() -> str:
+    from retailmart.operators.cleaning import with_curated
+
+    return with_curated(
+        "WITH m AS (SELECT Region, CAST(date_trunc('month', Order_Date) AS DATE) AS mon, "
+        f"{_sql_sum('Revenue')} AS y FROM curated WHERE Order_Date IS NOT NULL AND Region IN "
+        "('Central', 'East', 'South', 'West') GROUP BY ALL), "
+        "t AS (SELECT Region, y, CAST(datediff('month', DATE '2014-01-01', mon) AS DOUBLE) AS t, mon FROM m "
+        "WHERE y IS NOT NULL), "
+        "f AS (SELECT Region, coalesce(regr_slope(y, t), 0) AS b, max(mon) AS last_month, avg(y) AS my, "
+        "avg(t) AS mt FROM t GROUP BY Region) "
+        "SELECT Region, CAST(last_month + to_months(k) AS DATE) AS forecast_month, "
+        "(my - b * mt) + b * CAST(datediff('month', DATE '2014-01-01', last_month + to_months(k)) AS DOUBLE) "
+        "AS forecast_revenue FROM f, range(1, 4) r(k)"
+    )
+
+
+REVENUE_TREND_FORECAST_SQL = _forecast_sql()

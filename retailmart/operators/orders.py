@@ -107,3 +107,43 @@ def product_affinity(sales: DataFrame, min_pair_orders: int = 3) -> DataFrame:
         confidence.alias("confidence"),
         (confidence / (F.col("_nb") / n_baskets)).alias("lift"),
     )
+
+
+# DuckDB reference SQL over landed_lines for the order analytics.
+
+def _orders_sql() -> dict[str, str]:
+    from retailmart.operators.cleaning import with_curated
+    from retailmart.operators.kpi import _sql_sum
+
+    return {
+        "order_summary": with_curated(
+            "SELECT Order_ID, CAST(count(*) AS BIGINT) AS line_count, "
+            "CAST(count(DISTINCT Product_ID) AS BIGINT) AS product_count, min(Order_Date) AS order_date, "
+            "CAST(sum(Quantity) AS BIGINT) AS total_quantity, "
+            f"{_sql_sum('Sales')} AS total_sales, {_sql_sum('Revenue')} AS total_revenue, "
+            f"{_sql_sum('Profit')} AS total_profit FROM curated WHERE Order_ID IS NOT NULL GROUP BY Order_ID"
+        ),
+        "ship_delay_by_mode": with_curated(
+            "SELECT Ship_Mode, CAST(count(*) AS BIGINT) AS line_count, avg(d) AS avg_delay_days, "
+            "CAST(min(d) AS INTEGER) AS min_delay_days, CAST(max(d) AS INTEGER) AS max_delay_days, "
+            "CAST(count(*) FILTER (WHERE d < 0) AS BIGINT) AS early_count FROM (SELECT Ship_Mode, "
+            "datediff('day', Order_Date, Ship_Date) AS d FROM curated WHERE Order_Date IS NOT NULL "
+            "AND Ship_Date IS NOT NULL) x GROUP BY Ship_Mode"
+        ),
+        "product_affinity": with_curated(
+            "WITH b AS (SELECT DISTINCT Order_ID, Product_ID FROM curated WHERE Order_ID IS NOT NULL "
+            "AND Product_ID IS NOT NULL), n AS (SELECT count(DISTINCT Order_ID) AS nb FROM curated "
+            "WHERE Order_ID IS NOT NULL), c AS (SELECT Product_ID, count(*) AS k FROM b GROUP BY 1), "
+            "p AS (SELECT x.Product_ID AS product_a, y.Product_ID AS product_b, count(*) AS pair_orders "
+            "FROM b x JOIN b y ON x.Order_ID = y.Order_ID AND x.Product_ID <> y.Product_ID GROUP BY 1, 2 "
+            "HAVING count(*) >= 3) SELECT product_a, product_b, CAST(pair_orders AS BIGINT) AS pair_orders, "
+            "pair_orders / ca.k AS confidence, (pair_orders / ca.k) / (cb.k / n.nb) AS lift FROM p "
+            "JOIN c ca ON ca.Product_ID = product_a JOIN c cb ON cb.Product_ID = product_b CROSS JOIN n"
+        ),
+    }
+
+
+_ORDERS_SQL = _orders_sql()
+ORDER_SUMMARY_SQL = _ORDERS_SQL["order_summary"]
+SHIP_DELAY_BY_MODE_SQL = _ORDERS_SQL["ship_delay_by_mode"]
+PRODUCT_AFFINITY_SQL = _ORDERS_SQL["product_affinity"]

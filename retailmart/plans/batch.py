@@ -175,3 +175,62 @@ def layered_load(spark: SparkSession, landing: str, root: str, database: str = "
         c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# DuckDB reference SQL over the landed tables for the check reports and written tables.
+
+def _checks_sql(source: str, scope: str, expected: str) -> str:
+    checks = [(f"not_null:{c}", f"{c} IS NULL") for c in CURATED_COLUMNS] + [
+        ("non_negative:Sales", "Sales < 0"),
+        ("positive:Quantity", "Quantity <= 0"),
+        ("range:Discount", "(Discount < 0 OR Discount > 1)"),
+    ]
+    parts = [
+        f"SELECT '{name}' AS check_name, CAST(count(*) FILTER (WHERE {scope} AND {pred}) AS BIGINT) AS violations "
+        f"FROM ({source}) s" for name, pred in checks
+    ]
+    parts.append(
+        f"SELECT 'row_count', CAST(abs(count(*) FILTER (WHERE {scope}) - ({expected})) AS BIGINT) FROM ({source}) s"
+    )
+    return f"SELECT check_name, violations, violations = 0 AS passed FROM ({' UNION ALL '.join(parts)}) r"
+
+
+def _batch_sql() -> dict[str, str]:
+    from retailmart.operators.cleaning import CURATED_LINES_SQL, TYPED_SALES_SQL, _sql_double, _sql_int, with_curated
+
+    ok = f"({_sql_double('sales')} IS NOT NULL AND {_sql_int('quantity')} IS NOT NULL " \
+         f"AND {_sql_double('discount')} IS NOT NULL)"
+    curated_cols = ", ".join(CURATED_COLUMNS)
+    return {
+        "validation_report": _checks_sql(
+            TYPED_SALES_SQL, "true", "SELECT coalesce(sum(declared_rows), 0) FROM landing_files"
+        ),
+        "revalidation_report": _checks_sql(
+            with_curated("SELECT * FROM curated"), "true",
+            f"SELECT count(*) - count(*) FILTER (WHERE NOT {ok}) FROM landed_lines",
+        ),
+        "curate_sales_by_month": with_curated(
+            "SELECT strftime(Order_Date, '%Y-%m') AS order_month, CAST(count(*) AS BIGINT) AS row_count "
+            "FROM curated GROUP BY 1"
+        ),
+        "incremental_curate_files": f"SELECT {curated_cols}, file_name FROM ({CURATED_LINES_SQL}) c",
+        "upsert_curated_lines": (
+            f"SELECT {curated_cols}, landed_at FROM (SELECT *, row_number() OVER (PARTITION BY Row_ID "
+            f"ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn FROM ({CURATED_LINES_SQL}) c "
+            "WHERE Row_ID IS NOT NULL) x WHERE rn = 1"
+        ),
+        "publish_star_schema": with_curated(
+            "SELECT 'fact_sales' AS table_name, 13 AS column_count, CAST(count(*) AS BIGINT) AS row_count "
+            "FROM curated UNION ALL SELECT 'dim_customer', 3, count(*) FROM curated UNION ALL "
+            "SELECT 'dim_product', 4, count(*) FROM curated UNION ALL SELECT 'dim_region', 4, count(*) FROM curated"
+        ),
+    }
+
+
+_BATCH_SQL = _batch_sql()
+VALIDATION_REPORT_SQL = _BATCH_SQL["validation_report"]
+REVALIDATION_REPORT_SQL = _BATCH_SQL["revalidation_report"]
+CURATE_SALES_BY_MONTH_SQL = _BATCH_SQL["curate_sales_by_month"]
+INCREMENTAL_CURATE_FILES_SQL = _BATCH_SQL["incremental_curate_files"]
+UPSERT_CURATED_LINES_SQL = _BATCH_SQL["upsert_curated_lines"]
+PUBLISH_STAR_SCHEMA_SQL = _BATCH_SQL["publish_star_schema"]

@@ -3,7 +3,8 @@
 The SQL lives beside each query's operators; this module only gathers it.
 """
 
-from retailmart.operators import cleaning, kpi, profiling, star
+from retailmart.operators import cleaning, customers, kpi, orders, profiling, star
+from retailmart.plans import batch
 
 REFERENCE_SQL = {
     "typed_sales": cleaning.TYPED_SALES_SQL,
@@ -43,4 +44,19 @@ REFERENCE_SQL = {
     "file_reconciliation": profiling.FILE_RECONCILIATION_SQL,
     "file_order_span": profiling.FILE_ORDER_SPAN_SQL,
     "quarantine_rejected_lines": profiling.QUARANTINE_REJECTED_LINES_SQL,
+    "order_summary": orders.ORDER_SUMMARY_SQL,
+    "ship_delay_by_mode": orders.SHIP_DELAY_BY_MODE_SQL,
+    "product_affinity": orders.PRODUCT_AFFINITY_SQL,
+    "customer_rfm": customers.CUSTOMER_RFM_SQL,
+    "cohort_retention": customers.COHORT_RETENTION_SQL,
+    "customer_history": customers.CUSTOMER_HISTORY_SQL,
+    "upsert_customer_dimension": star.DIM_CUSTOMER_LATEST_SQL,
+    "revenue_trend_forecast": kpi.REVENUE_TREND_FORECAST_SQL,
+    "validation_report": batch.VALIDATION_REPORT_SQL,
+    "revalidation_report": batch.REVALIDATION_REPORT_SQL,
+    "curate_sales_by_month": batch.CURATE_SALES_BY_MONTH_SQL,
+    "incremental_curate_files": batch.INCREMENTAL_CURATE_FILES_SQL,
+    "backfill_files": batch.INCREMENTAL_CURATE_FILES_SQL,
+    "upsert_curated_lines": batch.UPSERT_CURATED_LINES_SQL,
+    "publish_star_schema": batch.PUBLISH_STAR_SCHEMA_SQL,
 }
