@@ -13,13 +13,8 @@ from pyspark.sql import functions as F
 # White space removed around measure text before it is cast.
 _SPACE = " \t\n\r\f\u000b"
 
-# A signed decimal number, optionally with an exponent: 12, -3.5, .5, 4., 1e-3.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-# Not-a-number and infinity literals accepted by the double cast.
-SPECIAL_DOUBLE_PATTERN = r"^(?i)(nan|[+-]?inf|[+-]?infinity)$"
-# A signed integer with an optional fraction that is cut off: 3, -2, 3.7, .5, 4.
-INT_PATTERN = r"^([+-]?)(\d*)(\.\d*)?$"
-INT_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+# Not-a-number and infinity literals accepted by the double cast (compared in lower case).
+SPECIAL_DOUBLES = ["nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
 
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
@@ -34,26 +29,58 @@ def strip_space(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(_SPACE))
 
 
+def _ends_in_digit_or_dot(t: Column) -> Column:
+    last = F.substring(t, -1, 1)
+    return ((last >= F.lit("0")) & (last <= F.lit("9"))) | (last == F.lit("."))
+
+
 def lenient_double(c: Column | str) -> Column:
-    """Double from text, or NULL unless the trimmed text is a number, NaN or Infinity."""
+    """Double from text, or NULL unless the trimmed text is a number, NaN or Infinity.
+
+    Accepted: a signed decimal number with an optional exponent (12, -3.5, .5,
+    4., 1e-3) and the literals nan, inf and infinity (case-insensitive, inf
+    signed). Spark's own cast accepts these and a few more forms (type
+    suffixes such as 1d or 2f, hexadecimal floats), which are ruled out by
+    their last character or an x; no regular expression is evaluated.
+    """
     t = strip_space(c)
-    ok = t.rlike(DECIMAL_PATTERN) | t.rlike(SPECIAL_DOUBLE_PATTERN)
-    return F.when(ok, t.try_cast("double"))
+    value = t.try_cast("double")
+    numeric = _ends_in_digit_or_dot(t) & ~t.contains("x") & ~t.contains("X")
+    special = F.lower(t).isin(SPECIAL_DOUBLES)
+    return F.when(value.isNotNull() & (numeric | special), value)
 
 
 def lenient_int(c: Column | str) -> Column:
-    """32-bit int from text, any fraction truncated toward zero, else NULL."""
+    """32-bit int from text, any fraction truncated toward zero, else NULL.
+
+    Accepted: a signed integer with an optional fraction (3, -2, 3.7, .5, 4.);
+    exponents, hexadecimal, NaN and infinities are not integers.
+    """
     t = strip_space(c)
-    sign = F.regexp_extract(t, INT_PATTERN, 1)
-    digits = F.regexp_extract(t, INT_PATTERN, 2)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(t.rlike(INT_SHAPE), whole.try_cast("int"))
+    shaped = (
+        t.try_cast("double").isNotNull()
+        & _ends_in_digit_or_dot(t)
+        & ~F.lower(t).rlike("[exnip]")
+    )
+    whole = F.substring_index(t, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.concat(whole, F.lit("0"))).otherwise(whole)
+    return F.when(shaped, whole.try_cast("int"))
+
+
+def iso_date(c: Column | str) -> Column:
+    """Date from text written yyyy-MM-dd (a real calendar date), else NULL."""
+    c = _col(c)
+    first = F.substring(c, 1, 1)
+    shaped = (F.length(c) == 10) & (first >= F.lit("0")) & (first <= F.lit("9"))
+    return F.when(shaped, F.try_to_date(c, "yyyy-MM-dd"))
+
+
+def us_date(c: Column | str) -> Column:
+    """Date from text written M/d/yyyy (one or two digit month and day), else NULL."""
+    c = _col(c)
+    return F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, "M/d/yyyy"))
 
 
 def parse_date(c: Column | str) -> Column:
     """Date from yyyy-MM-dd text, else from M/d/yyyy text, else NULL; text is not trimmed."""
-    c = _col(c)
-    return F.coalesce(
-        F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd")),
-        F.when(c.rlike(US_DATE_PATTERN), F.try_to_date(c, "M/d/yyyy")),
-    )
+    return F.coalesce(iso_date(c), us_date(c))

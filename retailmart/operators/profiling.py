@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.functions import lenient_double, lenient_int, parse_date
-from retailmart.functions.casts import ISO_DATE_PATTERN, US_DATE_PATTERN
+from retailmart.functions.casts import iso_date, us_date
 from retailmart.operators.cleaning import castable
 from retailmart.schema import EXPORT_FIELDS
 
@@ -126,8 +126,8 @@ def date_quality(landed: DataFrame, columns: tuple[str, str] = ("order_date", "s
     names = []
     for c in columns:
         col = F.col(c)
-        iso = col.rlike(ISO_DATE_PATTERN) & F.try_to_date(col, "yyyy-MM-dd").isNotNull()
-        us = col.rlike(US_DATE_PATTERN) & F.try_to_date(col, "M/d/yyyy").isNotNull()
+        iso = iso_date(col).isNotNull()
+        us = us_date(col).isNotNull()
         forms = {
             f"{c}:iso": iso,
             f"{c}:us": ~iso & us,

@@ -13,9 +13,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it arrived in fewer splits than cores.
+
+    Landed files can be one large row group that Parquet cannot split; the
+    per-row casting that follows would then run in one task. Large inputs have
+    far more splits than cores and are left untouched, so no shuffle is added
+    where the scan is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per landed CSV data line: 21 export fields as text plus file_name, line_no, landed_at."""
-    return read_table(spark, data_dir, "landed_lines")
+    return spread(read_table(spark, data_dir, "landed_lines"))
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
