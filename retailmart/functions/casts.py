@@ -71,7 +71,13 @@ def iso_date(c: Column | str) -> Column:
     """Date from text written yyyy-MM-dd (a real calendar date), else NULL."""
     c = _col(c)
     first = F.substring(c, 1, 1)
-    shaped = (F.length(c) == 10) & (first >= F.lit("0")) & (first <= F.lit("9"))
+    shaped = (
+        (F.length(c) == 10)
+        & (F.substring(c, 5, 1) == F.lit("-"))
+        & (F.substring(c, 8, 1) == F.lit("-"))
+        & (first >= F.lit("0"))
+        & (first <= F.lit("9"))
+    )
     return F.when(shaped, F.try_to_date(c, "yyyy-MM-dd"))
 
 
