@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailmart.functions import ratio_pct, round2
 from retailmart.operators import cleaning, profiling, quality, star
 from retailmart.schema import CURATED_COLUMNS, CURATED_SCHEMA, EXPORT_FIELDS
 from retailmart.sources import catalog, csv_files, parquet
@@ -56,27 +57,81 @@ def _write_report(df: DataFrame, path: str) -> str:
     return path
 
 
+def _check_aggregates(prefix: str, struct: str | None = None) -> list:
+    """not-NULL and value checks as named aggregates (the row-count check is added by the caller).
+
+    With `struct`, the curated columns are read from that struct column.
+    """
+    def col(c):
+        return F.col(f"{struct}.{c}") if struct else F.col(c)
+
+    aggs = [F.count_if(col(c).isNull()).alias(f"{prefix}not_null:{c}") for c in CURATED_COLUMNS]
+    return aggs + [
+        F.count_if(col("Sales") < 0).alias(f"{prefix}non_negative:Sales"),
+        F.count_if(col("Quantity") <= 0).alias(f"{prefix}positive:Quantity"),
+        F.count_if((col("Discount") < 0) | (col("Discount") > 1)).alias(f"{prefix}range:Discount"),
+    ]
+
+
+def _report_frame(spark: SparkSession, counts: dict[str, int], expected: int | None, actual: int) -> DataFrame:
+    names = [f"not_null:{c}" for c in CURATED_COLUMNS] + ["non_negative:Sales", "positive:Quantity", "range:Discount"]
+    rows = [(n, int(counts[n])) for n in names] + [("row_count", abs(actual - (expected or 0)))]
+    return spark.createDataFrame(rows, "check_name string, violations bigint").withColumn(
+        "passed", F.col("violations") == 0
+    )
+
+
 def curate(spark: SparkSession, landed: DataFrame, root: str, files: DataFrame | None = None) -> CurationResult:
     """Profile, validate, diagnose, curate, write and verify, as one job.
 
-    Writes under root: reports/<name> (small Parquet reports) and curated/
-    (the curated rows, overwritten). Returns the curated rows read back.
+    The landed lines are scanned four times: one aggregation gives the shape,
+    the NULLs per column and the checks on typed rows; one grouping counts
+    duplicate rows; one pass samples bad values; and the curated write counts
+    its rows and runs the post-repair checks on the fly (an Observation). The
+    curated folder is then read back and counted from its footers. Reports
+    are small Parquet tables under root/reports; the curated rows are
+    overwritten under root/curated and returned as read back.
     """
     reports = {}
-    export = landed.select(*EXPORT_FIELDS)
+    landed_cols = landed.columns
+    t = F.col("_t")
+    typed = landed.select(*landed_cols, F.struct(*cleaning.typed_columns()).alias("_t")).withColumn(
+        "_t",
+        t.withField("Revenue", round2(t["Sales"] * t["Quantity"])).withField(
+            "Profit_Margin", ratio_pct(t["Profit"], t["Sales"])
+        ),
+    )
+    profile = typed.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(cleaning.castable()).alias("castable"),
+        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"landed_null:{c}") for c in landed_cols],
+        *_check_aggregates("typed:", "_t"),
+    ).first().asDict()
+    declared = files.agg(F.sum("declared_rows")).first()[0] if files is not None else profile["rows"]
+
+    stages = [("landed", landed, profile["rows"]), ("curated", cleaning.curate_sales(landed), profile["castable"])]
+    table_rows = []
+    for stage, frame, n in stages:
+        cols = profiling.schema_rows(frame)
+        table_rows += [(stage, o, c, t, int(n), len(cols)) for o, c, t in cols]
     reports["table_profile"] = _write_report(
-        profiling.table_profile(
-            [("landed", landed, F.lit(True)), ("curated", cleaning.curate_sales(landed), cleaning.castable())],
-            landed,
+        spark.createDataFrame(
+            table_rows,
+            "stage string, ordinal int, column_name string, data_type string, row_count bigint, column_count int",
         ),
         f"{root}/reports/table_profile",
     )
-    reports["null_profile"] = _write_report(profiling.null_profile(landed), f"{root}/reports/null_profile")
-    reports["duplicate_profile"] = _write_report(
-        profiling.duplicate_profile(export), f"{root}/reports/duplicate_profile"
+    reports["null_profile"] = _write_report(
+        spark.createDataFrame([(c, int(profile[f"landed_null:{c}"])) for c in landed_cols],
+                              "column_name string, null_count bigint"),
+        f"{root}/reports/null_profile",
     )
+    typed_counts = {k[len("typed:"):]: v for k, v in profile.items() if k.startswith("typed:")}
     reports["validation_report"] = _write_report(
-        typed_validation(landed, files), f"{root}/reports/validation_report"
+        _report_frame(spark, typed_counts, declared, profile["rows"]), f"{root}/reports/validation_report"
+    )
+    reports["duplicate_profile"] = _write_report(
+        profiling.duplicate_profile(landed.select(*EXPORT_FIELDS)), f"{root}/reports/duplicate_profile"
     )
     reports["uncastable_values"] = _write_report(
         profiling.uncastable_values(landed), f"{root}/reports/uncastable_values"
@@ -87,13 +142,12 @@ def curate(spark: SparkSession, landed: DataFrame, root: str, files: DataFrame |
     )
     curated = cleaning.curate_sales(landed)
     path = f"{root}/curated"
-    checks = [F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in CURATED_COLUMNS] + [
-        F.count_if(F.col("Sales") < 0).alias("non_negative:Sales"),
-        F.count_if(F.col("Quantity") <= 0).alias("positive:Quantity"),
-        F.count_if((F.col("Discount") < 0) | (F.col("Discount") > 1)).alias("range:Discount"),
-    ]
-    metrics = parquet.write_verified(curated, path, checks)
-    reports["revalidation_report"] = _write_report(curated_validation(landed), f"{root}/reports/revalidation_report")
+    metrics = parquet.write_verified(curated, path, _check_aggregates(""))
+    checks = {k: int(v) for k, v in metrics.items() if ":" in k}
+    reports["revalidation_report"] = _write_report(
+        _report_frame(spark, checks, profile["castable"], int(metrics["written_rows"])),
+        f"{root}/reports/revalidation_report",
+    )
     back = spark.read.schema(CURATED_SCHEMA).parquet(path)
     return CurationResult(
         curated=back,
@@ -101,7 +155,7 @@ def curate(spark: SparkSession, landed: DataFrame, root: str, files: DataFrame |
         written_rows=int(metrics["written_rows"]),
         read_rows=int(metrics["read_rows"]),
         reports=reports,
-        checks={k: int(v) for k, v in metrics.items() if ":" in k},
+        checks=checks,
     )
 
 
