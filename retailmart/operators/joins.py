@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retailmart.session import ensure_checkpoint_dir
 
 # Dimensions up to this many rows are broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 # Keys holding at least this share of sampled fact rows are salted.
 HOT_KEY_SHARE = 0.01
 # Number of partitions a hot key's fact rows are spread over.

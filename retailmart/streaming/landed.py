@@ -118,27 +118,37 @@ def region_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint
                          max_files_per_trigger: int = 10) -> None:
     """Keep the regional KPIs current as files land.
 
-    Distinct order counts cannot be a streaming aggregate, so the stream keeps
-    state per (Region, Order_ID) - line counts and exact partial sums - and
-    each micro-batch folds that state into one row per region. The fold is a
-    distributed aggregation of the state; the sink is replaced each batch.
+    Two streaming queries over the same files, each with its own checkpoint:
+    one keeps per-region line counts and exact partial sums; the other keeps
+    the set of (Region, Order_ID) pairs seen (distributed de-duplication state)
+    and counts pairs per region, since a distinct count cannot be a streaming
+    aggregate. Both emit one row per region per micro-batch, and
+    read_region_totals joins them by region.
     """
     curated = cleaning.curate_sales(landed_stream(spark, source, max_files_per_trigger))
-    partial = curated.groupBy("Region", "Order_ID").agg(
-        F.count(F.lit(1)).alias("n"),
-        exact_sum("Sales").alias("_s"),
-        exact_sum("Revenue").alias("_r"),
-        exact_sum("Profit").alias("_p"),
+    sums = curated.groupBy("Region").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        exact_sum("Sales").alias("_sales"),
+        exact_sum("Revenue").alias("_revenue"),
+        exact_sum("Profit").alias("_profit"),
+    )
+    _run(sums.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{sink}/sums")),
+         f"{checkpoint}/sums")
+    orders = (
+        curated.where(F.col("Order_ID").isNotNull())
+        .select("Region", "Order_ID")
+        .dropDuplicates(["Region", "Order_ID"])
+        .groupBy("Region")
+        .agg(F.count(F.lit(1)).alias("order_count"))
     )
+    _run(orders.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{sink}/orders")),
+         f"{checkpoint}/orders")
+
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        per_region = batch.groupBy("Region").agg(
-            F.sum("n").alias("line_count"),
-            F.count_if(F.col("Order_ID").isNotNull()).alias("order_count"),
-            F.sum("_s").alias("_sales"),
-            F.sum("_r").alias("_revenue"),
-            F.sum("_p").alias("_profit"),
-        )
-        kpi.with_margin(per_region).select("Region", *kpi.KPI_COLUMNS).write.mode("overwrite").parquet(sink)
-
-    _run(partial.writeStream.outputMode("complete").foreachBatch(fold), checkpoint)
+def read_region_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The regional KPIs from the two sinks of region_totals_stream."""
+    sums = spark.read.parquet(f"{sink}/sums")
+    orders = spark.read.parquet(f"{sink}/orders").withColumnRenamed("Region", "_region")
+    joined = sums.join(orders, sums["Region"].eqNullSafe(orders["_region"]), "left")
+    out = joined.withColumn("order_count", F.coalesce(F.col("order_count"), F.lit(0).cast("bigint")))
+    return kpi.with_margin(out).select("Region", *kpi.KPI_COLUMNS)
