@@ -42,6 +42,66 @@ def typed_columns(landed_names: bool = True) -> list[Column]:
     return out
 
 
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns leniently: 'double' and 'int' follow the lenient rules, 'date' the date rule.
+
+    Values that do not cast become NULL; nothing raises, whatever the ANSI setting.
+    """
+    casts = {"double": lenient_double, "int": lenient_int, "date": parse_date}
+    return df.withColumns({c: casts[t](F.col(c)) for c, t in types.items()})
+
+
+def drop_uncastable(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Keep rows whose listed columns all cast (rows already NULL there are dropped too)."""
+    casts = {"double": lenient_double, "int": lenient_int, "date": parse_date}
+    keep = F.lit(True)
+    for c, t in types.items():
+        keep = keep & casts[t](F.col(c)).isNotNull()
+    return df.where(keep)
+
+
+def derive_revenue(df: DataFrame) -> DataFrame:
+    """Revenue = Sales x Quantity rounded half-up to 2 places (discount not applied)."""
+    return df.withColumn("Revenue", round2(F.col("Sales") * F.col("Quantity")))
+
+
+def derive_profit_margin(df: DataFrame) -> DataFrame:
+    """Profit_Margin = Profit / Sales x 100 rounded to 2 places; NULL when Sales is 0 or NULL."""
+    return df.withColumn("Profit_Margin", ratio_pct("Profit", "Sales"))
+
+
+def conform_columns(df: DataFrame, schema=None) -> DataFrame:
+    """Project the curated columns in canonical order with their curated types.
+
+    Extra columns are dropped and a missing one raises. A column whose type
+    differs is converted: text with the lenient casts or the date rule, other
+    types with try_cast, so a bad value becomes NULL instead of failing the job.
+    """
+    from pyspark.sql import types as T
+
+    from retailmart.schema import CURATED_SCHEMA
+
+    schema = schema or CURATED_SCHEMA
+    have = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in have]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    out = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if have[f.name] == f.dataType:
+            out.append(c)
+        elif isinstance(have[f.name], T.StringType) and isinstance(f.dataType, T.DoubleType):
+            out.append(lenient_double(c).alias(f.name))
+        elif isinstance(have[f.name], T.StringType) and isinstance(f.dataType, T.IntegerType):
+            out.append(lenient_int(c).alias(f.name))
+        elif isinstance(have[f.name], T.StringType) and isinstance(f.dataType, T.DateType):
+            out.append(parse_date(c).alias(f.name))
+        else:
+            out.append(c.try_cast(f.dataType).alias(f.name))
+    return df.select(*out)
+
+
 def derived_columns(df: DataFrame) -> DataFrame:
     """Add Revenue = Sales x Quantity and Profit_Margin = Profit / Sales x 100, both rounded to 2 places."""
     return df.withColumns(
