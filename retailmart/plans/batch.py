@@ -163,12 +163,13 @@ def write_by_order_month(curated: DataFrame, path: str) -> DataFrame:
     """Write curated rows partitioned by yyyy-MM of Order_Date (NULL dates in their own partition).
 
     Only the partitions written are replaced (dynamic overwrite), so a rerun
-    leaves no stale files in them. Rows are sorted by month within each task so
-    every task keeps one file open at a time, with no shuffle. Returns rows per
-    partition, counted from the folder read back.
+    leaves no stale files in them. The rebalance hint groups each month's rows
+    into few tasks, and adaptive execution splits a large month over several,
+    so partitions get files of a useful size instead of one per upstream task.
+    Returns rows per partition, counted from the folder read back.
     """
     month = F.date_format("Order_Date", "yyyy-MM")
-    data = curated.withColumn("order_month", month).sortWithinPartitions("order_month")
+    data = curated.withColumn("order_month", month).hint("rebalance", "order_month")
     parquet.overwrite_parquet(data, path, partition_by=["order_month"], dynamic=True)
     back = curated.sparkSession.read.parquet(path)
     return back.groupBy(F.col("order_month").cast("string").alias("order_month")).agg(

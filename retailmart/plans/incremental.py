@@ -57,8 +57,14 @@ def pending_files(spark: SparkSession, files: DataFrame, target: str, max_files:
 
 
 def _write_file_partitions(curated: DataFrame, target: str) -> None:
-    (curated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(f"{target}/data"))
+    """Replace the partitions of the files present in `curated`.
+
+    The rebalance hint groups each file's rows into few tasks (adaptive
+    execution splits a very large file over several), so a partition gets a
+    handful of files rather than one per upstream task.
+    """
+    (curated.hint("rebalance", "file_name").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{target}/data"))
 
 
 def curated_by_file(spark: SparkSession, target: str) -> DataFrame:
