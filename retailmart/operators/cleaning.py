@@ -196,20 +196,20 @@ def flagged_curation(landed: DataFrame, flag: str = "_kept") -> DataFrame:
 # DuckDB reference SQL over the landed_lines table, stating what typed_sales and
 # curate_sales return; tests compare the Spark results with it.
 
-def _sql_trim(x: str) -> str:
+def sql_strip_space(x: str) -> str:
     return f"trim({x}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
-def _sql_double(x: str) -> str:
-    t = _sql_trim(x)
+def sql_lenient_double(x: str) -> str:
+    t = sql_strip_space(x)
     return (
         f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
         f"OR regexp_full_match(lower({t}), 'nan|[+-]?inf|[+-]?infinity') THEN TRY_CAST({t} AS DOUBLE) END)"
     )
 
 
-def _sql_int(x: str) -> str:
-    t = _sql_trim(x)
+def sql_lenient_int(x: str) -> str:
+    t = sql_strip_space(x)
     digits = f"regexp_extract({t}, '^[+-]?([0-9]*)', 1)"
     return (
         f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN "
@@ -218,7 +218,7 @@ def _sql_int(x: str) -> str:
     )
 
 
-def _sql_date(x: str) -> str:
+def sql_parse_date(x: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({x} AS DATE) "
         f"WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
@@ -237,13 +237,13 @@ def sql_round2(x: str) -> str:
 _TYPED_CORE_SQL = f"""
 SELECT
   TRY_CAST(row_id AS INTEGER) AS Row_ID, order_id AS Order_ID,
-  {_sql_date('order_date')} AS Order_Date, {_sql_date('ship_date')} AS Ship_Date,
+  {sql_parse_date('order_date')} AS Order_Date, {sql_parse_date('ship_date')} AS Ship_Date,
   ship_mode AS Ship_Mode, customer_id AS Customer_ID, customer_name AS Customer_Name,
   segment AS Segment, country AS Country, city AS City, state AS State,
   postal_code AS Postal_Code, region AS Region, product_id AS Product_ID,
   category AS Category, sub_category AS Sub_Category, product_name AS Product_Name,
-  {_sql_double('sales')} AS Sales, {_sql_int('quantity')} AS Quantity,
-  {_sql_double('discount')} AS Discount, {_sql_double('profit')} AS Profit,
+  {sql_lenient_double('sales')} AS Sales, {sql_lenient_int('quantity')} AS Quantity,
+  {sql_lenient_double('discount')} AS Discount, {sql_lenient_double('profit')} AS Profit,
   file_name, line_no, landed_at
 FROM landed_lines
 """

@@ -235,18 +235,18 @@ def loss_making_products(sales: DataFrame) -> DataFrame:
 
 # DuckDB reference SQL over landed_lines, stating what the KPI queries return.
 
-def _sql_sum(x: str) -> str:
+def sql_exact_sum(x: str) -> str:
     return f"CAST(sum(CASE WHEN isfinite({x}) THEN CAST({x} AS DECIMAL(28,8)) END) AS DOUBLE)"
 
 
 def _sql_kpis() -> str:
     from retailmart.operators.cleaning import sql_round2
 
-    margin = sql_round2(f"{_sql_sum('Profit')} / NULLIF({_sql_sum('Sales')}, 0) * 100")
+    margin = sql_round2(f"{sql_exact_sum('Profit')} / NULLIF({sql_exact_sum('Sales')}, 0) * 100")
     return (
         "CAST(count(*) AS BIGINT) AS line_count, CAST(count(DISTINCT Order_ID) AS BIGINT) AS order_count, "
-        f"{_sql_sum('Sales')} AS total_sales, {_sql_sum('Revenue')} AS total_revenue, "
-        f"{_sql_sum('Profit')} AS total_profit, {margin} AS margin_pct"
+        f"{sql_exact_sum('Sales')} AS total_sales, {sql_exact_sum('Revenue')} AS total_revenue, "
+        f"{sql_exact_sum('Profit')} AS total_profit, {margin} AS margin_pct"
     )
 
 
@@ -269,10 +269,10 @@ def _pivot_sql() -> str:
     from retailmart.operators.cleaning import with_curated
 
     cols = ", ".join(
-        f"{_sql_sum(f'CASE WHEN Region = {chr(39)}{r}{chr(39)} THEN Revenue END')} AS {r}"
+        f"{sql_exact_sum(f'CASE WHEN Region = {chr(39)}{r}{chr(39)} THEN Revenue END')} AS {r}"
         for r in ("Central", "East", "South", "West")
     )
-    other = _sql_sum("CASE WHEN Region IS NULL OR Region NOT IN ('Central', 'East', 'South', 'West') "
+    other = sql_exact_sum("CASE WHEN Region IS NULL OR Region NOT IN ('Central', 'East', 'South', 'West') "
                      "THEN Revenue END")
     return with_curated(
         f"SELECT CAST(date_trunc('month', Order_Date) AS DATE) AS order_month, {cols}, {other} AS other "
@@ -320,14 +320,14 @@ TOP_CUSTOMERS_PER_REGION_SQL = _with_star(
     "SELECT Region, rank, Customer_ID, Customer_Name, total_profit, total_revenue, order_count FROM ("
     "SELECT *, CAST(row_number() OVER (PARTITION BY Region ORDER BY total_profit DESC NULLS LAST, Customer_ID) "
     "AS INTEGER) AS rank FROM (SELECT Region, Customer_ID, max(Customer_Name) AS Customer_Name, "
-    f"{_sql_sum('Profit')} AS total_profit, {_sql_sum('Revenue')} AS total_revenue, "
+    f"{sql_exact_sum('Profit')} AS total_profit, {sql_exact_sum('Revenue')} AS total_revenue, "
     "CAST(count(DISTINCT Order_ID) AS BIGINT) AS order_count FROM star "
     "WHERE Region IS NOT NULL AND Customer_ID IS NOT NULL GROUP BY ALL) g) r WHERE rank <= 5"
 )
 LOSS_MAKING_PRODUCTS_SQL = _with_star(
     "SELECT * FROM (SELECT Product_ID, max(Product_Name) AS Product_Name, max(Category) AS Category, "
-    f"CAST(count(*) AS BIGINT) AS line_count, {_sql_sum('Profit')} AS total_profit, "
-    f"{_sql_sum('Sales')} AS total_sales FROM star WHERE Product_ID IS NOT NULL GROUP BY Product_ID) g "
+    f"CAST(count(*) AS BIGINT) AS line_count, {sql_exact_sum('Profit')} AS total_profit, "
+    f"{sql_exact_sum('Sales')} AS total_sales FROM star WHERE Product_ID IS NOT NULL GROUP BY Product_ID) g "
     "WHERE total_profit < 0"
 )
 
@@ -339,9 +339,9 @@ def _yoy_sql() -> str:
     return with_curated(
         "SELECT y.Region, y.order_year, y.total_revenue, p.total_revenue AS prev_revenue, "
         f"{growth} AS growth_pct FROM (SELECT Region, CAST(year(Order_Date) AS INTEGER) AS order_year, "
-        f"{_sql_sum('Revenue')} AS total_revenue FROM curated WHERE Order_Date IS NOT NULL GROUP BY ALL) y "
+        f"{sql_exact_sum('Revenue')} AS total_revenue FROM curated WHERE Order_Date IS NOT NULL GROUP BY ALL) y "
         f"LEFT JOIN (SELECT Region, CAST(year(Order_Date) AS INTEGER) AS order_year, "
-        f"{_sql_sum('Revenue')} AS total_revenue FROM curated WHERE Order_Date IS NOT NULL GROUP BY ALL) p "
+        f"{sql_exact_sum('Revenue')} AS total_revenue FROM curated WHERE Order_Date IS NOT NULL GROUP BY ALL) p "
         "ON y.Region IS NOT DISTINCT FROM p.Region AND p.order_year = y.order_year - 1"
     )
 
@@ -354,7 +354,7 @@ def _forecast_sql() -> str:
 
     return with_curated(
         "WITH m AS (SELECT Region, CAST(date_trunc('month', Order_Date) AS DATE) AS mon, "
-        f"{_sql_sum('Revenue')} AS y FROM curated WHERE Order_Date IS NOT NULL AND Region IN "
+        f"{sql_exact_sum('Revenue')} AS y FROM curated WHERE Order_Date IS NOT NULL AND Region IN "
         "('Central', 'East', 'South', 'West') GROUP BY ALL), "
         "t AS (SELECT Region, y, CAST(datediff('month', DATE '2014-01-01', mon) AS DOUBLE) AS t, mon FROM m "
         "WHERE y IS NOT NULL), "

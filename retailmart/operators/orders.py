@@ -113,15 +113,15 @@ def product_affinity(sales: DataFrame, min_pair_orders: int = 3) -> DataFrame:
 
 def _orders_sql() -> dict[str, str]:
     from retailmart.operators.cleaning import with_curated
-    from retailmart.operators.kpi import _sql_sum
+    from retailmart.operators.kpi import sql_exact_sum
 
     return {
         "order_summary": with_curated(
             "SELECT Order_ID, CAST(count(*) AS BIGINT) AS line_count, "
             "CAST(count(DISTINCT Product_ID) AS BIGINT) AS product_count, min(Order_Date) AS order_date, "
             "CAST(sum(Quantity) AS BIGINT) AS total_quantity, "
-            f"{_sql_sum('Sales')} AS total_sales, {_sql_sum('Revenue')} AS total_revenue, "
-            f"{_sql_sum('Profit')} AS total_profit FROM curated WHERE Order_ID IS NOT NULL GROUP BY Order_ID"
+            f"{sql_exact_sum('Sales')} AS total_sales, {sql_exact_sum('Revenue')} AS total_revenue, "
+            f"{sql_exact_sum('Profit')} AS total_profit FROM curated WHERE Order_ID IS NOT NULL GROUP BY Order_ID"
         ),
         "ship_delay_by_mode": with_curated(
             "SELECT Ship_Mode, CAST(count(*) AS BIGINT) AS line_count, avg(d) AS avg_delay_days, "

@@ -230,14 +230,14 @@ EXPORT_COLUMNS = EXPORT_FIELDS
 # DuckDB reference SQL over the landed tables for the profiles.
 
 def _sql_castable() -> str:
-    from retailmart.operators.cleaning import _sql_double, _sql_int
+    from retailmart.operators.cleaning import sql_lenient_double, sql_lenient_int
 
-    return (f"({_sql_double('sales')} IS NOT NULL AND {_sql_int('quantity')} IS NOT NULL "
-            f"AND {_sql_double('discount')} IS NOT NULL)")
+    return (f"({sql_lenient_double('sales')} IS NOT NULL AND {sql_lenient_int('quantity')} IS NOT NULL "
+            f"AND {sql_lenient_double('discount')} IS NOT NULL)")
 
 
 def _profiles_sql() -> dict[str, str]:
-    from retailmart.operators.cleaning import _sql_double, _sql_int, _sql_date
+    from retailmart.operators.cleaning import sql_lenient_double, sql_lenient_int, sql_parse_date
 
     landed_cols = EXPORT_FIELDS + ["file_name", "line_no", "landed_at"]
     nulls = " UNION ALL ".join(
@@ -248,9 +248,9 @@ def _profiles_sql() -> dict[str, str]:
     ok = _sql_castable()
     bad = " UNION ALL ".join(
         f"SELECT '{name}' AS column_name, {raw} AS raw_value FROM landed_lines WHERE {cast} IS NULL"
-        for name, raw, cast in [("Sales", "sales", _sql_double("sales")),
-                                ("Quantity", "quantity", _sql_int("quantity")),
-                                ("Discount", "discount", _sql_double("discount"))]
+        for name, raw, cast in [("Sales", "sales", sql_lenient_double("sales")),
+                                ("Quantity", "quantity", sql_lenient_int("quantity")),
+                                ("Discount", "discount", sql_lenient_double("discount"))]
     )
     forms = []
     for c in ("order_date", "ship_date"):
@@ -263,7 +263,7 @@ def _profiles_sql() -> dict[str, str]:
             (f"{c}:invalid", f"{c} IS NOT NULL AND NOT coalesce({iso}, false) AND NOT coalesce({us}, false)"),
             (f"{c}:null", f"{c} IS NULL"),
         ]
-    forms.append(("ship_before_order", f"coalesce({_sql_date('ship_date')} < {_sql_date('order_date')}, false)"))
+    forms.append(("ship_before_order", f"coalesce({sql_parse_date('ship_date')} < {sql_parse_date('order_date')}, false)"))
     dates = " UNION ALL ".join(
         f"SELECT '{n}' AS check_name, CAST(count(*) FILTER (WHERE {p}) AS BIGINT) AS row_count FROM landed_lines"
         for n, p in forms
@@ -317,13 +317,13 @@ def _profiles_sql() -> dict[str, str]:
         "file_order_span": (
             "SELECT l.file_name, f.business_date, min(d) AS min_order_date, max(d) AS max_order_date, "
             "CAST(datediff('day', min(d), f.business_date) AS INTEGER) AS max_lag_days FROM "
-            f"(SELECT file_name, {_sql_date('order_date')} AS d FROM landed_lines) l JOIN landing_files f "
+            f"(SELECT file_name, {sql_parse_date('order_date')} AS d FROM landed_lines) l JOIN landing_files f "
             "ON l.file_name = f.file_name WHERE d IS NOT NULL GROUP BY l.file_name, f.business_date"
         ),
         "quarantine_rejected_lines": (
             "SELECT file_name, line_no, row_id, sales, quantity, discount, "
-            f"{_sql_double('sales')} IS NULL AS bad_sales, {_sql_int('quantity')} IS NULL AS bad_quantity, "
-            f"{_sql_double('discount')} IS NULL AS bad_discount FROM landed_lines WHERE NOT {ok}"
+            f"{sql_lenient_double('sales')} IS NULL AS bad_sales, {sql_lenient_int('quantity')} IS NULL AS bad_quantity, "
+            f"{sql_lenient_double('discount')} IS NULL AS bad_discount FROM landed_lines WHERE NOT {ok}"
         ),
     }
 

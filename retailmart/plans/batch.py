@@ -251,10 +251,10 @@ def _checks_sql(source: str, scope: str, expected: str) -> str:
 
 
 def _batch_sql() -> dict[str, str]:
-    from retailmart.operators.cleaning import CURATED_LINES_SQL, TYPED_SALES_SQL, _sql_double, _sql_int, with_curated
+    from retailmart.operators.cleaning import CURATED_LINES_SQL, TYPED_SALES_SQL, sql_lenient_double, sql_lenient_int, with_curated
 
-    ok = f"({_sql_double('sales')} IS NOT NULL AND {_sql_int('quantity')} IS NOT NULL " \
-         f"AND {_sql_double('discount')} IS NOT NULL)"
+    ok = f"({sql_lenient_double('sales')} IS NOT NULL AND {sql_lenient_int('quantity')} IS NOT NULL " \
+         f"AND {sql_lenient_double('discount')} IS NOT NULL)"
     curated_cols = ", ".join(CURATED_COLUMNS)
     return {
         "validation_report": _checks_sql(
