@@ -176,12 +176,15 @@ def incremental_curate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill every file of the manifest into a table first filled with the newer half of the files."""
+    """Backfill every file of the manifest into a table first filled with the newer half of the files.
+
+    File names stay in DataFrames; the backfill semi-joins the landed lines with them.
+    """
     target = new_run_dir(spark, "backfill")
     landed, files = src.landed_lines(spark, data_dir), src.landing_files(spark, data_dir)
-    ordered = [r["file_name"] for r in files.orderBy("landed_at", "file_name").select("file_name").collect()]
-    incremental.backfill(spark, landed, target, ordered[len(ordered) // 2:])
-    incremental.backfill(spark, landed, target, ordered)
+    newer = files.where(F.col("landed_at") >= files.agg(F.percentile_approx("landed_at", 0.5)).scalar())
+    incremental.backfill(spark, landed, target, newer.select("file_name"))
+    incremental.backfill(spark, landed, target, files.select("file_name"))
     return incremental.curated_by_file(spark, target)
 
 

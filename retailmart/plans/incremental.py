@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailmart.operators import cleaning
+from retailmart.operators.joins import lookup_join, materialize
 from retailmart.schema import CURATED_COLUMNS, CURATED_SCHEMA
 from retailmart.sources import files as fs
 
@@ -36,24 +37,32 @@ def _ledger(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def _record(spark: SparkSession, target: str, names: list[str]) -> None:
+def _record(spark: SparkSession, target: str, names: DataFrame) -> None:
+    """Append the processed file names to the target's ledger."""
     run_id = uuid.uuid4().hex
-    rows = spark.createDataFrame([(n,) for n in names], "file_name string").select(
+    rows = names.select(
         "file_name", F.lit(run_id).alias("run_id"), F.current_timestamp().alias("processed_at")
     )
     rows.coalesce(1).write.mode("append").parquet(f"{target}/_ledger")
 
 
-def pending_files(spark: SparkSession, files: DataFrame, target: str, max_files: int | None = None) -> list[str]:
-    """Names of landing files not yet recorded in the target's ledger, in landed_at then file_name order.
+def pending_files(spark: SparkSession, files: DataFrame, target: str, max_files: int | None = None) -> DataFrame:
+    """Landing files not yet recorded in the target's ledger, oldest first (landed_at, then file_name).
 
-    Only file names come back to the driver, at most max_files of them.
+    The result is checkpointed, so the same files are used for the data write
+    and the ledger write even if the ledger changes in between.
     """
     todo = files.select("file_name", "landed_at").join(_ledger(spark, target), "file_name", "left_anti")
-    todo = todo.orderBy("landed_at", "file_name")
     if max_files is not None:
-        todo = todo.limit(max_files)
-    return [r["file_name"] for r in todo.select("file_name").collect()]
+        todo = todo.orderBy("landed_at", "file_name").limit(max_files)
+    return materialize(todo.select("file_name"))
+
+
+def _lines_of(landed: DataFrame, names: DataFrame) -> DataFrame:
+    """The landed lines of the listed files (a semi-join; the list is broadcast when small)."""
+    return lookup_join(landed, names.withColumn("_listed", F.lit(True)), "file_name").where("_listed").drop(
+        "_listed"
+    )
 
 
 def _write_file_partitions(curated: DataFrame, target: str) -> None:
@@ -78,41 +87,44 @@ def curated_by_file(spark: SparkSession, target: str) -> DataFrame:
 
 
 def curate_new_files(spark: SparkSession, landed: DataFrame, files: DataFrame, target: str,
-                     max_files: int | None = None) -> list[str]:
+                     max_files: int | None = None) -> int:
     """Curate landing files not processed before (up to max_files, oldest first) and append them once.
 
-    The landed lines of the chosen files are selected with an IN filter pushed
-    to the Parquet scan. Returns the names processed in this run.
+    Returns the number of files processed in this run (0 when nothing was new).
     """
     names = pending_files(spark, files, target, max_files)
-    if not names:
-        return []
-    lines = landed.where(F.col("file_name").isin(names))
-    curated = cleaning.curate_sales(lines, keep=("file_name",))
+    n = names.count()
+    if n == 0:
+        return 0
+    curated = cleaning.curate_sales(_lines_of(landed, names), keep=("file_name",))
     _write_file_partitions(curated, target)
     _record(spark, target, names)
-    return names
+    return n
 
 
-def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[str]) -> None:
+def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[str] | DataFrame) -> None:
     """Rebuild the named files' curated rows and replace exactly those files' partitions.
 
     Other files' partitions are not touched. A named file that has no landed
-    lines ends with an empty partition, so it contributes no rows.
+    lines ends with an empty partition, so it contributes no rows. Only the
+    names of such files come back to the driver.
     """
-    if not names:
+    if isinstance(names, list):
+        names = spark.createDataFrame([(n,) for n in names], "file_name string")
+    names = materialize(names.select("file_name").distinct())
+    if names.count() == 0:
         return
-    lines = landed.where(F.col("file_name").isin(names))
-    curated = cleaning.curate_sales(lines, keep=("file_name",))
+    curated = cleaning.curate_sales(_lines_of(landed, names), keep=("file_name",))
     _write_file_partitions(curated, target)
-    present = {r["file_name"] for r in curated.select("file_name").distinct().collect()}
+    with_lines = landed.select("file_name").distinct()
+    without = [r["file_name"] for r in names.join(with_lines, "file_name", "left_anti").collect()]
     existing = set(fs.list_names(spark, f"{target}/data"))
     empty = spark.createDataFrame([], CURATED_SCHEMA)
-    for name in names:
+    for name in without:
         part = fs.partition_dir("file_name", name)
-        if name not in present and part in existing:
+        if part in existing:
             empty.coalesce(1).write.mode("overwrite").parquet(f"{target}/data/{part}")
-    _record(spark, target, list(names))
+    _record(spark, target, names)
 
 
 # Versioned snapshots for merges by key
@@ -176,7 +188,7 @@ CUSTOMER_STATE_SCHEMA = T.StructType([
 
 
 def merge_curated_lines(spark: SparkSession, landed: DataFrame, files: DataFrame, target: str,
-                        max_files: int | None = None) -> list[str]:
+                        max_files: int | None = None) -> int:
     """Merge the curated rows of not-yet-merged files into the current-version-per-Row_ID table.
 
     A version replaces another only if it landed later (then greater file_name,
@@ -184,13 +196,13 @@ def merge_curated_lines(spark: SparkSession, landed: DataFrame, files: DataFrame
     never replace a good version.
     """
     names = pending_files(spark, files, target, max_files)
-    if not names:
-        return []
-    lines = landed.where(F.col("file_name").isin(names))
-    updates = cleaning.curate_sales(lines, keep=("landed_at", "file_name", "line_no"))
+    n = names.count()
+    if n == 0:
+        return 0
+    updates = cleaning.curate_sales(_lines_of(landed, names), keep=("landed_at", "file_name", "line_no"))
     merge_latest(spark, target, updates, "Row_ID", ["landed_at", "file_name", "line_no"], LINE_VERSION_SCHEMA)
     _record(spark, target, names)
-    return names
+    return n
 
 
 def current_lines(spark: SparkSession, target: str) -> DataFrame:
@@ -198,21 +210,21 @@ def current_lines(spark: SparkSession, target: str) -> DataFrame:
 
 
 def merge_customers(spark: SparkSession, landed: DataFrame, files: DataFrame, target: str,
-                    max_files: int | None = None) -> list[str]:
+                    max_files: int | None = None) -> int:
     """Merge not-yet-merged files' curated lines into the latest-attributes customer table.
 
     Stored rows keep their ranking columns (Order_Date, Row_ID), so a late file
     with old order dates never overwrites newer attributes.
     """
     names = pending_files(spark, files, target, max_files)
-    if not names:
-        return []
-    lines = landed.where(F.col("file_name").isin(names))
-    updates = cleaning.curate_sales(lines).select(*CUSTOMER_STATE_SCHEMA.fieldNames())
+    n = names.count()
+    if n == 0:
+        return 0
+    updates = cleaning.curate_sales(_lines_of(landed, names)).select(*CUSTOMER_STATE_SCHEMA.fieldNames())
     merge_latest(spark, target, updates, "Customer_ID",
                  ["Order_Date", "Row_ID", "Customer_Name", "Segment"], CUSTOMER_STATE_SCHEMA)
     _record(spark, target, names)
-    return names
+    return n
 
 
 def current_customers(spark: SparkSession, target: str) -> DataFrame:

@@ -29,14 +29,14 @@ def test_incremental_in_small_runs_equals_one_run(spark, sf0001):
     many = fresh_dir()
     while incremental.curate_new_files(spark, landed, files, many, max_files=3):
         pass
-    assert incremental.curate_new_files(spark, landed, files, many) == []
+    assert incremental.curate_new_files(spark, landed, files, many) == 0
     assert_same(rows(incremental.curated_by_file(spark, one)), rows(incremental.curated_by_file(spark, many)))
 
 
 def test_incremental_resumes_after_stop_between_write_and_ledger(spark, sf0001):
     landed, files = src.landed_lines(spark, sf0001), src.landing_files(spark, sf0001)
     target = fresh_dir()
-    first = incremental.pending_files(spark, files, target, 2)
+    first = [r["file_name"] for r in incremental.pending_files(spark, files, target, 2).collect()]
     # a run that wrote its partitions but stopped before recording them
     incremental._write_file_partitions(
         cleaning.curate_sales(landed.where(F.col("file_name").isin(first)), keep=("file_name",)), target
