@@ -357,3 +357,14 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_lines_by_region(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return sketches.bernoulli_sample(curated_rows(spark, data_dir), 0.01, seed)
+
+
+def late_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order month, curated lines that landed more than 30 days after their order date."""
+    curated = cleaning.curate_sales(src.landed_lines(spark, data_dir), keep=("landed_at",))
+    return profiling.late_lines_by_month(curated, 30)
+
+
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose curated lines carry more than one name spelling."""
+    return profiling.customer_name_variants(curated_rows(spark, data_dir))

@@ -72,9 +72,10 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str | list[str],
     is_hot = F.lit(False)
     for h in hot:
         is_hot = is_hot | kc.eqNullSafe(F.lit(h) if isinstance(key, str) else F.struct(*[F.lit(v) for v in h]))
-    salted_facts = facts.withColumn(
-        "_salt", F.when(is_hot, F.floor(F.rand(7) * SALT_BUCKETS).cast("int")).otherwise(F.lit(0))
-    )
+    # The salt is a hash of the row, not a random number, so a recomputed task
+    # sends every row to the same partition as before.
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(SALT_BUCKETS)).cast("int")
+    salted_facts = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(F.lit(0)))
     salted_dim = dim.withColumn(
         "_salt",
         F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(F.array(F.lit(0)))),

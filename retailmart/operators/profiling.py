@@ -348,3 +348,57 @@ def _out_of_range_sql() -> str:
 
 
 OUT_OF_RANGE_DISCOUNTS_SQL = _out_of_range_sql()
+
+
+def late_lines_by_month(sales_with_landing: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per order month: lines, lines that landed more than `late_days` days after their order date,
+    and the largest landing delay in days.
+
+    Late lines change totals of months already reported, so this shows how long
+    a month keeps moving. Input: curated rows with their landed_at.
+    """
+    dated = sales_with_landing.where(F.col("Order_Date").isNotNull()).select(
+        F.trunc("Order_Date", "month").alias("order_month"),
+        F.datediff(F.to_date("landed_at"), F.col("Order_Date")).alias("_lag"),
+    )
+    return dated.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("_lag") > late_days).alias("late_count"),
+        F.max("_lag").alias("max_lag_days"),
+    )
+
+
+def customer_name_variants(sales: DataFrame) -> DataFrame:
+    """Customers whose lines carry more than one distinct name text, with the number of variants.
+
+    Variants come from case, padding, '&' against 'and', and Unicode forms; the
+    report shows which customer keys need their names conformed.
+    """
+    per = sales.where(F.col("Customer_ID").isNotNull() & F.col("Customer_Name").isNotNull()).groupBy(
+        "Customer_ID"
+    ).agg(F.count_distinct("Customer_Name").alias("name_variants"), F.count(F.lit(1)).alias("line_count"))
+    return per.where(F.col("name_variants") > 1)
+
+
+def _added_reports_sql() -> dict[str, str]:
+    from retailmart.operators.cleaning import CURATED_LINES_SQL, with_curated
+
+    return {
+        "late_lines_by_month": (
+            "SELECT CAST(date_trunc('month', Order_Date) AS DATE) AS order_month, CAST(count(*) AS BIGINT) "
+            "AS line_count, CAST(count(*) FILTER (WHERE lag > 30) AS BIGINT) AS late_count, "
+            "CAST(max(lag) AS INTEGER) AS max_lag_days FROM (SELECT Order_Date, "
+            "datediff('day', Order_Date, CAST(landed_at AS DATE)) AS lag FROM (" + CURATED_LINES_SQL + ") c "
+            "WHERE Order_Date IS NOT NULL) x GROUP BY 1"
+        ),
+        "customer_name_variants": with_curated(
+            "SELECT Customer_ID, CAST(count(DISTINCT Customer_Name) AS BIGINT) AS name_variants, "
+            "CAST(count(*) AS BIGINT) AS line_count FROM curated WHERE Customer_ID IS NOT NULL "
+            "AND Customer_Name IS NOT NULL GROUP BY Customer_ID HAVING count(DISTINCT Customer_Name) > 1"
+        ),
+    }
+
+
+_ADDED_SQL = _added_reports_sql()
+LATE_LINES_BY_MONTH_SQL = _ADDED_SQL["late_lines_by_month"]
+CUSTOMER_NAME_VARIANTS_SQL = _ADDED_SQL["customer_name_variants"]

@@ -59,4 +59,6 @@ REFERENCE_SQL = {
     "backfill_files": batch.INCREMENTAL_CURATE_FILES_SQL,
     "upsert_curated_lines": batch.UPSERT_CURATED_LINES_SQL,
     "publish_star_schema": batch.PUBLISH_STAR_SCHEMA_SQL,
+    "late_lines_by_month": profiling.LATE_LINES_BY_MONTH_SQL,
+    "customer_name_variants": profiling.CUSTOMER_NAME_VARIANTS_SQL,
 }
