@@ -1,8 +1,8 @@
 """The batch curation job and the layered landed -> staged -> curated -> star load.
 
 Reports are small DataFrames written next to the data, never collected row by
-row; the curated write counts its rows and runs the post-repair checks in the
-same pass through an Observation.
+row; the curated folder is verified by reading it back once, which counts its
+rows and runs the post-repair checks in the same aggregation.
 """
 
 from __future__ import annotations
@@ -84,12 +84,12 @@ def _report_frame(spark: SparkSession, counts: dict[str, int], expected: int | N
 def curate(spark: SparkSession, landed: DataFrame, root: str, files: DataFrame | None = None) -> CurationResult:
     """Profile, validate, diagnose, curate, write and verify, as one job.
 
-    The landed lines are scanned four times: one aggregation gives the shape,
-    the NULLs per column and the checks on typed rows; one grouping counts
-    duplicate rows; one pass samples bad values; and the curated write counts
-    its rows and runs the post-repair checks on the fly (an Observation). The
-    curated folder is then read back and counted from its footers. Reports
-    are small Parquet tables under root/reports; the curated rows are
+    The landed lines are scanned by one aggregation (shape, NULLs per column,
+    checks on typed rows), one grouping (duplicate rows), two small passes
+    (samples of bad values) and the curated write. The written folder is then
+    read back once: that aggregation counts its rows, compares the count with
+    the castable rows found by profiling, and runs the post-repair checks.
+    Reports are small Parquet tables under root/reports; the curated rows are
     overwritten under root/curated and returned as read back.
     """
     reports = {}
@@ -142,17 +142,19 @@ def curate(spark: SparkSession, landed: DataFrame, root: str, files: DataFrame |
     )
     curated = cleaning.curate_sales(landed)
     path = f"{root}/curated"
-    metrics = parquet.write_verified(curated, path, _check_aggregates(""))
+    metrics = parquet.write_verified(curated, path, _check_aggregates(""), expected_rows=int(profile["castable"]))
+    if not metrics["passed"]:
+        raise RuntimeError(f"curated folder holds {metrics['read_rows']} rows, expected {profile['castable']}")
     checks = {k: int(v) for k, v in metrics.items() if ":" in k}
     reports["revalidation_report"] = _write_report(
-        _report_frame(spark, checks, profile["castable"], int(metrics["written_rows"])),
+        _report_frame(spark, checks, profile["castable"], int(metrics["read_rows"])),
         f"{root}/reports/revalidation_report",
     )
     back = spark.read.schema(CURATED_SCHEMA).parquet(path)
     return CurationResult(
         curated=back,
         curated_path=path,
-        written_rows=int(metrics["written_rows"]),
+        written_rows=int(profile["castable"]),
         read_rows=int(metrics["read_rows"]),
         reports=reports,
         checks=checks,

@@ -30,6 +30,11 @@ def rows_of_duck(con, sql):
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
+def multiset(rows, digits=6):
+    """Rows as a Counter, with NaN made comparable and floats rounded."""
+    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+
+
 def assert_same(spark_rows, duck_rows, digits=6):
     a = Counter(tuple(_norm(v, digits) for v in r) for r in spark_rows)
     b = Counter(tuple(_norm(v, digits) for v in r) for r in duck_rows)

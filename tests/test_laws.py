@@ -11,7 +11,7 @@ from retailmart.functions import exact_sum
 from retailmart.operators import cleaning, joins, star
 from retailmart.operators.cleaning import with_curated
 from retailmart.sources import landed as src
-from tests.compare import assert_same
+from tests.compare import assert_same, multiset
 from tests.conftest import duck_for
 
 
@@ -73,13 +73,13 @@ def test_approx_top_products_bounds(spark, sf001):
 
 
 def test_sample_is_a_seeded_bernoulli_subset(spark, sf001):
-    a = [tuple(r) for r in jobs.sample_lines_by_region(spark, sf001, seed=7).collect()]
-    b = [tuple(r) for r in jobs.sample_lines_by_region(spark, sf001, seed=7).collect()]
-    assert Counter(a) == Counter(b)
-    full = Counter(tuple(r) for r in jobs.curated_rows(spark, sf001).collect())
-    assert not Counter(a) - full
+    a = multiset(jobs.sample_lines_by_region(spark, sf001, seed=7).collect())
+    b = multiset(jobs.sample_lines_by_region(spark, sf001, seed=7).collect())
+    assert a == b
+    full = multiset(jobs.curated_rows(spark, sf001).collect())
+    assert not a - full
     per_region = Counter(r[12] for r in full.elements())
-    sampled = Counter(r[12] for r in a)
+    sampled = Counter(r[12] for r in a.elements())
     for region, n in per_region.items():
         assert abs(sampled[region] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
 
