@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 # White space removed around measure text before it is cast.
 _SPACE = " \t\n\r\f\u000b"
 
-# Not-a-number and infinity literals accepted by the double cast (compared in lower case).
-SPECIAL_DOUBLES = ["nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
+# Shape of text the double cast accepts: white space around a signed decimal
+# number with an optional exponent (12, -3.5, .5, 4., 1e-3), or nan, inf,
+# infinity (case-insensitive, inf signed).
+DOUBLE_SHAPE = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|[+-]?inf|[+-]?infinity))\s*$"
+# Shape of text the int cast accepts: white space around a signed integer with
+# an optional fraction that is cut off (3, -2, 3.7, .5, 4.).
+INT_SHAPE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+# The sign and the whole-number digits of an INT_SHAPE text.
+INT_SIGN = r"^\s*([+-]?)"
+INT_DIGITS = r"^\s*[+-]?(\d*)"
 
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
@@ -29,56 +37,36 @@ def strip_space(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(_SPACE))
 
 
-def _ends_in_digit_or_dot(t: Column) -> Column:
-    last = F.substring(t, -1, 1)
-    return ((last >= F.lit("0")) & (last <= F.lit("9"))) | (last == F.lit("."))
-
-
 def lenient_double(c: Column | str) -> Column:
-    """Double from text, or NULL unless the trimmed text is a number, NaN or Infinity.
+    """Double from text, or NULL unless the text is a number, NaN or Infinity (white space around ignored).
 
-    Accepted: a signed decimal number with an optional exponent (12, -3.5, .5,
-    4., 1e-3) and the literals nan, inf and infinity (case-insensitive, inf
-    signed). Spark's own cast accepts these and a few more forms (type
-    suffixes such as 1d or 2f, hexadecimal floats), which are ruled out by
-    their last character or an x; no regular expression is evaluated.
+    One anchored pattern decides whether the text is acceptable, so forms
+    Spark's own cast would also take (type suffixes such as 1d, hexadecimal
+    floats) stay NULL; the cast itself ignores the surrounding white space.
+    The expression is kept small on purpose: it is evaluated inside filters
+    pushed into the scan, and whole-stage code must stay compact.
     """
-    t = strip_space(c)
-    value = t.try_cast("double")
-    numeric = _ends_in_digit_or_dot(t) & ~t.contains("x") & ~t.contains("X")
-    special = F.lower(t).isin(SPECIAL_DOUBLES)
-    return F.when(value.isNotNull() & (numeric | special), value)
+    c = _col(c)
+    return F.when(c.rlike(DOUBLE_SHAPE), c.try_cast("double"))
 
 
 def lenient_int(c: Column | str) -> Column:
     """32-bit int from text, any fraction truncated toward zero, else NULL.
 
-    Accepted: a signed integer with an optional fraction (3, -2, 3.7, .5, 4.);
-    exponents, hexadecimal, NaN and infinities are not integers.
+    Accepted: white space around a signed integer with an optional fraction
+    (3, -2, 3.7, .5, 4.); exponents, hexadecimal, NaN and infinities are not
+    integers, and values beyond 32 bits are NULL.
     """
-    t = strip_space(c)
-    shaped = (
-        t.try_cast("double").isNotNull()
-        & _ends_in_digit_or_dot(t)
-        & ~F.lower(t).rlike("[exnip]")
-    )
-    whole = F.substring_index(t, ".", 1)
-    whole = F.when(whole.isin("", "+", "-"), F.concat(whole, F.lit("0"))).otherwise(whole)
-    return F.when(shaped, whole.try_cast("int"))
+    c = _col(c)
+    digits = F.regexp_extract(c, INT_DIGITS, 1)
+    whole = F.concat(F.regexp_extract(c, INT_SIGN, 1), F.coalesce(F.nullif(digits, F.lit("")), F.lit("0")))
+    return F.when(c.rlike(INT_SHAPE), whole.try_cast("int"))
 
 
 def iso_date(c: Column | str) -> Column:
     """Date from text written yyyy-MM-dd (a real calendar date), else NULL."""
     c = _col(c)
-    first = F.substring(c, 1, 1)
-    shaped = (
-        (F.length(c) == 10)
-        & (F.substring(c, 5, 1) == F.lit("-"))
-        & (F.substring(c, 8, 1) == F.lit("-"))
-        & (first >= F.lit("0"))
-        & (first <= F.lit("9"))
-    )
-    return F.when(shaped, F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def us_date(c: Column | str) -> Column:
