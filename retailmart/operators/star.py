@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.operators.joins import lookup_join
+from retailmart.operators.joins import lookup_join, materialize
 from retailmart.schema import star_columns
 
 GEOGRAPHY = ["Region", "State", "City", "Country"]
@@ -81,6 +81,40 @@ def fact_sales_keyed(curated: DataFrame) -> DataFrame:
     return curated.select(*star_columns("fact_sales"), geo_key().alias("Geo_Key"))
 
 
+CUSTOMER_ATTRS = ["Customer_Name", "Segment"]
+PRODUCT_ATTRS = ["Product_Name", "Category", "Sub_Category"]
+
+
+def latest_dimensions(curated: DataFrame) -> tuple[DataFrame, int, DataFrame, int]:
+    """Latest customer and product attributes from one scan and one aggregation.
+
+    Each line yields a customer entry and a product entry, tagged by
+    dimension; one grouping by (dimension, key) keeps the greatest
+    (Order_Date, Row_ID, attributes) tuple per key, exactly as latest_by_key
+    does. The small result is checkpointed once and split; returns
+    (customers, customer rows, products, product rows).
+    """
+    def entry(tag: str, key: str, attrs: list[str]) -> Column:
+        padded = [F.col(a) for a in attrs] + [F.lit(None).cast("string")] * (3 - len(attrs))
+        ranked = F.struct(F.col("Order_Date").alias("d"), F.col("Row_ID").alias("r"),
+                          *[p.alias(f"a{i}") for i, p in enumerate(padded)])
+        return F.struct(F.lit(tag).alias("_dim"), F.col(key).alias("_key"), ranked.alias("_rank"))
+
+    tagged = curated.select(F.inline(F.array(entry("c", "Customer_ID", CUSTOMER_ATTRS),
+                                             entry("p", "Product_ID", PRODUCT_ATTRS))))
+    best = materialize(
+        tagged.where(F.col("_key").isNotNull()).groupBy("_dim", "_key").agg(F.max("_rank").alias("_latest"))
+    )
+    sizes = {r["_dim"]: r["count"] for r in best.groupBy("_dim").count().collect()}
+    customers = best.where(F.col("_dim") == "c").select(
+        F.col("_key").alias("Customer_ID"), *[F.col(f"_latest.a{i}").alias(a) for i, a in enumerate(CUSTOMER_ATTRS)]
+    )
+    products = best.where(F.col("_dim") == "p").select(
+        F.col("_key").alias("Product_ID"), *[F.col(f"_latest.a{i}").alias(a) for i, a in enumerate(PRODUCT_ATTRS)]
+    )
+    return customers, sizes.get("c", 0), products, sizes.get("p", 0)
+
+
 def star_join(curated: DataFrame, customers: DataFrame | None = None,
               products: DataFrame | None = None) -> DataFrame:
     """Each keyed fact row widened with the latest customer, product and geography attributes.
@@ -91,10 +125,13 @@ def star_join(curated: DataFrame, customers: DataFrame | None = None,
     dimension row it names holds exactly those values.
     """
     facts = curated.select(*star_columns("fact_sales"), "State", "City", "Country")
-    customers = customers if customers is not None else dim_customer_latest(curated)
-    products = products if products is not None else dim_product_latest(curated)
-    joined = lookup_join(facts, customers, "Customer_ID")
-    joined = lookup_join(joined, products, "Product_ID")
+    if customers is None or products is None:
+        customers, n_customers, products, n_products = latest_dimensions(curated)
+        joined = lookup_join(facts, customers, "Customer_ID", dim_rows=n_customers)
+        joined = lookup_join(joined, products, "Product_ID", dim_rows=n_products)
+    else:
+        joined = lookup_join(facts, customers, "Customer_ID")
+        joined = lookup_join(joined, products, "Product_ID")
     return joined.select(
         *star_columns("fact_sales"),
         "Customer_Name", "Segment", "Product_Name", "Category", "Sub_Category",
