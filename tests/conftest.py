@@ -43,8 +43,8 @@ def sf0001():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) \
-        else os.path.join(data_root(), "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
 
 
 def duck_for(data_dir: str):
