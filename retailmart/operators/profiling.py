@@ -224,8 +224,6 @@ def file_order_span(landed: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-EXPORT_COLUMNS = EXPORT_FIELDS
-
 
 # DuckDB reference SQL over the landed tables for the profiles.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retailmart.functions import ratio_pct, round2
 from retailmart.operators import cleaning, profiling, quality, star
 from retailmart.schema import CURATED_COLUMNS, CURATED_SCHEMA, EXPORT_FIELDS
-from retailmart.sources import catalog, csv_files, parquet
+from retailmart.sources import csv_files, parquet
 
 
 @dataclass

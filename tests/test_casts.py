@@ -4,7 +4,6 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from retailmart.functions import lenient_double, lenient_int, parse_date
 
