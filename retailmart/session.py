@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -38,3 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint directory."""
     return f"{checkpoint_dir(spark)}/retailmart/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write df once as Parquet in a fresh shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs no recomputation of df, and
+    later steps can read single columns of it.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
