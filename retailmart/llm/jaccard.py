@@ -2,8 +2,9 @@
 
 Two shingle sets with a similarity of at least t must share a shingle among the
 first n - ceil(t * n) + 1 of each, whatever total order the shingles are put
-in. One order proposes candidates; further independent orders must each agree
-before the sets themselves are compared. Every order puts shingles that are
+in, and s of them among the first n - ceil(t * n) + s. One order proposes
+candidates; further independent orders must each agree before the sets
+themselves are compared. Every order puts shingles that are
 common in a sample of the corpus last, so passages that many documents share
 rarely propose anything.
 """
@@ -11,14 +12,14 @@ rarely propose anything.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailmart.llm.links import link_classes, rows_of
+from retailmart.llm.links import link_classes, rows_of, rows_without
 from retailmart.llm.words import gram_hashes, mix, range_hashes, split_batches, word_hashes
 from retailmart.session import written
 
@@ -28,8 +29,10 @@ MIN_PERCENT = 80
 # only the order of shingles, never which documents are linked.
 SAMPLED_DOCUMENTS = 5_000
 COMMON_SHINGLES = 100_000
-# Orders that candidates must agree under beside the first.
+# Orders that candidates must agree under beside the first. There, similar sets must have one
+# in SHARED_PART of their shingles in common among those that come first.
 MORE_ORDERS = (2, 3)
+SHARED_PART = 20
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -43,10 +46,10 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield range_hashes(words, np.array([start]), np.array([end]))[: end - start]
 
 
-def prefix(shingles: np.ndarray, order: int, common: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles that come first under an order, as many as similar sets must share one of."""
+def prefix(shingles: np.ndarray, order: int, common: np.ndarray, percent: int, share: int = 1) -> np.ndarray:
+    """The shingles that come first under an order, so many that similar sets have `share` of them in common."""
     n = len(shingles)
-    size = n - -(-n * percent // 100) + 1
+    size = n - -(-n * percent // 100) + share
     rank = mix(shingles, order) >> np.uint64(2)
     if len(common):
         found = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
@@ -54,6 +57,10 @@ def prefix(shingles: np.ndarray, order: int, common: np.ndarray, percent: int) -
     return np.partition(rank, size - 1)[:size] if size < n else rank
 
 
+def shared_in_prefix(n: int) -> int:
+    return -(-n // SHARED_PART)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)])
     values = np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)
@@ -90,61 +97,57 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     common = common_shingles(docs, "doc_id", "text", shingle_words)
 
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
     def describe(batches):
         for batch in split_batches(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), shingle_words))
+            keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
             yield pa.record_batch(
-                [
-                    batch.column("doc_id"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                             pa.binary()),
-                    _lists([prefix(s, 1, common, min_percent) if len(s) else s for s in sets]),
-                ],
-                names=["doc_id", "n_shingles", "set_key", "prefix"],
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary())],
+                names=["doc_id", "n_shingles", "set_key"],
             )
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = written(
-        docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_key binary, prefix array<long>"), "shingles"
-    )
-    # Equal sets are one item from here on, named by their smallest document.
-    named = described.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
-    items = named.agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    firsts = described.join(items.where("copies > 1").drop("copies"), "set_key", "left")
-    firsts = firsts.where("doc_id IS NOT NULL AND (id IS NULL OR id = doc_id)")
-    keys = firsts.select(F.explode("prefix").alias("key"), F.col("doc_id").alias("id"))
+    def sets_of(texts: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def lists(batches):
+            for batch in split_batches(batches, "text"):
+                sets = [choose(s) if len(s) else s for s in shingle_sets(batch.column("text"), shingle_words)]
+                yield pa.record_batch([batch.column("doc_id"), _lists(sets)], names=["id", "shingles"])
 
-    def sets_of(batches):
-        for batch in split_batches(batches, "text"):
-            sets = list(shingle_sets(batch.column("text"), shingle_words))
-            columns = [_lists([prefix(s, o, common, min_percent) if len(s) else s for s in sets]) for o in MORE_ORDERS]
-            yield pa.record_batch([batch.column("doc_id"), *columns, _lists(sets)],
-                                  names=["id", *[f"prefix_{o}" for o in MORE_ORDERS], "shingles"])
+        return texts.mapInArrow(lists, f"id {id_type}, shingles array<long>")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        sizes = described.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n")).where("id IS NOT NULL")
-        sized = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-        fits = 100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b")
-        sized = written(sized.where(fits).select("a", "b").distinct(), "sized-pairs")
-        ids = written(sized.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
-        more = ", ".join(f"prefix_{o} array<long>" for o in MORE_ORDERS)
-        sets = rows_of(docs, ids, "doc_id").mapInArrow(sets_of, f"id {id_type}, {more}, shingles array<long>")
-        sets = written(sets, "full-sets")
+    described = written(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_key binary"), "shingles")
+    # Equal sets are one item from here on, named by their smallest document.
+    sets = described.where("set_key IS NOT NULL AND doc_id IS NOT NULL").select("set_key", "doc_id", "n_shingles")
+    items = written(sets.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"),
+                                                F.count(F.lit(1)).alias("copies")), "sets")
+    copied = sets.join(items.where("copies > 1"), "set_key").where("doc_id != id").select("doc_id").distinct()
+    texts = rows_without(docs.where("doc_id IS NOT NULL"), written(copied, "copies"), "doc_id")
+    keys = sets_of(texts, lambda s: prefix(s, 1, common, min_percent)).select(F.explode("shingles").alias("key"), "id")
+
+    def beside(pairs: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """The pairs with the chosen shingles of both documents, as set_a and set_b."""
+        ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+        chosen = sets_of(rows_of(docs, ids, "doc_id"), choose)
         for side in ("a", "b"):
-            orders = sets.select(F.col("id").alias(side), *[F.col(f"prefix_{o}").alias(f"{side}_{o}") for o in MORE_ORDERS])
-            sized = sized.join(orders, side)
-        for o in MORE_ORDERS:
-            sized = sized.where(F.arrays_overlap(f"a_{o}", f"b_{o}"))
-        agreed = written(sized.select("a", "b"), "agreed-pairs")
+            pairs = pairs.join(chosen.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        return pairs
+
+    def confirm(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            agreed = agreed.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+            pairs = pairs.join(items.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
+        fits = 100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b")
+        pairs = written(pairs.where(fits), "sized-pairs")
         both = F.size(F.array_intersect("set_a", "set_b"))
-        union = F.size("set_a") + F.size("set_b") - both
-        return agreed.where(100 * both >= min_percent * union).select("a", "b")
+        for order in MORE_ORDERS:
+            chosen = beside(pairs, lambda s, o=order: prefix(s, o, common, min_percent, shared_in_prefix(len(s))))
+            needed = F.least(*[F.ceil(F.col(n) / SHARED_PART) for n in ("n_a", "n_b")])
+            pairs = written(chosen.where(both >= needed).select("a", "b", "n_a", "n_b"), "agreed-pairs")
+        chosen = beside(pairs, lambda s: s.copy())
+        return chosen.where(100 * both >= min_percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
     classes = link_classes(keys, confirm)
-    items = items.join(classes, F.col("id") == F.col("node"), "left")
+    items = items.join(classes.withColumnRenamed("node", "id"), "id", "left")
     items = items.select("set_key", F.coalesce("component", "id").alias("component_id"))
     found = described.select("doc_id", "n_shingles", "set_key").join(items, "set_key", "left")
     alone = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

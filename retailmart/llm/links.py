@@ -21,14 +21,23 @@ from retailmart.session import written
 COPIED_BYTES = 32_000_000
 
 
-def rows_of(table: DataFrame, ids: DataFrame, key: str, id_bytes: int = 16) -> DataFrame:
-    """The rows of `table` whose key stands in `ids` (a written table of distinct keys).
+def _matched(table: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    small = ids.count() * 16 <= COPIED_BYTES
+    return table.join(F.broadcast(ids) if small else ids, key, how)
+
+
+def rows_of(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` whose key stands in `ids` (a written table of distinct numbers).
 
     The ids are counted first: up to COPIED_BYTES they are broadcast, so that
     wide rows are filtered where they are read; beyond, both sides are shuffled.
     """
-    small = ids.count() * id_bytes <= COPIED_BYTES
-    return table.join(F.broadcast(ids) if small else ids, key, "left_semi")
+    return _matched(table, ids, key, "left_semi")
+
+
+def rows_without(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` whose key does not stand in `ids`; otherwise like rows_of."""
+    return _matched(table, ids, key, "left_anti")
 
 
 def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -51,7 +60,7 @@ def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
     placed = placed.select("key", "id", F.coalesce("component", "id").alias("class"))
     apart = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     apart = apart.where(F.col("low") < F.col("high")).select("key")
-    placed = written(placed.join(apart, "key").distinct(), "classes-apart")
+    placed = written(placed.join(apart, "key"), "classes-apart")
     other = placed.select("key", F.col("id").alias("b"), F.col("class").alias("class_b"))
     rest = placed.withColumnRenamed("id", "a").join(other, "key")
     rest = rest.where((F.col("a") < F.col("b")) & (F.col("class") != F.col("class_b"))).select("a", "b").distinct()
