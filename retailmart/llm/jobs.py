@@ -3,10 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailmart.llm.jaccard import similar_documents
+from retailmart.llm.lines import without_repeated_lines
+from retailmart.llm.passages import without_repeated_passages
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and its class of near-duplicates."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its repeated lines, with how many it had and lost."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return without_repeated_lines(docs)
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, those in passages of smaller documents, and a digest of the words kept."""
+    kept = without_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
