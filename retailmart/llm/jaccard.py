@@ -1,16 +1,16 @@
 """Near-duplicate documents by exact Jaccard similarity of their word shingles.
 
-Two shingle sets with a similarity of at least t must share a shingle among the
-first n - ceil(t * n) + 1 of each, whatever total order the shingles are put
-in, and s of them among the first n - ceil(t * n) + s. One order proposes
-candidates; further independent orders must each agree before the sets
-themselves are compared. Every order puts shingles that are
-common in a sample of the corpus last, so passages that many documents share
-rarely propose anything.
+Similar sets differ in few shingles. Dealt into more parts than they may differ
+in, they agree on a whole part, which proposes the pair; a passage that many
+documents share fills no part by itself, so it proposes nothing. Candidates
+must then agree under several total orders of all shingles: similar sets have s
+shingles in common among the first n - ceil(t * n) + s of each, whatever the
+order. Pairs that pass every order are compared by their full sets.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 from collections.abc import Callable, Iterator
 
@@ -25,13 +25,9 @@ from retailmart.session import written
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-# Documents sampled to find common shingles, and the most of those that are kept. Both steer
-# only the order of shingles, never which documents are linked.
-SAMPLED_DOCUMENTS = 5_000
-COMMON_SHINGLES = 100_000
-# Orders that candidates must agree under beside the first. There, similar sets must have one
+# Seeds of the orders that candidates must agree under. There, similar sets must have one
 # in SHARED_PART of their shingles in common among those that come first.
-MORE_ORDERS = (2, 3)
+ORDERS = (1, 2)
 SHARED_PART = 20
 
 
@@ -46,18 +42,44 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield range_hashes(words, np.array([start]), np.array([end]))[: end - start]
 
 
-def prefix(shingles: np.ndarray, order: int, common: np.ndarray, percent: int, share: int = 1) -> np.ndarray:
-    """The shingles that come first under an order, so many that similar sets have `share` of them in common."""
+def size_limits(percent: int) -> list[int]:
+    """Smallest sizes of classes such that similar sets are in the same class or in neighbouring ones."""
+    limits = [1]
+    while limits[-1] < 1 << 40:
+        limits.append(limits[-1] * 100 // percent + 1)
+    return limits
+
+
+def part_keys(shingles: np.ndarray, limits: list[int], percent: int) -> np.ndarray:
+    """One key for each part of the set, for its own size class and the next; similar sets share a key.
+
+    A class has a tenth more parts than its sets may differ in. A set with so
+    few empty parts need not offer those: others it agrees on must have shingles.
+    """
+    keys = []
+    size_class = bisect.bisect_right(limits, len(shingles)) - 1
+    for larger in (size_class, size_class + 1):
+        differ = (100 - percent) * 2 * (limits[larger + 1] - 1) // (100 + percent)
+        parts = differ + 1 + (differ + 1) // 9
+        place = ((mix(shingles, 5) >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
+        sums = np.zeros(parts, dtype=np.uint64)
+        np.add.at(sums, place, mix(shingles, 6))
+        found = mix(sums ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(larger << 40), 7))
+        filled = np.bincount(place, minlength=parts) > 0
+        keys.append(found[filled] if parts - filled.sum() < parts - differ else found)
+    return np.concatenate(keys)
+
+
+def prefix(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
+    """The shingles that come first under an order, as many as similar sets share a given part of."""
     n = len(shingles)
-    size = n - -(-n * percent // 100) + share
-    rank = mix(shingles, order) >> np.uint64(2)
-    if len(common):
-        found = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
-        rank = np.where(found, rank | np.uint64(1 << 62), rank)
+    size = n - -(-n * percent // 100) + shared_in_prefix(n)
+    rank = mix(shingles, order)
     return np.partition(rank, size - 1)[:size] if size < n else rank
 
 
 def shared_in_prefix(n: int) -> int:
+    """How many shingles a set of n must share with a similar one among those that come first."""
     return -(-n // SHARED_PART)
 
 
@@ -67,22 +89,6 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
 
 
-def common_shingles(docs: DataFrame, doc_id: str, text: str, size: int) -> np.ndarray:
-    """Shingles found in three or more of a sample of at most about SAMPLED_DOCUMENTS documents."""
-    total = docs.count()
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, total))
-    sample = docs.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) < int(share * (1 << 30))).select(text)
-
-    def shingles(batches):
-        for batch in split_batches(batches, text):
-            sets = list(shingle_sets(batch.column(0), size))
-            yield pa.record_batch([pa.array(np.concatenate(sets).view(np.int64))], names=["shingle"])
-
-    counts = sample.mapInArrow(shingles, "shingle long").groupBy("shingle").count().where("count >= 3")
-    top = counts.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).select("shingle").toPandas()
-    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
-
-
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id): every document with its class of near-duplicates.
@@ -95,7 +101,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows that repeat an id count as one document. Other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    common = common_shingles(docs, "doc_id", "text", shingle_words)
+    limits = size_limits(min_percent)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -123,7 +129,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                                                 F.count(F.lit(1)).alias("copies")), "sets")
     copied = sets.join(items.where("copies > 1"), "set_key").where("doc_id != id").select("doc_id").distinct()
     texts = rows_without(docs.where("doc_id IS NOT NULL"), written(copied, "copies"), "doc_id")
-    keys = sets_of(texts, lambda s: prefix(s, 1, common, min_percent)).select(F.explode("shingles").alias("key"), "id")
+    keys = sets_of(texts, lambda s: part_keys(s, limits, min_percent)).select(F.explode("shingles").alias("key"), "id")
 
     def beside(pairs: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
         """The pairs with the chosen shingles of both documents, as set_a and set_b."""
@@ -139,8 +145,8 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         fits = 100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b")
         pairs = written(pairs.where(fits), "sized-pairs")
         both = F.size(F.array_intersect("set_a", "set_b"))
-        for order in MORE_ORDERS:
-            chosen = beside(pairs, lambda s, o=order: prefix(s, o, common, min_percent, shared_in_prefix(len(s))))
+        for order in ORDERS:
+            chosen = beside(pairs, lambda s, o=order: prefix(s, o, min_percent))
             needed = F.least(*[F.ceil(F.col(n) / SHARED_PART) for n in ("n_a", "n_b")])
             pairs = written(chosen.where(both >= needed).select("a", "b", "n_a", "n_b"), "agreed-pairs")
         chosen = beside(pairs, lambda s: s.copy())

@@ -159,6 +159,8 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
         counts = seen.groupBy("doc").agg(F.count_distinct("place").alias("n"))
         again = again.join(counts, "doc").where(100 * F.size("places") <= copy_percent * F.col("n")).drop("n")
 
+    names = docs.columns
+
     def cut(batches):
         for batch in split_batches(batches, text):
             kept, counts, removed = [], [], []
@@ -167,9 +169,9 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
                 kept.append("\n".join([x for i, x in enumerate(every) if i not in gone]) if gone else value)
                 counts.append(sum(bool(x.strip(" \t\n\x0b\f\r")) for x in every))
                 removed.append(len(gone))
-            columns = [pa.array(kept, pa.string()) if c == text else batch.column(c) for c in docs.columns]
+            columns = [pa.array(kept, pa.string()) if c == text else batch.column(c) for c in names]
             yield pa.record_batch([*columns, pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-                                  names=[*docs.columns, "n_lines", "n_removed"])
+                                  names=[*names, "n_lines", "n_removed"])
 
     again = written(again.withColumnsRenamed({"doc": "__doc", "places": "__places"}), "repeated-lines")
     joined = docs.join(again, F.col(doc_id) == F.col("__doc"), "left").drop("__doc")
