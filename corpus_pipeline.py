@@ -20,7 +20,10 @@ COPY_PERCENT = 50
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judged(docs).where("kept").select(*docs.columns)
+    # A filter on `kept` would be moved into the projection and repeat its measures many times over.
+    # explode() drops the other rows without that: it makes no row of a NULL.
+    kept = F.explode(F.when(F.col("kept"), F.array(F.lit(True))))
+    return judged(docs).select(*docs.columns, kept.alias("__kept")).drop("__kept")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

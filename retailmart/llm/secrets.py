@@ -34,6 +34,8 @@ EXAMPLES = 1_000
 ALPHA = 0.05
 # Logarithm of the odds, per letter, from which a token counts as a credential.
 MIN_SCORE = 0.5
+# Probability of a letter that no example had in its place.
+UNSEEN = 0.001
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -129,13 +131,19 @@ def infer(examples: list[str], alpha: float = ALPHA) -> list[dict[str, tuple[int
 
 
 def score(automaton: list[dict[str, tuple[int, float]]], usual: dict[str, float], token: str) -> float:
-    """Mean logarithm of how much likelier each letter is in a credential than in ordinary text."""
-    state, total = 0, 0.0
-    symbols = classes(token)
-    for symbol in symbols:
-        state, likely = automaton[state].get(symbol, (state, 0.001))
-        total += math.log(likely / usual.get(symbol, 0.01))
-    return total / len(symbols)
+    """Mean logarithm of how much likelier each letter is in a credential than in ordinary text.
+
+    A format may lack the beginning that the examples have, so the automaton
+    may start in any state, and the best start counts.
+    """
+    symbols, best = classes(token), -math.inf
+    for state in range(len(automaton)):
+        total = 0.0
+        for symbol in symbols:
+            state, likely = automaton[state].get(symbol, (state, UNSEEN))
+            total += math.log(likely / usual.get(symbol, 0.01))
+        best = max(best, total / len(symbols))
+    return best
 
 
 def credential_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

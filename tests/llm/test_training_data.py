@@ -127,7 +127,7 @@ def test_bpe_equals_library():
 def test_credentials(spark):
     # All credentials here are made up for the test.
     codes = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(80)]
-    rows = [(i, f"the é text token = \"{c}\" goes on") for i, c in enumerate(codes)]
+    rows = [(i, f"the é text token = \"{c}\" goes on" + " and on in ordinary words" * 9) for i, c in enumerate(codes)]
     rng = random.Random(8)
     rows += [(200 + i, "AKIA" + "".join(rng.choice("BCDGHJKMNPQRTVWXYZ234567") for _ in range(16))) for i in range(80)]
     odd = "see XQ7X2M5K4T3WPR6YHP5N in understandably_ordinary_words_1"
