@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type each summed double is converted to: 20 integer and 8 fraction
-# digits hold every measure exactly; the sum widens to DECIMAL(38,8).
-SUM_DECIMAL = "decimal(28,8)"
+# Decimal type that doubles are summed in: 30 integer and 8 fraction digits,
+# the widest there is with the fraction digits that measures need.
+SUM_DECIMAL = "decimal(38,8)"
 
 
 def _col(c: Column | str) -> Column:

@@ -171,15 +171,16 @@ def trend_forecast(sales: DataFrame, regions: list[str], origin: str = "2014-01-
     monthly = monthly_revenue(sales.where(F.col("Region").isin(regions)), "Region")
     t = F.months_between(F.col("order_month"), F.to_date(F.lit(origin))).cast("double")
     pts = monthly.select("Region", t.alias("t"), to_double("_revenue").alias("y"), "order_month")
-    pts = pts.where(F.col("y").isNotNull())
+    # Months without a usable total do not shape the trend, but the forecast starts after them.
+    pts = pts.withColumn("t", F.when(F.col("y").isNotNull(), F.col("t")))
     fit = pts.groupBy("Region").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
+        F.count("y").cast("double").alias("n"),
         F.sum("t").alias("st"),
         F.sum("y").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"),
         F.sum(F.col("t") * F.col("y")).alias("sty"),
         F.max("order_month").alias("last_month"),
-    )
+    ).where("n > 0")
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     fit = fit.withColumn("b", slope).withColumn("a", (F.col("sy") - F.col("b") * F.col("st")) / F.col("n"))
@@ -236,7 +237,7 @@ def loss_making_products(sales: DataFrame) -> DataFrame:
 # DuckDB reference SQL over landed_lines, stating what the KPI queries return.
 
 def sql_exact_sum(x: str) -> str:
-    return f"CAST(sum(CASE WHEN isfinite({x}) THEN CAST({x} AS DECIMAL(28,8)) END) AS DOUBLE)"
+    return f"CAST(sum(CASE WHEN isfinite({x}) THEN CAST({x} AS DECIMAL(38,8)) END) AS DOUBLE)"
 
 
 def _sql_kpis() -> str:
@@ -289,7 +290,7 @@ def _running_sql() -> str:
         "SELECT order_month, CAST(r AS DOUBLE) AS total_revenue, "
         "CAST(sum(r) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) "
         "AS cumulative_revenue FROM (SELECT CAST(date_trunc('month', Order_Date) AS DATE) AS order_month, "
-        "sum(CASE WHEN isfinite(Revenue) THEN CAST(Revenue AS DECIMAL(28,8)) END) AS r FROM curated "
+        "sum(CASE WHEN isfinite(Revenue) THEN CAST(Revenue AS DECIMAL(38,8)) END) AS r FROM curated "
         "WHERE Order_Date IS NOT NULL GROUP BY 1) m"
     )
 

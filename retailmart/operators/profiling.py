@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailmart.functions import lenient_double, lenient_int, parse_date
+from retailmart.functions import lenient_double, lenient_int, parse_date, strip_space
 from retailmart.functions.casts import iso_date, us_date
 from retailmart.operators.cleaning import castable
 from retailmart.schema import EXPORT_FIELDS
@@ -162,8 +162,8 @@ def geography_conformance(landed: DataFrame, areas: DataFrame, area_rows: int |
     joined = lookup_join(lines, ref, "postal_code", dim_rows=area_rows)
 
     def differs(a: str, b: str) -> Column:
-        fa = F.lower(F.trim(F.col(a)))
-        fb = F.lower(F.trim(F.col(b)))
+        fa = F.lower(strip_space(a))
+        fb = F.lower(strip_space(b))
         return F.coalesce(fa != fb, F.lit(True))
 
     known = F.coalesce(F.col("_known"), F.lit(False))
@@ -173,7 +173,7 @@ def geography_conformance(landed: DataFrame, areas: DataFrame, area_rows: int |
         F.count_if(known & differs("city", "_city")).alias("city_mismatch"),
         F.count_if(known & differs("state", "_state")).alias("state_mismatch"),
         F.count_if(known & differs("region", "_region")).alias("region_mismatch"),
-        F.count_if(F.coalesce(F.lower(F.trim(F.col("country"))) != "united states", F.lit(True))).alias(
+        F.count_if(F.coalesce(F.lower(strip_space("country")) != "united states", F.lit(True))).alias(
             "country_mismatch"
         ),
     )

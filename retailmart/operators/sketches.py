@@ -46,6 +46,8 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.0075, name: str
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability `fraction`; the same seed and input
-    give the same sample."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each distinct row kept with probability `fraction`, by a hash of the seed and the row.
+
+    The same seed and rows give the same sample, however the input is split."""
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(1 << 40))
+    return df.where(drawn < int(fraction * (1 << 40)))

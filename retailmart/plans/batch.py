@@ -193,16 +193,18 @@ def layered_load(spark: SparkSession, landing: str, root: str, database: str = "
     """Landed CSV -> staged CSV -> curated Parquet -> keyed star tables, as one job.
 
     Stages the landed files as text (one CSV per file), curates the staged
-    lines, runs the five checks (optionally failing before the curated write),
-    writes the curated rows and the keyed star tables, and registers each table
+    lines, runs the five checks and stores their report under `root`/checks
+    (stopping before the curated write if asked to and one failed), writes the curated rows and the keyed star tables, and registers each table
     in the catalog only after its write succeeded. Everything is overwritten, so
     a rerun on the same root gives the same tables. Returns each table's row
-    count, read back from what was written.
+    count, read through the catalog.
     """
     staged_path = f"{root}/staged"
     staged = csv_files.stage_landed_files(spark, landing, staged_path)
+    checks_path = f"{root}/checks"
+    parquet.overwrite_parquet(curated_validation(staged), checks_path)
     if fail_on_violation:
-        failed = curated_validation(staged).where(~F.col("passed")).collect()
+        failed = spark.read.parquet(checks_path).where(~F.col("passed")).collect()
         if failed:
             raise ValueError(f"data-quality checks failed: {failed}")
     curated = cleaning.curate_sales(staged)
@@ -224,12 +226,13 @@ def layered_load(spark: SparkSession, landing: str, root: str, database: str = "
                 f"OPTIONS (header 'true', escape '\"', quote '\"', ignoreLeadingWhiteSpace 'false', "
                 f"ignoreTrailingWhiteSpace 'false') LOCATION '{path}'"
             )
+            # Staged files lie in one folder each; their partitions must be registered to be read.
+            spark.catalog.recoverPartitions(f"`{database}`.`{name}`")
         else:
             spark.sql(f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{path}'")
     counts = None
-    for name, path in written.items():
-        df = csv_files.read_csv_text(spark, path) if name == "staged" else spark.read.parquet(path)
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+    for name in written:
+        c = spark.table(f"`{database}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 

@@ -105,7 +105,7 @@ def curate_new_files(spark: SparkSession, landed: DataFrame, files: DataFrame, t
 def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[str] | DataFrame) -> None:
     """Rebuild the named files' curated rows and replace exactly those files' partitions.
 
-    Other files' partitions are not touched. A named file that has no landed
+    Other files' partitions are not touched. A named file without curated
     lines ends with an empty partition, so it contributes no rows. Only the
     names of such files come back to the driver.
     """
@@ -116,7 +116,7 @@ def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[st
         return
     curated = cleaning.curate_sales(_lines_of(landed, names), keep=("file_name",))
     _write_file_partitions(curated, target)
-    with_lines = landed.select("file_name").distinct()
+    with_lines = curated.select("file_name").distinct()
     without = [r["file_name"] for r in names.join(with_lines, "file_name", "left_anti").collect()]
     existing = set(fs.list_names(spark, f"{target}/data"))
     empty = spark.createDataFrame([], CURATED_SCHEMA)

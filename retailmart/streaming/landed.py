@@ -43,21 +43,14 @@ def curate_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 
 def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                 lateness: str = "7 days", max_files_per_trigger: int = 10) -> None:
+                 max_files_per_trigger: int = 10) -> None:
     """Drop repeated deliveries of the same (file_name, line_no) from the stream.
 
-    Copies of a line land in the same file, so they share landed_at; keying
-    the deduplication on landed_at too lets the watermark expire old keys, so
-    the state stays bounded.
+    A file may arrive any time after it landed, so no line is dropped for its
+    age: the keys seen so far are the state, two small columns per line.
     """
-    lines = landed_stream(spark, source, max_files_per_trigger).withColumn(
-        "_event_time", F.col("landed_at").cast("timestamp")
-    )
-    deduped = (
-        lines.withWatermark("_event_time", lateness)
-        .dropDuplicates(["file_name", "line_no", "_event_time"])
-        .drop("_event_time")
-    )
+    lines = landed_stream(spark, source, max_files_per_trigger)
+    deduped = lines.dropDuplicates(["file_name", "line_no"])
     _run(deduped.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
@@ -104,13 +97,13 @@ def watermarked_daily_stream(spark: SparkSession, source: str, sink: str, checkp
     timed = curated.where(F.col("Order_Date").isNotNull()).withColumn(
         "event_time", F.to_timestamp(F.col("Order_Date"))
     )
-    totals = timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day")).agg(
+    totals = timed.withWatermark("event_time", lateness).groupBy("event_time").agg(
         F.count(F.lit(1)).alias("line_count"),
         exact_sum("Sales").alias("_s"),
         exact_sum("Revenue").alias("_r"),
         exact_sum("Profit").alias("_p"),
     )
-    out = totals.select(F.to_date(F.col("window.start")).alias("Order_Date"), "line_count", "_s", "_r", "_p")
+    out = totals.select(F.to_date("event_time").alias("Order_Date"), "line_count", "_s", "_r", "_p")
     _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
