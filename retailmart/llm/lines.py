@@ -3,12 +3,16 @@
 Two lines within k edits agree on at least one of the k + 1 segments that the
 shorter is cut into, near the same place. Every line therefore offers its own
 segments and, for each shorter length in reach, the substrings of itself that
-could match a segment of such a line. Lines that meet at a segment are compared
-by a bit-parallel edit distance that follows only the band of k diagonals.
+could match a segment of such a line. Where many lines share a segment and are
+not alike, they must also hold the same letters of some classes, in order. Lines
+that meet are compared by a bit-parallel edit distance that follows only the band
+of k diagonals.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -94,6 +98,25 @@ def segment_keys(lines: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), mix(keys ^ mix(np.concatenate(names), 1))
 
 
+def letter_keys(lines: list[str], edits: int) -> np.ndarray:
+    """Keys of each line, one row per line, such that lines within `edits` edits share one.
+
+    Letters are dealt into two classes more than `edits` edits can touch, since
+    an edit takes a letter from one class and puts one into another. What a line
+    holds of two classes, in order, is a key; it does not depend on positions.
+    """
+    letters = np.frombuffer("".join(lines).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    bounds = np.cumsum([0, *map(len, lines)])
+    classes = 2 * edits + 2
+    held = []
+    for i in range(classes):
+        chosen = letters % np.uint64(classes) == i
+        places = np.concatenate(([0], np.cumsum(chosen)))[bounds]
+        held.append(range_hashes(mix(letters[chosen]), places[:-1], places[1:]))
+    pairs = itertools.combinations(range(classes), 2)
+    return np.stack([mix(held[i] ^ mix(held[j], 2), classes * i + j) for i, j in pairs], axis=1)
+
+
 def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(node, component) for lines (id, line) that are within max_edits of another, directly or over others."""
 
@@ -118,15 +141,27 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
 
     long = lines.where(F.char_length("line") >= min_chars)
 
+    def texts_of(ids: DataFrame) -> DataFrame:
+        ids = written(ids.distinct(), "wanted-lines")
+        return written(rows_of(long, ids, "id").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
+
+    def letters(batches):
+        for batch in split_batches(batches, "line"):
+            found = letter_keys(batch.column("line").to_pylist(), max_edits)
+            ids = np.repeat(batch.column("id").to_numpy(), found.shape[1])
+            yield pa.record_batch([pa.array(ids), pa.array(found.ravel().view(np.int64))], names=["id", "part"])
+
+    def refine(ids: DataFrame) -> DataFrame:
+        return texts_of(ids).mapInArrow(letters, "id long, part long")
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "paired-lines")
-        texts = written(rows_of(long, ids, "id").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
         for side in ("a", "b"):
             pairs = pairs.join(texts.select(F.col("id").alias(side), F.col("line").alias(f"line_{side}")), side)
         near = F.abs(F.char_length("line_a") - F.char_length("line_b")) <= max_edits
         return pairs.where(near).mapInArrow(close, "a long, b long")
 
-    return link_classes(long.mapInArrow(keys, "key long, id long"), confirm)
+    return link_classes(long.mapInArrow(keys, "key long, id long"), confirm, refine)
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS,

@@ -40,11 +40,20 @@ def rows_without(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return _matched(table, ids, key, "left_anti")
 
 
-def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _classes_apart(placed: DataFrame) -> DataFrame:
+    """The rows (key, id, class) of keys whose items lie in more than one class."""
+    apart = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    return written(placed.join(apart.where(F.col("low") < F.col("high")).select("key"), "key"), "classes-apart")
+
+
+def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                 refine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, component) of all items with a link to another; `component` is the smallest item reachable.
 
     keys: rows (key, id), where linked items share a key.
     confirm: takes distinct candidate pairs (a, b), a < b, and returns those that are links.
+    refine: takes ids and returns rows (id, part), where linked items also share
+    a part. Items in different classes are then paired only below a shared key and part.
     """
     # One shuffle by key serves both the search for the smallest item and the join with it.
     dealt = keys.repartition("key")
@@ -58,9 +67,10 @@ def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame]) ->
 
     placed = shared.join(classes.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("key", "id", F.coalesce("component", "id").alias("class"))
-    apart = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
-    apart = apart.where(F.col("low") < F.col("high")).select("key")
-    placed = written(placed.join(apart, "key"), "classes-apart")
+    placed = _classes_apart(placed)
+    if refine is not None:
+        parts = written(refine(placed.select("id")), "parts")
+        placed = _classes_apart(placed.join(parts, "id").select(F.xxhash64("key", "part").alias("key"), "id", "class"))
     other = placed.select("key", F.col("id").alias("b"), F.col("class").alias("class_b"))
     rest = placed.withColumnRenamed("id", "a").join(other, "key")
     rest = rest.where((F.col("a") < F.col("b")) & (F.col("class") != F.col("class_b"))).select("a", "b").distinct()

@@ -81,6 +81,19 @@ def test_edit_distance_and_segments():
         assert not near or set(keys[owners == 0]) & set(keys[owners == 1])
 
 
+def test_letter_keys_shared_within_edits():
+    rng = random.Random(5)
+    for _ in range(200):
+        a = "".join(rng.choice("abcdefgh é𝒳") for _ in range(rng.randrange(20, 60)))
+        b = list(a)
+        for _ in range(2):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randrange(2)] = rng.choice(["", "x", "a"])
+        one, other, far = lines.letter_keys([a, "".join(b), a[::-1].upper() + "0123456789"], 2)
+        assert set(one) & set(other)
+        assert not set(one) & set(far)
+
+
 def test_repeated_lines(spark):
     long = "a line that is long enough to be compared"
     rows = [(1, f"{long}\nshort\n\nown text"), (2, f"{long[:-1]}\nshort\n\nother words"), (3, None), (4, ""), (None, long)]
