@@ -66,7 +66,8 @@ def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     classes = connected_components(links, "a", "b")
 
     placed = shared.join(classes.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.select("key", "id", F.coalesce("component", "id").alias("class"))
+    # Items may offer a key more than once, from several tasks.
+    placed = placed.select("key", "id", F.coalesce("component", "id").alias("class")).distinct()
     placed = _classes_apart(placed)
     if refine is not None:
         parts = written(refine(placed.select("id")), "parts")
