@@ -1,9 +1,9 @@
 """Near-duplicate documents by exact Jaccard similarity of their word shingles.
 
 Similar sets differ in few shingles. Dealt into more parts than they may differ
-in, they agree on a whole part, which proposes the pair; a passage that many
-documents share fills no part by itself, so it proposes nothing. Candidates
-must then agree under several total orders of all shingles: similar sets have s
+in, they agree on some whole parts. Each set leaves out as many of its most
+frequent parts as it can spare, and the others propose pairs; so a passage that
+many documents share proposes none by itself. Candidates must then agree under several total orders of all shingles: similar sets have s
 shingles in common among the first n - ceil(t * n) + s of each, whatever the
 order. Pairs that pass every order are compared by their full sets.
 """
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailmart.llm.links import link_classes, rows_of, rows_without
@@ -29,6 +29,7 @@ MIN_PERCENT = 80
 # in SHARED_PART of their shingles in common among those that come first.
 ORDERS = (1, 2)
 SHARED_PART = 20
+CLASS_BITS = 12
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -50,26 +51,51 @@ def size_limits(percent: int) -> list[int]:
     return limits
 
 
+def part_counts(limits: list[int], size_class: int, percent: int) -> tuple[int, int]:
+    """(parts, spare): how many parts a class deals its sets into; similar sets agree on more than `spare` of them."""
+    differ = (100 - percent) * 2 * (limits[size_class + 1] - 1) // (100 + percent)
+    spare = max(1, (differ + 1) // 3) if differ else 0
+    return differ + 1 + spare, spare
+
+
 def part_keys(shingles: np.ndarray, limits: list[int], percent: int) -> np.ndarray:
-    """One key for each part of the set, for its own size class and the next; similar sets share a key.
+    """One key for each part of the set, for its own size class and the next.
 
-    A class has a tenth more parts than its sets may differ in. A set with so
-    few empty parts need not offer those: others it agrees on must have shingles.
+    The lowest CLASS_BITS of a key hold the size class; the bit above marks an empty part.
     """
     keys = []
-    size_class = bisect.bisect_right(limits, len(shingles)) - 1
-    for larger in (size_class, size_class + 1):
-        differ = (100 - percent) * 2 * (limits[larger + 1] - 1) // (100 + percent)
-        parts = differ + 1 + (differ + 1) // 9
+    own = bisect.bisect_right(limits, len(shingles)) - 1
+    for size_class in (own, own + 1):
+        parts, _ = part_counts(limits, size_class, percent)
         place = ((mix(shingles, 5) >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, dtype=np.uint64)
         np.add.at(sums, place, mix(shingles, 6))
-        found = mix(sums ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(larger << 40), 7))
-        filled = np.bincount(place, minlength=parts) > 0
-        keys.append(found[filled] if parts - filled.sum() < parts - differ else found)
+        found = mix(sums ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40), 7))
+        empty = (np.bincount(place, minlength=parts) == 0).astype(np.uint64)
+        keys.append((found << np.uint64(CLASS_BITS + 1)) | (empty << np.uint64(CLASS_BITS)) | np.uint64(size_class))
     return np.concatenate(keys)
 
 
+def rare_keys(keys: DataFrame, limits: list[int], percent: int) -> DataFrame:
+    """The part keys (key, id) that propose pairs: those of two sets at least, less the most frequent of each set.
+
+    Similar sets share more than `spare` keys of a class. When every set gives up
+    its `spare` last keys in one order of all keys, the first key that two similar
+    sets share stays in both. The order puts frequent keys last, so that a passage
+    that many documents hold proposes no pairs unless it fills much of them.
+    """
+    dealt = keys.repartition("key")
+    often = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("often"), F.min("id").alias("low"), F.max("id").alias("high"))
+    often = often.where("low < high").select("key", "often")
+    shared = written(dealt.join(often.hint("shuffle_hash"), "key"), "part-keys")
+    size_class = F.col("key").bitwiseAND((1 << CLASS_BITS) - 1)
+    spares = F.array(*[F.lit(part_counts(limits, i, percent)[1]) for i in range(len(limits) - 1)])
+    last_first = [F.col("key").bitwiseAND(1 << CLASS_BITS).desc(), F.desc("often"), F.desc("key")]
+    place = F.row_number().over(Window.partitionBy("id", "class").orderBy(*last_first))
+    placed = shared.withColumn("class", size_class.cast("int")).withColumn("place", place)
+    return written(placed.where(F.col("place") > F.get(spares, F.col("class"))).select("key", "id"), "rare-keys")
+
+
 def prefix(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
     """The shingles that come first under an order, as many as similar sets share a given part of."""
     n = len(shingles)
@@ -152,7 +178,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         chosen = beside(pairs, lambda s: s.copy())
         return chosen.where(100 * both >= min_percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
-    classes = link_classes(keys, confirm)
+    classes = link_classes(rare_keys(keys, limits, min_percent), confirm)
     items = items.join(classes.withColumnRenamed("node", "id"), "id", "left")
     items = items.select("set_key", F.coalesce("component", "id").alias("component_id"))
     found = described.select("doc_id", "n_shingles", "set_key").join(items, "set_key", "left")

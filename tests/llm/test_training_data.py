@@ -53,6 +53,21 @@ def test_similar_documents(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label.get(i)) for i in sets}
 
 
+def test_similar_sets_share_more_part_keys_than_they_spare():
+    rng, limits, tried = np.random.default_rng(2), jaccard.size_limits(80), 0
+    for _ in range(1500):
+        one = np.unique(rng.integers(0, 1 << 63, int(np.exp(rng.uniform(0, 7))), dtype=np.uint64))
+        other = one[rng.permutation(len(one))[len(one) // 4 * rng.integers(2) // 2 :]]
+        other = np.unique(np.append(other, rng.integers(0, 1 << 63, rng.integers(len(one) // 6 + 1), dtype=np.uint64)))
+        both = len(np.intersect1d(one, other))
+        if 100 * both >= 80 * (len(one) + len(other) - both):
+            keys = np.intersect1d(jaccard.part_keys(one, limits, 80), jaccard.part_keys(other, limits, 80))
+            classes, shared = np.unique(keys % (1 << jaccard.CLASS_BITS), return_counts=True)
+            assert any(n > jaccard.part_counts(limits, int(c), 80)[1] for c, n in zip(classes, shared))
+            tried += 1
+    assert tried > 500
+
+
 def test_passages(docs, texts):
     known = {i: WORD.findall(t or "") for i, t in texts if i is not None}
     first, want = {}, {}
