@@ -1,7 +1,7 @@
 """Lookup joins of a large fact table to a keyed dimension, safe for hot keys.
 
-A dimension is broadcast only after its row count has been measured and found
-under a limit. Above it, the join shuffles on the key, and keys that carry a
+A dimension is broadcast only after its rows and bytes have been measured and
+found under a limit. Above it, the join shuffles on the key, and keys that carry a
 large share of the fact rows are salted: their fact rows are spread over
 several partitions and the matching dimension row is copied to each, so no
 single task receives a hot key's rows.
@@ -16,6 +16,8 @@ from retailmart.session import ensure_checkpoint_dir
 
 # Dimensions up to this many rows are broadcast to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
+# The same in bytes, measured on the rows as JSON text.
+BROADCAST_BYTES = 200_000_000
 # Keys holding at least this share of sampled fact rows are salted.
 HOT_KEY_SHARE = 0.01
 # Number of partitions a hot key's fact rows are spread over.
@@ -52,18 +54,23 @@ def hot_keys(facts: DataFrame, key: str | list[str], share: float = HOT_KEY_SHAR
     return [r["_k"] for r in rows]
 
 
+def text_bytes(df: DataFrame) -> int:
+    """Bytes of all rows as JSON text."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long"))).first()[0] or 0
+
+
 def lookup_join(facts: DataFrame, dim: DataFrame, key: str | list[str],
                 broadcast_limit: int = BROADCAST_ROW_LIMIT,
-                dim_rows: int | None = None) -> DataFrame:
+                dim_rows: int | None = None, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Left-join facts to a dimension with at most one row per key.
 
-    The dimension is checkpointed and counted first; a small one is broadcast,
-    a large one is joined by shuffle with hot fact keys salted.
+    The dimension is checkpointed and measured first; a small one is broadcast,
+    one with many rows or long values is joined by shuffle with hot fact keys salted.
     """
     if dim_rows is None:
         dim = materialize(dim)
         dim_rows = dim.count()
-    if dim_rows <= broadcast_limit:
+    if dim_rows <= broadcast_limit and text_bytes(dim) <= broadcast_bytes:
         return facts.join(F.broadcast(dim), on=key, how="left")
     hot = hot_keys(facts, key)
     if not hot:

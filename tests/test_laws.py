@@ -202,6 +202,8 @@ def test_salted_lookup_equals_broadcast_lookup(spark, sf001):
     dim = star.dim_customer_latest(curated)
     broadcast = joins.lookup_join(facts, dim, "Customer_ID")
     salted = joins.lookup_join(facts, dim, "Customer_ID", broadcast_limit=0)
+    wide = joins.lookup_join(facts, dim, "Customer_ID", broadcast_bytes=10)
+    assert sorted(map(str, wide.collect())) == sorted(map(str, salted.collect()))
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "_salt" in plan
     assert_same([tuple(r) for r in broadcast.collect()], [tuple(r) for r in salted.collect()])
