@@ -14,9 +14,6 @@ from retailmart.llm.mixing import mixed
 from retailmart.llm.rules import judged
 from retailmart.session import written
 
-# A document of which more lines repeat is a copy as a whole; the next stage decides which copy stays.
-COPY_PERCENT = 50
-
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -27,8 +24,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents without lines that stand in earlier ones; n_chars follows the text."""
-    kept = without_repeated_lines(docs, copy_percent=COPY_PERCENT)
+    """The documents without lines that stand in earlier ones; n_chars follows the text.
+
+    A document whose lines all stand in earlier ones is a copy as a whole, and goes.
+    """
+    kept = without_repeated_lines(docs).where("n_removed = 0 OR n_removed < n_lines")
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -165,16 +165,14 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS,
-                           min_chars: int = MIN_CHARS, copy_percent: int | None = None) -> DataFrame:
+                           min_chars: int = MIN_CHARS) -> DataFrame:
     """docs with repeated lines taken out of `text`, and the columns n_lines and n_removed.
 
     Lines are parted by \\n; those without a word stay and count as no lines.
     Of lines that are equal, or within max_edits edits over any chain of lines
     of at least min_chars characters, the first stays: the one in the smallest
-    document, then the topmost. With copy_percent, a document of which more
-    than that percentage of lines repeat is left as it is, since it is a copy
-    as a whole. NULL texts stay NULL; rows without an id stay as they are. An
-    id names one text: rows that repeat it get the same result.
+    document, then the topmost. NULL texts stay NULL; rows without an id stay
+    as they are. An id names one text: rows that repeat it get the same result.
     """
     source = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).where("doc IS NOT NULL")
     lines = source.select("doc", F.posexplode(F.split("text", "\n")).alias("place", "line"))
@@ -190,9 +188,6 @@ def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str =
     repeated = distinct.select("id", "class").join(classes, "class").select("id", "first")
     again = seen.join(repeated, "id").where(spot != F.col("first"))
     again = again.groupBy("doc").agg(F.collect_set("place").alias("places"))
-    if copy_percent is not None:
-        counts = seen.groupBy("doc").agg(F.count_distinct("place").alias("n"))
-        again = again.join(counts, "doc").where(100 * F.size("places") <= copy_percent * F.col("n")).drop("n")
 
     names = docs.columns
 

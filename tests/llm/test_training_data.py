@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from retailmart.llm import bpe, html, jaccard, lines, mixing, nearest, passages, rules, secrets, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -117,6 +118,14 @@ def test_repeated_lines(spark):
         1: (rows[0][1], 3, 0), 2: ("\nother words", 3, 2), 3: (None, 0, 0), 4: ("", 0, 0), None: (long, 1, 0)}
 
 
+def test_pipeline_drops_every_repeated_line(spark):
+    shared = "\n".join(f"a shared line with the number {i * 1111}" for i in range(4))
+    rows = [(1, f"{shared}\nfirst", 0), (2, f"{shared}\nsecond", 0), (3, shared, 0), (4, "", 0), (5, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {tuple(r) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got == {(1, rows[0][1], len(rows[0][1])), (2, "second", 6), (4, "", 0), (5, None, None)}
+
+
 def test_rules(docs, texts):
     got = {r.doc_id: r for r in rules.judged(docs).collect()}
     for i, t in texts:
