@@ -1,8 +1,8 @@
 """Credentials in texts: fixed patterns, and a grammar learned from what they find.
 
-The patterns know credentials by a key name or prefix. The values they find in a
-bounded sample are labelled examples of how credentials are written. From them
-a prefix tree is built, and its states are merged where the ways to go on are
+The patterns know credentials by a key name or prefix. The values they find,
+wherever they stand, are labelled examples of how credentials are written. From
+them a prefix tree is built, and its states are merged where the ways to go on are
 statistically alike, which leaves a small probabilistic automaton. Every other
 token of every text is then scored by how much likelier the automaton makes it
 than ordinary long tokens are.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailmart.llm.words import split_batches
+from retailmart.session import written
 
 _ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -27,8 +28,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "format")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,128}(?![A-Za-z0-9+/_=-])")
-# Documents searched for labelled credentials, and the most examples used.
-SAMPLED_DOCUMENTS = 10_000
+# The most labelled values used as examples; they are drawn from those of all texts.
 EXAMPLES = 1_000
 # Confidence of the test that keeps states apart, and the fewest visits that can decide it.
 ALPHA = 0.05
@@ -146,18 +146,16 @@ def score(automaton: list[dict[str, tuple[int, float]]], usual: dict[str, float]
     return best
 
 
-def credential_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def credential_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs without `text`, with `known` and `spans`: arrays of (kind, start, end) in order of start, then kind.
 
     `known` holds what the fixed patterns find, `spans` also the tokens that the
     learned format marks where no pattern did. Places count code points, ends
     are exclusive. Whole texts are searched; NULL and empty texts have none.
-    Without a labelled example in the sample, spans equal known. Existing
-    columns named known or spans are replaced.
+    Without a labelled example in any text, spans equal known. Existing columns
+    named known or spans are replaced.
     """
     kept = [c for c in docs.columns if c not in (text, "known", "spans")]
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) < int(share * (1 << 30))).select(text)
 
     def examples(batches):
         for batch in split_batches(batches, text):
@@ -174,7 +172,8 @@ def credential_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
             yield pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())],
                                   names=["value", "n"])
 
-    seen = sample.mapInArrow(examples, "value string, n long")
+    # One pass over the texts gives both the examples and the letters.
+    seen = written(docs.select(text).mapInArrow(examples, "value string, n long"), "labelled-values")
     usual = {r["value"]: r["n"] for r in seen.where("n IS NOT NULL").groupBy("value").agg(F.sum("n").alias("n")).collect()}
     usual = {symbol: (n + 1) / (sum(usual.values()) + 6) for symbol, n in usual.items()}
     labelled = seen.where("n IS NULL").select("value").distinct().orderBy(F.xxhash64("value")).limit(EXAMPLES)

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from retailmart.llm import bpe, html, jaccard, lines, mixing, nearest, passages, rules, secrets, urls
@@ -175,6 +176,17 @@ def test_credentials(spark):
     assert [tuple(s) for s in got[103].spans] == [("format", 4, 24)]
 
 
+def test_credential_examples_come_from_all_documents(spark):
+    # All credentials here are made up for the test. One document of 60,000 holds the labelled ones.
+    rng = random.Random(8)
+    codes = ["".join(rng.choice("BCDGHJKMNPQRTVWXYZ234567") for _ in range(16)) for _ in range(80)]
+    labelled, odd = " ".join(f"AKIA{c}" for c in codes), "see XQ7X2M5K4T3WPR6YHP5N here"
+    texts = F.when(F.col("id") == 5, labelled).when(F.col("id") == 9, odd).otherwise("ordinary words go on and on")
+    found = secrets.credential_spans(spark.range(60_000).select(F.col("id").alias("doc_id"), texts.alias("text")))
+    got = [(r.doc_id, *s) for r in found.where("doc_id != 5 AND size(spans) > 0").collect() for s in r.spans]
+    assert got == [(9, "format", 4, 24)]
+
+
 def test_urls(spark):
     rows = [(1, "http://a.example.net/x"), (2, "https://B.example.net/y?q"), (3, "http://q.example.org/es/1"), (4, None), (5, "no url"),
             (6, "http://c.example.com/fr/1")]
