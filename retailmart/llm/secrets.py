@@ -27,7 +27,7 @@ _ASSIGNED = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "format")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,128}(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}")
 # The most labelled values used as examples; they are drawn from those of all texts.
 EXAMPLES = 1_000
 # Confidence of the test that keeps states apart, and the fewest visits that can decide it.
@@ -136,21 +136,23 @@ def score(automaton: list[dict[str, tuple[int, float]]], usual: dict[str, float]
     A format may lack the beginning that the examples have, so the automaton
     may start in any state, and the best start counts.
     """
-    symbols, best = classes(token), -math.inf
-    for state in range(len(automaton)):
-        total = 0.0
-        for symbol in symbols:
+    # Starts that come to the same state go on alike, so only the best of them is followed.
+    reached = dict.fromkeys(range(len(automaton)), 0.0)
+    for symbol in classes(token):
+        after: dict[int, float] = {}
+        for state, total in reached.items():
             state, likely = automaton[state].get(symbol, (state, UNSEEN))
             total += math.log(likely / usual.get(symbol, 0.01))
-        best = max(best, total / len(symbols))
-    return best
+            after[state] = max(total, after.get(state, -math.inf))
+        reached = after
+    return max(reached.values()) / len(token)
 
 
 def credential_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """docs without `text`, with `known` and `spans`: arrays of (kind, start, end) in order of start, then kind.
 
     `known` holds what the fixed patterns find, `spans` also the tokens that the
-    learned format marks where no pattern did. Places count code points, ends
+    learned format marks and no pattern covers whole. Places count code points, ends
     are exclusive. Whole texts are searched; NULL and empty texts have none.
     Without a labelled example in any text, spans equal known. Existing columns
     named known or spans are replaced.
@@ -185,10 +187,13 @@ def credential_spans(docs: DataFrame, text: str = "text") -> DataFrame:
             known, spans = [], []
             for value in batch.column(text).to_pylist():
                 found = known_spans(value or "")
-                added = []
+                added, place, covered = [], 0, 0
                 for match in CANDIDATE.finditer(value or "") if automaton else ():
                     start, end = match.span()
-                    if all(b <= start or a >= end for a, _, b in found) and score(automaton, usual, match[0]) >= MIN_SCORE:
+                    while place < len(found) and found[place][0] <= start:
+                        covered = max(covered, found[place][2])
+                        place += 1
+                    if end > covered and score(automaton, usual, match[0]) >= MIN_SCORE:
                         added.append((start, 3, end))
                 for column, rows in ((known, found), (spans, sorted(found + added))):
                     column.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in rows])

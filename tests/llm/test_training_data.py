@@ -187,6 +187,17 @@ def test_credential_examples_come_from_all_documents(spark):
     assert got == [(9, "format", 4, 24)]
 
 
+def test_credentials_of_any_length_and_around_known_ones(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(8)
+    rows = [(i, "AKIA" + "".join(rng.choice("BCDGHJKMNPQRTVWXYZ234567") for _ in range(16))) for i in range(80)]
+    odd = {100: "XQ7X2M5K4T3W", 101: "XQ7X2M5K4T3WPR6Y" * 20, 102: "XQGXTMNKVTRWPRBYHPCN", 103: "XQ7X2M5K" + "27" * 8 + "T3WPR6YH"}
+    rows += [(i, f"see {token} in understandably" + " ordinary words" * 200) for i, token in odd.items()]
+    found = secrets.credential_spans(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100").collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans if s.kind == "format"] for r in found} == {
+        i: [("format", 4, 4 + len(token))] for i, token in odd.items()}
+
+
 def test_urls(spark):
     rows = [(1, "http://a.example.net/x"), (2, "https://B.example.net/y?q"), (3, "http://q.example.org/es/1"), (4, None), (5, "no url"),
             (6, "http://c.example.com/fr/1")]
