@@ -3,7 +3,7 @@
 Each paragraph gives points for its length and commas to its parent and, halved,
 to the ancestor above. A container's points count less the more of its text
 stands in links. The best container is the article; siblings that score well
-or read like prose belong to it.
+or hold little text in links belong to it, however short they are.
 """
 
 from __future__ import annotations
@@ -148,16 +148,19 @@ def main_text(html: str) -> str:
             best = above
             break
         above = above.parent
-    if best.parent is None or best.name in ("article", "main"):
+    if best.name in ("article", "main"):
+        return "\n".join(blocks(best))
+    # Siblings stand beside the outermost container that holds the same text.
+    while best.parent and best.text == best.parent.text:
+        best = best.parent
+    if best.parent is None:
         return "\n".join(blocks(best))
     found = []
     for sibling in best.parent.children:
         if isinstance(sibling, str):
             found.append(sibling)
         elif sibling is best or not sibling.dropped and (
-            sibling.points >= max(10, best.points / 5)
-            or sibling.name in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote")
-            and sibling.linked <= sibling.text / 4
+            sibling.points >= max(10, best.points / 5) or sibling.linked <= sibling.text / 4
         ):
             found.extend(blocks(sibling))
     return "\n".join(found)

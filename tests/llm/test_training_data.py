@@ -218,6 +218,14 @@ def test_main_text():
     assert html.main_text("") == "" and html.main_text("<script>x</script>") == ""
 
 
+def test_main_text_keeps_short_sections():
+    long, short = "long, text, " + "word " * 57 + "end", "short, text " + "word " * 27 + "end"
+    links = "<div><a href=x>One page</a> <a href=y>Another page</a></div>"
+    for left, right in (("<div>", "</div>"), ("<div><div>", "</div></div>")):
+        page = f"<body>{links}{left}{f'<p>{long}</p>' * 3}{right}{left}<p>{short}</p>{right}</body>"
+        assert html.main_text(page) == "\n".join([long] * 3 + [short])
+
+
 def test_nearest(spark):
     rng = np.random.default_rng(7)
     vectors = rng.integers(-40, 40, (900, 6))
