@@ -1,4 +1,4 @@
-"""The corpus pipeline: raw documents to token ids, in stages that each read what the last one wrote."""
+"""The corpus pipeline: raw documents to token ids and the text they decode to, in stages that each read what the last one wrote."""
 
 from __future__ import annotations
 
@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, without its text."""
-    return encoded(docs, vocabulary_file(), decode=False)
+    """Token ids of every document, and the text decoded from them in place of its own."""
+    return encoded(docs, vocabulary_file())
 
 
 STAGES = [

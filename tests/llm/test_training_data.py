@@ -127,6 +127,13 @@ def test_pipeline_drops_every_repeated_line(spark):
     assert got == {(1, rows[0][1], len(rows[0][1])), (2, "second", 6), (4, "", 0), (5, None, None)}
 
 
+def test_pipeline_decodes_every_document(spark):
+    docs = spark.createDataFrame([(1, "It's 42!"), (2, "other words"), (3, "")], "doc_id long, text string")
+    made = bpe.Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    got = {r.doc_id: r.decoded for r in corpus_pipeline.encode_texts(spark, docs, "").collect()}
+    assert got == {r.doc_id: made.decode(made.encode(r.text)) for r in docs.collect()}
+
+
 def test_rules(docs, texts):
     got = {r.doc_id: r for r in rules.judged(docs).collect()}
     for i, t in texts:
