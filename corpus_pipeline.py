@@ -9,7 +9,7 @@ from retailmart.llm.bpe import encoded
 from retailmart.llm.jaccard import similar_documents
 from retailmart.llm.jobs import vocabulary_file
 from retailmart.llm.lines import without_repeated_lines
-from retailmart.llm.links import rows_without
+from retailmart.llm.links import rows_of, rows_without
 from retailmart.llm.mixing import mixed
 from retailmart.llm.rules import judged
 from retailmart.session import written
@@ -32,8 +32,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
+def single_rows(docs: DataFrame) -> DataFrame:
+    """One row for each id, and for each text without an id.
+
+    An id names one document; of rows that repeat it, one with the longest text stays.
+    """
+    own_text = F.when(F.col("doc_id").isNull(), F.col("text"))
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", own_text))
+    # Repeated rows are rare, so only they are shuffled with their texts.
+    repeated = keyed.groupBy("__key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__key")
+    repeated = written(repeated, "repeated-keys")
+    if repeated.isEmpty():
+        return docs
+    row = F.max(F.struct(F.char_length("text").alias("size"), F.struct(*docs.columns).alias("doc"))).alias("row")
+    single = rows_of(keyed, repeated, "__key").groupBy("doc_id", own_text.alias("own_text")).agg(row).select("row.doc.*")
+    return written(rows_without(keyed, repeated, "__key").select(*docs.columns).unionByName(single), "single-rows")
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the smallest, of each class of near-duplicates."""
+    """One document, the smallest, of each class of near-duplicates, in one row."""
+    docs = single_rows(docs)
     others = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
     return rows_without(docs, written(others, "duplicates"), "doc_id")
 

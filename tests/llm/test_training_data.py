@@ -127,6 +127,13 @@ def test_pipeline_drops_every_repeated_line(spark):
     assert got == {(1, rows[0][1], len(rows[0][1])), (2, "second", 6), (4, "", 0), (5, None, None)}
 
 
+def test_pipeline_keeps_one_row_of_repeated_documents(spark):
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (3, "another text"), (3, "another"), (None, "no id"), (None, "no id"),
+            (None, "no id either"), (4, None), (4, None)]
+    got = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [rows[0], rows[3], rows[5], rows[7], rows[8]]))
+
+
 def test_pipeline_decodes_every_document(spark):
     docs = spark.createDataFrame([(1, "It's 42!"), (2, "other words"), (3, "")], "doc_id long, text string")
     made = bpe.Tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
