@@ -2,8 +2,9 @@
 
 Each paragraph gives points for its length and commas to its parent and, halved,
 to the ancestor above. A container's points count less the more of its text
-stands in links. The best container is the article; siblings that score well
-or hold little text in links belong to it, however short they are.
+stands in links. The best container is the article; what stands beside it, or
+beside a container around it, belongs to it if it scores well or holds little
+text in links, however short it is.
 """
 
 from __future__ import annotations
@@ -150,20 +151,14 @@ def main_text(html: str) -> str:
         above = above.parent
     if best.name in ("article", "main"):
         return "\n".join(blocks(best))
-    # Siblings stand beside the outermost container that holds the same text.
-    while best.parent and best.text == best.parent.text:
+    # Sections can lie at any depth, so what stands beside each container around the best one is judged too.
+    least = max(10, best.points / 5)
+    while best.parent:
+        for sibling in best.parent.children:
+            if isinstance(sibling, Node) and sibling is not best and sibling.points < least and sibling.linked > sibling.text / 4:
+                sibling.dropped = True
         best = best.parent
-    if best.parent is None:
-        return "\n".join(blocks(best))
-    found = []
-    for sibling in best.parent.children:
-        if isinstance(sibling, str):
-            found.append(sibling)
-        elif sibling is best or not sibling.dropped and (
-            sibling.points >= max(10, best.points / 5) or sibling.linked <= sibling.text / 4
-        ):
-            found.extend(blocks(sibling))
-    return "\n".join(found)
+    return "\n".join(blocks(root))
 
 
 def extracted(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -238,6 +238,9 @@ def test_main_text_keeps_short_sections():
     for left, right in (("<div>", "</div>"), ("<div><div>", "</div></div>")):
         page = f"<body>{links}{left}{f'<p>{long}</p>' * 3}{right}{left}<p>{short}</p>{right}</body>"
         assert html.main_text(page) == "\n".join([long] * 3 + [short])
+    parts = (("First", f"<p>{long}</p>" * 3), ("Second", f"<p>{short}</p>"))
+    sections = "".join(f"<div><h2>{title}</h2><div>{text}</div></div>" for title, text in parts)
+    assert html.main_text(f"<body>{links}<div>{sections}</div></body>") == "\n".join(["First", *[long] * 3, "Second", short])
 
 
 def test_nearest(spark):
