@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailmart.llm.audit import filter_interactions
 from retailmart.llm.bpe import encoded
 from retailmart.llm.html import extracted
 from retailmart.llm.jaccard import similar_documents
@@ -16,6 +17,7 @@ from retailmart.llm.nearest import highest_products, whole_numbers
 from retailmart.llm.passages import without_repeated_passages
 from retailmart.llm.rules import judged
 from retailmart.llm.secrets import credential_spans
+from retailmart.llm.similar_vectors import similar_vectors
 from retailmart.llm.urls import alias_links, judged_urls
 
 
@@ -87,3 +89,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
     vectors = whole_numbers(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return highest_products(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links to similar ones of its label, and whether it is the one to keep of its class."""
+    return similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes, source by source, in every order they can be applied in."""
+    return filter_interactions(spark, f"{data_dir}/documents.parquet", spark.read.parquet(f"{data_dir}/labels.parquet"))
