@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """Number of files at or anywhere under a path."""
+    fs, p = _fs_path(spark, path)
+    return int(fs.getContentSummary(p).getFileCount())
+
+
 def partition_dir(column: str, value: str) -> str:
     """Directory name Spark gives a partition value."""
     out = []
