@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.operators import cleaning, customers, kpi, learning, orders, profiling, sketches, star
-from retailmart.plans import batch, incremental
+from retailmart.operators import cleaning, customers, geography, kpi, learning, orders, profiling, recovery, sketches, star
+from retailmart.plans import batch, incremental, trusted
 from retailmart.schema import EXPORT_FIELDS
 from retailmart.session import new_run_dir
 from retailmart.sources import catalog
@@ -368,3 +368,22 @@ def late_lines_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose curated lines carry more than one name spelling."""
     return profiling.customer_name_variants(curated_rows(spark, data_dir))
+
+
+# Repair and trust
+
+
+def recover_shifted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows of the landed lines that cleaning drops because their fields are shifted."""
+    return recovery.recover_shifted_lines(src.landed_lines(spark, data_dir))
+
+
+def conform_line_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows with the city, state, region and country of their postal area."""
+    return geography.conform_geography(curated_rows(spark, data_dir), src.postal_areas(spark, data_dir))
+
+
+def trusted_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the trusted sales table and return its published rows."""
+    landed, areas = src.landed_lines(spark, data_dir), src.postal_areas(spark, data_dir)
+    return trusted.load_trusted_sales(spark, landed, areas, new_run_dir(spark, "trusted_sales"))

@@ -182,15 +182,15 @@ def export_to_landed_names(df: DataFrame) -> DataFrame:
     return normalized.withColumnsRenamed({c: c.lower() for c in normalized.columns if c != c.lower()})
 
 
-def flagged_curation(landed: DataFrame, flag: str = "_kept") -> DataFrame:
+def flagged_curation(landed: DataFrame, flag: str = "_kept", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every landed row with curated values (discount repaired) and a flag saying whether curation keeps it.
 
     Lets one scan report on curated rows and on all landed rows at once.
     """
-    typed = landed.select(*typed_columns())
+    typed = landed.select(*typed_columns(), *[F.col(k) for k in keep])
     kept = F.col("Sales").isNotNull() & F.col("Quantity").isNotNull() & F.col("Discount").isNotNull()
     repaired = typed.withColumn(flag, kept).withColumn("Discount", repair_discount())
-    return derived_columns(repaired).select(*CURATED_COLUMNS, flag)
+    return derived_columns(repaired).select(*CURATED_COLUMNS, flag, *keep)
 
 
 # DuckDB reference SQL over the landed_lines table, stating what typed_sales and
@@ -261,14 +261,20 @@ _CURATED_COLUMNS_SQL = (
 
 TYPED_SALES_SQL = f"SELECT {_CURATED_COLUMNS_SQL}, {_DERIVED_SQL} FROM ({_TYPED_CORE_SQL}) t"
 
-CURATED_LINES_SQL = f"""
-SELECT {_CURATED_COLUMNS_SQL.replace('Discount,', 'CASE WHEN Discount > 1 THEN ' + sql_round2('Discount / 100')
-                                     + ' ELSE Discount END AS Discount,')},
+
+def curated_lines_sql(source: str) -> str:
+    """The curated rows of landed lines in `source`, with their file, line and landing time."""
+    repaired = f"CASE WHEN Discount > 1 THEN {sql_round2('Discount / 100')} ELSE Discount END AS Discount,"
+    return f"""
+SELECT {_CURATED_COLUMNS_SQL.replace('Discount,', repaired)},
        {_DERIVED_SQL}, file_name, line_no, landed_at
-FROM ({_TYPED_CORE_SQL}) t
+FROM ({_TYPED_CORE_SQL.replace('FROM landed_lines', f'FROM {source}')}) t
 WHERE Sales IS NOT NULL AND Quantity IS NOT NULL AND Discount IS NOT NULL
 """
 
+
+CURATED_LINES_SQL = curated_lines_sql("landed_lines")
+
 CURATED_SALES_SQL = f"SELECT * EXCLUDE (file_name, line_no, landed_at) FROM ({CURATED_LINES_SQL}) c"
 
 

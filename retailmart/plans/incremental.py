@@ -30,14 +30,15 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def _ledger(spark: SparkSession, target: str) -> DataFrame:
+def ledger(spark: SparkSession, target: str) -> DataFrame:
+    """Files recorded as processed for a target, with the run that did it."""
     path = f"{target}/_ledger"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def _record(spark: SparkSession, target: str, names: DataFrame) -> None:
+def record(spark: SparkSession, target: str, names: DataFrame) -> None:
     """Append the processed file names to the target's ledger."""
     run_id = uuid.uuid4().hex
     rows = names.select(
@@ -52,7 +53,7 @@ def pending_files(spark: SparkSession, files: DataFrame, target: str, max_files:
     The result is checkpointed, so the same files are used for the data write
     and the ledger write even if the ledger changes in between.
     """
-    todo = files.select("file_name", "landed_at").join(_ledger(spark, target), "file_name", "left_anti")
+    todo = files.select("file_name", "landed_at").join(ledger(spark, target), "file_name", "left_anti")
     if max_files is not None:
         todo = todo.orderBy("landed_at", "file_name").limit(max_files)
     return materialize(todo.select("file_name"))
@@ -65,7 +66,7 @@ def _lines_of(landed: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def _write_file_partitions(curated: DataFrame, target: str) -> None:
+def write_file_partitions(curated: DataFrame, target: str) -> None:
     """Replace the partitions of the files present in `curated`.
 
     The rebalance hint groups each file's rows into few tasks (adaptive
@@ -97,8 +98,8 @@ def curate_new_files(spark: SparkSession, landed: DataFrame, files: DataFrame, t
     if n == 0:
         return 0
     curated = cleaning.curate_sales(_lines_of(landed, names), keep=("file_name",))
-    _write_file_partitions(curated, target)
-    _record(spark, target, names)
+    write_file_partitions(curated, target)
+    record(spark, target, names)
     return n
 
 
@@ -115,7 +116,7 @@ def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[st
     if names.count() == 0:
         return
     curated = cleaning.curate_sales(_lines_of(landed, names), keep=("file_name",))
-    _write_file_partitions(curated, target)
+    write_file_partitions(curated, target)
     with_lines = curated.select("file_name").distinct()
     without = [r["file_name"] for r in names.join(with_lines, "file_name", "left_anti").collect()]
     existing = set(fs.list_names(spark, f"{target}/data"))
@@ -124,7 +125,7 @@ def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[st
         part = fs.partition_dir("file_name", name)
         if part in existing:
             empty.coalesce(1).write.mode("overwrite").parquet(f"{target}/data/{part}")
-    _record(spark, target, names)
+    record(spark, target, names)
 
 
 # Versioned snapshots for merges by key
@@ -201,7 +202,7 @@ def merge_curated_lines(spark: SparkSession, landed: DataFrame, files: DataFrame
         return 0
     updates = cleaning.curate_sales(_lines_of(landed, names), keep=("landed_at", "file_name", "line_no"))
     merge_latest(spark, target, updates, "Row_ID", ["landed_at", "file_name", "line_no"], LINE_VERSION_SCHEMA)
-    _record(spark, target, names)
+    record(spark, target, names)
     return n
 
 
@@ -223,7 +224,7 @@ def merge_customers(spark: SparkSession, landed: DataFrame, files: DataFrame, ta
     updates = cleaning.curate_sales(_lines_of(landed, names)).select(*CUSTOMER_STATE_SCHEMA.fieldNames())
     merge_latest(spark, target, updates, "Customer_ID",
                  ["Order_Date", "Row_ID", "Customer_Name", "Segment"], CUSTOMER_STATE_SCHEMA)
-    _record(spark, target, names)
+    record(spark, target, names)
     return n
 
 

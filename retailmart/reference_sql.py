@@ -3,8 +3,8 @@
 The SQL lives beside each query's operators; this module only gathers it.
 """
 
-from retailmart.operators import cleaning, customers, kpi, orders, profiling, star
-from retailmart.plans import batch
+from retailmart.operators import cleaning, customers, geography, kpi, orders, profiling, recovery, star
+from retailmart.plans import batch, trusted
 
 REFERENCE_SQL = {
     "typed_sales": cleaning.TYPED_SALES_SQL,
@@ -61,4 +61,7 @@ REFERENCE_SQL = {
     "publish_star_schema": batch.PUBLISH_STAR_SCHEMA_SQL,
     "late_lines_by_month": profiling.LATE_LINES_BY_MONTH_SQL,
     "customer_name_variants": profiling.CUSTOMER_NAME_VARIANTS_SQL,
+    "recover_shifted_lines": recovery.RECOVER_SHIFTED_LINES_SQL,
+    "conform_line_geography": geography.CONFORM_LINE_GEOGRAPHY_SQL,
+    "trusted_sales_load": trusted.TRUSTED_SALES_SQL,
 }
