@@ -6,7 +6,7 @@ from retailmart.functions.casts import (
     parse_date,
     strip_space,
 )
-from retailmart.functions.numeric import exact_sum, finite, ratio_pct, round2, to_double
+from retailmart.functions.numeric import exact_sum, finite, ratio_pct, round2, sum_of_sums, to_double
 
 __all__ = [
     "lenient_double",
@@ -17,5 +17,6 @@ __all__ = [
     "finite",
     "ratio_pct",
     "round2",
+    "sum_of_sums",
     "to_double",
 ]

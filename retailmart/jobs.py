@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.operators import cleaning, customers, geography, kpi, learning, orders, profiling, recovery, sketches, star
+from retailmart.operators import cleaning, customers, geography, kpi, learning, orders, profiling, recovery, restatement, sketches, star
 from retailmart.plans import batch, incremental, trusted
 from retailmart.schema import EXPORT_FIELDS
 from retailmart.session import new_run_dir
@@ -387,3 +387,9 @@ def trusted_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trusted sales table and return its published rows."""
     landed, areas = src.landed_lines(spark, data_dir), src.postal_areas(spark, data_dir)
     return trusted.load_trusted_sales(spark, landed, areas, new_run_dir(spark, "trusted_sales"))
+
+
+def revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per order month as known at the end of every month in which lines landed."""
+    keep = ("landed_at", "file_name", "line_no")
+    return restatement.revenue_as_known(cleaning.curate_sales(src.landed_lines(spark, data_dir), keep))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailmart.functions import exact_sum, ratio_pct, round2, to_double
+from retailmart.functions import exact_sum, ratio_pct, round2, sum_of_sums, to_double
 
 KPI_COLUMNS = ["line_count", "order_count", "total_sales", "total_revenue", "total_profit", "margin_pct"]
 
@@ -27,7 +27,7 @@ def kpi_aggregates() -> list[Column]:
 
 
 def with_margin(df: DataFrame) -> DataFrame:
-    """Turn decimal totals into doubles and add margin_pct = total_profit / total_sales x 100."""
+    """Turn exact sums into doubles and add margin_pct = total_profit / total_sales x 100."""
     return (
         df.withColumns(
             {
@@ -122,7 +122,7 @@ def revenue_pivot(sales: DataFrame, values: list[str], column: str = "Region") -
 
 
 def monthly_revenue(sales: DataFrame, *keys: str) -> DataFrame:
-    """Exact revenue per (keys, order_month) over rows with an order date; decimal column _revenue."""
+    """Exact revenue per (keys, order_month) over rows with an order date; exact_sum column _revenue."""
     return (
         sales.where(F.col("Order_Date").isNotNull())
         .groupBy(*keys, order_month().alias("order_month"))
@@ -141,7 +141,7 @@ def running_revenue_by_month(sales: DataFrame) -> DataFrame:
     return monthly.select(
         "order_month",
         to_double("_revenue").alias("total_revenue"),
-        to_double(F.sum("_revenue").over(w)).alias("cumulative_revenue"),
+        to_double(sum_of_sums("_revenue", w)).alias("cumulative_revenue"),
     )
 
 
@@ -228,7 +228,7 @@ def loss_making_products(sales: DataFrame) -> DataFrame:
         exact_sum("Profit").alias("_p"),
         exact_sum("Sales").alias("_s"),
     )
-    return grouped.where(F.col("_p") < 0).select(
+    return grouped.where(to_double("_p") < 0).select(
         "Product_ID", "Product_Name", "Category", "line_count",
         to_double("_p").alias("total_profit"), to_double("_s").alias("total_sales"),
     )
@@ -237,7 +237,8 @@ def loss_making_products(sales: DataFrame) -> DataFrame:
 # DuckDB reference SQL over landed_lines, stating what the KPI queries return.
 
 def sql_exact_sum(x: str) -> str:
-    return f"CAST(sum(CASE WHEN isfinite({x}) THEN CAST({x} AS DECIMAL(38,8)) END) AS DOUBLE)"
+    """A compensated sum of doubles, which shares no arithmetic with the sums it checks."""
+    return f"fsum(CASE WHEN isfinite({x}) THEN {x} END)"
 
 
 def _sql_kpis() -> str:
@@ -290,7 +291,7 @@ def _running_sql() -> str:
         "SELECT order_month, CAST(r AS DOUBLE) AS total_revenue, "
         "CAST(sum(r) OVER (ORDER BY order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) "
         "AS cumulative_revenue FROM (SELECT CAST(date_trunc('month', Order_Date) AS DATE) AS order_month, "
-        "sum(CASE WHEN isfinite(Revenue) THEN CAST(Revenue AS DECIMAL(38,8)) END) AS r FROM curated "
+        f"{sql_exact_sum('Revenue')} AS r FROM curated "
         "WHERE Order_Date IS NOT NULL GROUP BY 1) m"
     )
 

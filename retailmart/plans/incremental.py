@@ -4,9 +4,8 @@ Progress lives next to the data. The curated-by-file table keeps one
 partition folder per landed file; writing a file's partition replaces it
 (dynamic partition overwrite), so processing a file twice gives the same
 table, and a run stopped between the data write and the ledger write simply
-redoes those files. Merge targets are versioned snapshots: each merge writes a
-new version folder and marks it complete last, so a stopped merge leaves the
-previous version in force.
+redoes those files. Merge targets are keyed tables, of which a merge replaces
+only the parts that hold its keys.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from retailmart.operators import cleaning
 from retailmart.operators.joins import lookup_join, materialize
 from retailmart.schema import CURATED_COLUMNS, CURATED_SCHEMA
 from retailmart.sources import files as fs
+from retailmart.sources import keyed
 
 BY_FILE_SCHEMA = T.StructType(list(CURATED_SCHEMA.fields) + [T.StructField("file_name", T.StringType())])
 LEDGER_SCHEMA = T.StructType([
@@ -60,10 +60,14 @@ def pending_files(spark: SparkSession, files: DataFrame, target: str, max_files:
 
 
 def _lines_of(landed: DataFrame, names: DataFrame) -> DataFrame:
-    """The landed lines of the listed files (a semi-join; the list is broadcast when small)."""
-    return lookup_join(landed, names.withColumn("_listed", F.lit(True)), "file_name").where("_listed").drop(
-        "_listed"
-    )
+    """The landed lines of the listed files (a semi-join; the list is broadcast when small).
+
+    Files are named by landing day, so the range of the names lets the scan
+    skip everything that landed before or after them.
+    """
+    first, last = names.agg(F.min("file_name"), F.max("file_name")).first()
+    near = landed.where(F.col("file_name").between(first, last))
+    return lookup_join(near, names.withColumn("_listed", F.lit(True)), "file_name").where("_listed").drop("_listed")
 
 
 def write_file_partitions(curated: DataFrame, target: str) -> None:
@@ -128,46 +132,7 @@ def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[st
     record(spark, target, names)
 
 
-# Versioned snapshots for merges by key
-
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    out = []
-    for name in fs.list_names(spark, target):
-        if name.startswith("v=") and fs.exists(spark, f"{target}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_snapshot(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    versions = _versions(spark, target)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/v={versions[-1]:08d}")
-
-
-def _write_snapshot(spark: SparkSession, df: DataFrame, target: str) -> None:
-    versions = _versions(spark, target)
-    nxt = (versions[-1] + 1) if versions else 1
-    df.write.mode("overwrite").parquet(f"{target}/v={nxt:08d}")
-
-
-def merge_latest(spark: SparkSession, target: str, updates: DataFrame, key: str,
-                 rank: list[str], schema: T.StructType) -> None:
-    """Merge rows into a keyed snapshot, keeping per key the row with the greatest rank tuple.
-
-    The merge is a max over a struct (rank..., other columns), which is
-    associative and commutative: merging in any order or grouping, or merging a
-    batch twice, gives the same table. Partial aggregation reduces hot keys
-    before the shuffle.
-    """
-    current = latest_snapshot(spark, target, schema)
-    others = [c for c in schema.fieldNames() if c != key and c not in rank]
-    both = current.unionByName(updates.select(*schema.fieldNames()))
-    best = F.max(F.struct(*[F.col(c) for c in rank], *[F.col(c) for c in others])).alias("_best")
-    merged = both.where(F.col(key).isNotNull()).groupBy(key).agg(best)
-    _write_snapshot(spark, merged.select(key, *[F.col(f"_best.{c}").alias(c) for c in rank + others])
-                    .select(*schema.fieldNames()), target)
+# Merges by key
 
 
 LINE_VERSION_SCHEMA = T.StructType(
@@ -201,13 +166,13 @@ def merge_curated_lines(spark: SparkSession, landed: DataFrame, files: DataFrame
     if n == 0:
         return 0
     updates = cleaning.curate_sales(_lines_of(landed, names), keep=("landed_at", "file_name", "line_no"))
-    merge_latest(spark, target, updates, "Row_ID", ["landed_at", "file_name", "line_no"], LINE_VERSION_SCHEMA)
+    keyed.merge(spark, target, updates, "Row_ID", ["landed_at", "file_name", "line_no"], LINE_VERSION_SCHEMA)
     record(spark, target, names)
     return n
 
 
 def current_lines(spark: SparkSession, target: str) -> DataFrame:
-    return latest_snapshot(spark, target, LINE_VERSION_SCHEMA).select(*CURATED_COLUMNS, "landed_at")
+    return keyed.rows(spark, target, LINE_VERSION_SCHEMA).select(*CURATED_COLUMNS, "landed_at")
 
 
 def merge_customers(spark: SparkSession, landed: DataFrame, files: DataFrame, target: str,
@@ -222,11 +187,11 @@ def merge_customers(spark: SparkSession, landed: DataFrame, files: DataFrame, ta
     if n == 0:
         return 0
     updates = cleaning.curate_sales(_lines_of(landed, names)).select(*CUSTOMER_STATE_SCHEMA.fieldNames())
-    merge_latest(spark, target, updates, "Customer_ID",
-                 ["Order_Date", "Row_ID", "Customer_Name", "Segment"], CUSTOMER_STATE_SCHEMA)
+    keyed.merge(spark, target, updates, "Customer_ID",
+                ["Order_Date", "Row_ID", "Customer_Name", "Segment"], CUSTOMER_STATE_SCHEMA)
     record(spark, target, names)
     return n
 
 
 def current_customers(spark: SparkSession, target: str) -> DataFrame:
-    return latest_snapshot(spark, target, CUSTOMER_STATE_SCHEMA).select("Customer_ID", "Customer_Name", "Segment")
+    return keyed.rows(spark, target, CUSTOMER_STATE_SCHEMA).select("Customer_ID", "Customer_Name", "Segment")

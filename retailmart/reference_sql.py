@@ -3,7 +3,7 @@
 The SQL lives beside each query's operators; this module only gathers it.
 """
 
-from retailmart.operators import cleaning, customers, geography, kpi, orders, profiling, recovery, star
+from retailmart.operators import cleaning, customers, geography, kpi, orders, profiling, recovery, restatement, star
 from retailmart.plans import batch, trusted
 
 REFERENCE_SQL = {
@@ -64,4 +64,5 @@ REFERENCE_SQL = {
     "recover_shifted_lines": recovery.RECOVER_SHIFTED_LINES_SQL,
     "conform_line_geography": geography.CONFORM_LINE_GEOGRAPHY_SQL,
     "trusted_sales_load": trusted.TRUSTED_SALES_SQL,
+    "revenue_as_known": restatement.REVENUE_AS_KNOWN_SQL,
 }

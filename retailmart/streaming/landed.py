@@ -28,7 +28,8 @@ def landed_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
     )
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_available(writer, checkpoint: str) -> None:
+    """Process everything that has arrived, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -39,7 +40,7 @@ def curate_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                   max_files_per_trigger: int = 10) -> None:
     """Curate arriving lines (stateless, row by row) and append them, with their file name, to a Parquet sink."""
     curated = cleaning.curate_sales(landed_stream(spark, source, max_files_per_trigger), keep=("file_name",))
-    _run(curated.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    run_available(curated.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
 def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -51,7 +52,7 @@ def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
     """
     lines = landed_stream(spark, source, max_files_per_trigger)
     deduped = lines.dropDuplicates(["file_name", "line_no"])
-    _run(deduped.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    run_available(deduped.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
 def _overwrite_each_batch(sink: str):
@@ -76,7 +77,7 @@ def daily_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint:
         exact_sum("Revenue").alias("_r"),
         exact_sum("Profit").alias("_p"),
     )
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink)), checkpoint)
+    run_available(totals.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(sink)), checkpoint)
 
 
 def read_daily_totals(spark: SparkSession, sink: str) -> DataFrame:
@@ -104,7 +105,7 @@ def watermarked_daily_stream(spark: SparkSession, source: str, sink: str, checkp
         exact_sum("Profit").alias("_p"),
     )
     out = totals.select(F.to_date("event_time").alias("Order_Date"), "line_count", "_s", "_r", "_p")
-    _run(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    run_available(out.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
 def region_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -125,7 +126,7 @@ def region_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint
         exact_sum("Revenue").alias("_revenue"),
         exact_sum("Profit").alias("_profit"),
     )
-    _run(sums.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{sink}/sums")),
+    run_available(sums.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{sink}/sums")),
          f"{checkpoint}/sums")
     orders = (
         curated.where(F.col("Order_ID").isNotNull())
@@ -134,7 +135,7 @@ def region_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint
         .groupBy("Region")
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
-    _run(orders.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{sink}/orders")),
+    run_available(orders.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{sink}/orders")),
          f"{checkpoint}/orders")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from retailmart.operators import cleaning
 from retailmart.plans import batch, incremental
 from retailmart.schema import EXPORT_FIELDS
-from retailmart.sources import catalog, csv_files
+from retailmart.sources import catalog, csv_files, keyed
 from retailmart.sources import landed as src
 from tests.compare import assert_same
 
@@ -38,7 +38,7 @@ def test_incremental_resumes_after_stop_between_write_and_ledger(spark, sf0001):
     target = fresh_dir()
     first = [r["file_name"] for r in incremental.pending_files(spark, files, target, 2).collect()]
     # a run that wrote its partitions but stopped before recording them
-    incremental._write_file_partitions(
+    incremental.write_file_partitions(
         cleaning.curate_sales(landed.where(F.col("file_name").isin(first)), keep=("file_name",)), target
     )
     incremental.curate_new_files(spark, landed, files, target)
@@ -53,7 +53,7 @@ def test_backfill_replaces_exactly_the_named_files(spark, sf0001):
     incremental.curate_new_files(spark, landed, files, target)
     # stale content made up for the test: file 0's partition holds file 1's rows
     stale = cleaning.curate_sales(landed.where(F.col("file_name") == names[1]), keep=("file_name",))
-    incremental._write_file_partitions(stale.withColumn("file_name", F.lit(names[0])), target)
+    incremental.write_file_partitions(stale.withColumn("file_name", F.lit(names[0])), target)
     other_before = rows(incremental.curated_by_file(spark, target).where(F.col("file_name") != names[0]))
     incremental.backfill(spark, landed, target, [names[0], "no_such_file.csv"])
     incremental.backfill(spark, landed, target, [names[0], "no_such_file.csv"])
@@ -83,9 +83,9 @@ def test_merges_do_not_depend_on_order_or_repeats(spark, sf0001):
         pass
     expected = rows(incremental.current_lines(spark, forward))
     assert_same(rows(incremental.current_lines(spark, backward)), expected)
-    again = incremental.latest_snapshot(spark, forward, incremental.LINE_VERSION_SCHEMA)
-    incremental.merge_latest(spark, forward, again, "Row_ID", ["landed_at", "file_name", "line_no"],
-                             incremental.LINE_VERSION_SCHEMA)
+    again = keyed.rows(spark, forward, incremental.LINE_VERSION_SCHEMA)
+    changes = keyed.merge(spark, forward, again, "Row_ID", ["landed_at", "file_name", "line_no"], incremental.LINE_VERSION_SCHEMA)
+    assert changes.count() == 0
     assert_same(rows(incremental.current_lines(spark, forward)), expected)
 
 

@@ -3,10 +3,12 @@
 import datetime
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailmart.operators import cleaning, kpi
 from retailmart.schema import LANDED_SCHEMA
+from retailmart.streaming import corrected
 from retailmart.streaming import landed as streams
 from tests.compare import assert_same
 
@@ -72,3 +74,32 @@ def test_daily_and_regional_totals_equal_batch(spark):
     assert_same([tuple(r) for r in daily.collect()], [tuple(r) for r in expected.collect()])
     regions = streams.read_region_totals(spark, _run_in_two_arrivals(spark, streams.region_totals_stream))
     assert_same([tuple(r) for r in regions.collect()], [tuple(r) for r in kpi.kpi_by_region(curated).collect()])
+
+
+CORRECTED = {
+    (datetime.date(2016, 1, 1), "East"): (2, 12.01, 23.01, 3.0),
+    (datetime.date(2016, 1, 1), None): (1, 4.0, 12.0, 1.5),
+    (datetime.date(2015, 12, 1), "West"): (1, -5.0, -5.0, 1.5),
+}
+
+
+def _corrected(spark, sink):
+    return {(r[0], r[1]): (r[2], *[round(x, 2) for x in r[3:]]) for r in corrected.read_corrected_revenue(spark, sink).collect()}
+
+
+def test_corrected_revenue_takes_replaced_versions_back(spark):
+    assert _corrected(spark, _run_in_two_arrivals(spark, corrected.corrected_revenue_stream)) == CORRECTED
+
+
+def test_corrected_revenue_after_a_stop_between_lines_and_totals(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, sink, checkpoint = f"{root}/in", f"{root}/out", f"{root}/checkpoint"
+    # The corrected version arrives first.
+    for lines in (FILE_2, FILE_1):
+        spark.createDataFrame(lines, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        with monkeypatch.context() as patched:
+            patched.setattr(corrected, "_signed_totals", lambda changes: 1 / 0)
+            with pytest.raises(Exception, match="division by zero"):
+                corrected.corrected_revenue_stream(spark, source, sink, checkpoint)
+        corrected.corrected_revenue_stream(spark, source, sink, checkpoint)
+    assert _corrected(spark, sink) == CORRECTED
