@@ -65,11 +65,13 @@ def null_profile(df: DataFrame) -> DataFrame:
 def duplicate_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Total rows, distinct rows over `columns` (NULL equal to NULL) and their difference.
 
-    Grouping by all compared columns merges repeats map-side before the one
-    shuffle; the second aggregation is a global count of the groups.
+    Rows are equal when the SHA-256 digests of their columns are, so the one
+    shuffle moves a digest per row and not its texts. Repeats are merged
+    map-side before it; the second aggregation is a global count of the groups.
     """
-    columns = columns or df.columns
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    # JSON leaves NULLs out, so they differ from any text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*(columns or df.columns))), 256))
+    groups = df.groupBy(digest).agg(F.count(F.lit(1)).alias("n"))
     totals = groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -59,7 +59,7 @@ def pending_files(spark: SparkSession, files: DataFrame, target: str, max_files:
     return materialize(todo.select("file_name"))
 
 
-def _lines_of(landed: DataFrame, names: DataFrame) -> DataFrame:
+def lines_of(landed: DataFrame, names: DataFrame) -> DataFrame:
     """The landed lines of the listed files (a semi-join; the list is broadcast when small).
 
     Files are named by landing day, so the range of the names lets the scan
@@ -101,7 +101,7 @@ def curate_new_files(spark: SparkSession, landed: DataFrame, files: DataFrame, t
     n = names.count()
     if n == 0:
         return 0
-    curated = cleaning.curate_sales(_lines_of(landed, names), keep=("file_name",))
+    curated = cleaning.curate_sales(lines_of(landed, names), keep=("file_name",))
     write_file_partitions(curated, target)
     record(spark, target, names)
     return n
@@ -119,7 +119,7 @@ def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[st
     names = materialize(names.select("file_name").distinct())
     if names.count() == 0:
         return
-    curated = cleaning.curate_sales(_lines_of(landed, names), keep=("file_name",))
+    curated = cleaning.curate_sales(lines_of(landed, names), keep=("file_name",))
     write_file_partitions(curated, target)
     with_lines = curated.select("file_name").distinct()
     without = [r["file_name"] for r in names.join(with_lines, "file_name", "left_anti").collect()]
@@ -165,7 +165,7 @@ def merge_curated_lines(spark: SparkSession, landed: DataFrame, files: DataFrame
     n = names.count()
     if n == 0:
         return 0
-    updates = cleaning.curate_sales(_lines_of(landed, names), keep=("landed_at", "file_name", "line_no"))
+    updates = cleaning.curate_sales(lines_of(landed, names), keep=("landed_at", "file_name", "line_no"))
     keyed.merge(spark, target, updates, "Row_ID", ["landed_at", "file_name", "line_no"], LINE_VERSION_SCHEMA)
     record(spark, target, names)
     return n
@@ -186,7 +186,7 @@ def merge_customers(spark: SparkSession, landed: DataFrame, files: DataFrame, ta
     n = names.count()
     if n == 0:
         return 0
-    updates = cleaning.curate_sales(_lines_of(landed, names)).select(*CUSTOMER_STATE_SCHEMA.fieldNames())
+    updates = cleaning.curate_sales(lines_of(landed, names)).select(*CUSTOMER_STATE_SCHEMA.fieldNames())
     keyed.merge(spark, target, updates, "Customer_ID",
                 ["Order_Date", "Row_ID", "Customer_Name", "Segment"], CUSTOMER_STATE_SCHEMA)
     record(spark, target, names)

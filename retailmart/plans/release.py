@@ -58,14 +58,15 @@ def release_files(spark: SparkSession, folder: str, files: DataFrame, target: st
     folder: a flat folder of CSV files with a header line and one record per
     line. files: file_name and declared_rows. Under target/runs/<run>, `report`
     keeps the report and `held` the unchanged lines of files held back, with
-    their place in the file. released_lines reads the released rows.
+    their numbers. released_lines reads the released rows.
     """
     run = f"{target}/runs/{uuid.uuid4().hex}"
     found = csv_files.file_names(spark, folder)
     found.join(incremental.ledger(spark, target), "file_name", "left_anti").write.parquet(f"{run}/files")
     names = spark.read.parquet(f"{run}/files")
     csv_files.raw_lines(spark, folder, names).write.parquet(f"{run}/arrived")
-    lines = csv_files.without_headers(spark.read.parquet(f"{run}/arrived"))
+    lines = csv_files.numbered(spark.read.parquet(f"{run}/arrived"))
+    lines = lines.where((F.col("line_no") > 1) & (F.length(F.trim("value")) > 0))
 
     file_report(names.select("file_name"), lines, files, max_share).write.parquet(f"{run}/report")
     report = spark.read.schema(REPORT_SCHEMA).parquet(f"{run}/report")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retailmart import jobs
 from retailmart.functions import exact_sum
-from retailmart.operators import cleaning, joins, star
+from retailmart.operators import cleaning, joins, sketches, star
 from retailmart.operators.cleaning import with_curated
 from retailmart.sources import landed as src
 from tests.compare import assert_same, multiset
@@ -84,6 +84,12 @@ def test_sample_is_a_seeded_bernoulli_subset(spark, sf001):
         assert abs(sampled[region] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
 
 
+def test_equal_rows_are_sampled_independently(spark):
+    same = spark.range(20_000).select(F.lit("x").alias("text"), F.lit(1.5).alias("amount"))
+    sizes = [sketches.bernoulli_sample(same, 0.01, seed).count() for seed in range(3)]
+    assert all(abs(n - 200) <= 4 * math.sqrt(0.0099 * 20_000) for n in sizes) and len(set(sizes)) > 1
+
+
 def test_frequent_itemsets_match_brute_force(spark, sf0001):
     baskets = defaultdict(set)
     for order, product in curated_py(sf0001, "Order_ID, Product_ID"):

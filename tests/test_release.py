@@ -63,8 +63,8 @@ def test_only_sound_files_are_released(spark, files, tmp_path):
     assert reported(release_files(spark, f"{tmp_path}/in", files, target)) == REPORT
     rows = {"good.csv": 20, "mark [1]+é %20.csv": 3, "one bad.csv": 20}
     assert counts(spark, target) == rows
-    held = spark.read.parquet(f"{target}/runs/*/held").where("file_name = 'two bad.csv'").orderBy("split", "place")
-    assert [r["value"] for r in held.collect()] == EXPORTS["two bad.csv"][1:]
+    held = spark.read.parquet(f"{target}/runs/*/held").where("file_name = 'two bad.csv'").orderBy("line_no")
+    assert [(r["line_no"], r["value"]) for r in held.collect()] == list(enumerate(EXPORTS["two bad.csv"], 1))[1:]
 
     # A file that was completed meanwhile is released by the next run, the others not again.
     write_exports(tmp_path / "in", {"cut.csv": [HEADER, *GOOD[:6]]})

@@ -46,6 +46,16 @@ def test_incremental_resumes_after_stop_between_write_and_ledger(spark, sf0001):
     assert_same(rows(incremental.curated_by_file(spark, target)), rows(expected))
 
 
+def test_a_run_over_one_file_skips_the_others(spark, sf0001):
+    landed = src.landed_lines(spark, sf0001)
+    name = src.landing_files(spark, sf0001).agg(F.max("file_name")).first()[0]
+    lines = incremental.lines_of(landed, spark.createDataFrame([(name,)], "file_name string"))
+    mode = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = lines._jdf.queryExecution().explainString(mode)
+    assert f"GreaterThanOrEqual(file_name,{name})" in plan and f"LessThanOrEqual(file_name,{name})" in plan
+    assert lines.count() == landed.where(F.col("file_name") == name).count()
+
+
 def test_backfill_replaces_exactly_the_named_files(spark, sf0001):
     landed, files = src.landed_lines(spark, sf0001), src.landing_files(spark, sf0001)
     names = [r["file_name"] for r in files.orderBy("landed_at", "file_name").collect()]
