@@ -38,12 +38,26 @@ _ASIDE = re.compile(
     r"respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 
 
+# Marks that tell what a page has or lacks, not what the element is.
+_STATES = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+", re.I)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Points of about one long paragraph.
+SCRAPS = 4
+
+
 class Node:
-    __slots__ = ("name", "parent", "dropped", "children", "text", "linked", "points")
+    """A block element. `marked`: its names say that it is not the article. `titles`: only its headings count."""
+
+    __slots__ = ("name", "parent", "dropped", "marked", "in_article", "titles", "children", "text", "linked", "points")
 
-    def __init__(self, name: str, parent: Node | None, dropped: bool = False):
+    def __init__(self, name: str, parent: Node | None, marks: str = ""):
         self.name, self.parent = name, parent
-        self.dropped = dropped or bool(parent and parent.dropped)
+        self.in_article = bool(parent and (parent.in_article or parent.name == "article"))
+        header = name == "header" and self.in_article
+        self.titles = header or bool(parent and parent.titles)
+        self.dropped = (name in _DROPPED and not header) or bool(parent and parent.dropped)
+        # An article inside another one can be a comment on it.
+        self.marked = name != "main" and (name != "article" or self.in_article) and bool(_ASIDE.search(_STATES.sub("", marks)))
         self.children: list[Node | str] = []
         self.text = self.linked = 0
         self.points = 0.0
@@ -57,7 +71,7 @@ def tree(html: str) -> Node:
     def flush() -> None:
         text = " ".join(unescape("".join(pending)).split())
         pending.clear()
-        if text and not node.dropped:
+        if text and not node.dropped and (not node.titles or node.name in _HEADINGS):
             node.children.append(text)
 
     tags = _TAG.finditer(html)
@@ -88,14 +102,13 @@ def tree(html: str) -> Node:
                 if above and above.parent:
                     node = above.parent
             elif name not in _EMPTY and name not in ("html", "body"):
-                if node.name in ("p", "h1", "h2", "h3", "h4", "h5", "h6"):
+                if node.name == "p" or node.name in _HEADINGS:
                     node = node.parent
                 above = node
                 while above.name in _CLOSES.get(name, ()):
                     node = above = above.parent
                 marks = " ".join(filter(None, (m for found in _NAMES.findall(tag[3]) for m in found)))
-                child = Node(name, node, name in _DROPPED and not (name == "header" and node.name == "article")
-                             or name not in ("article", "main") and bool(_ASIDE.search(marks)))
+                child = Node(name, node, marks)
                 node.children.append(child)
                 node = child
     pending.append(html[place:])
@@ -114,25 +127,53 @@ def blocks(node: Node) -> list[str]:
     return found
 
 
-def main_text(html: str) -> str:
-    """The article's blocks, joined by line feeds; without any scoring paragraph, all text that is not dropped."""
-    root = tree(html)
+def kept_nodes(root: Node) -> list[Node]:
+    """All nodes that are not dropped, parents first."""
     order, todo = [], [root]
     while todo:
         node = todo.pop()
         if not node.dropped:
             order.append(node)
             todo.extend(c for c in node.children if isinstance(c, Node))
+    return order
+
+
+def paragraph_points(node: Node) -> float:
+    """Points of a node's own text, for its length and commas; headings have none."""
+    text = " ".join(c for c in node.children if isinstance(c, str))
+    return 1 + text.count(",") + min(len(text) / 100, 3) if text and node.name not in _HEADINGS else 0.0
+
+
+def drop_marked(root: Node) -> None:
+    """Drop the marked nodes, except one that holds the article.
+
+    That is one with most of the page's points that also holds its title or
+    main element, or beside which only scraps are left.
+    """
+    order = kept_nodes(root)
+    points, titled = {id(n): paragraph_points(n) for n in order}, {id(n): n.name in ("h1", "main") for n in order}
+    for node in reversed(order[1:]):
+        points[id(node.parent)] += points[id(node)]
+        titled[id(node.parent)] |= titled[id(node)]
+    for node in order[1:]:
+        own, rest = points[id(node)], points[id(root)] - points[id(node)]
+        article = own > rest and (titled[id(node)] or rest < min(SCRAPS, own / 10))
+        node.dropped = node.parent.dropped or node.marked and not article
+
+
+def main_text(html: str) -> str:
+    """The article's blocks, joined by line feeds; without any scoring paragraph, all text that is not dropped."""
+    root = tree(html)
+    drop_marked(root)
+    order = kept_nodes(root)
     for node in reversed(order):
         own = [c for c in node.children if isinstance(c, str)]
         node.text += sum(map(len, own))
         if node.parent:
             node.parent.text += node.text
             node.parent.linked += node.linked
-        if own and node.parent and not re.fullmatch("h[1-6]", node.name):
-            text = " ".join(own)
-            points = 1 + text.count(",") + min(len(text) / 100, 3)
-            points *= 1 - min(1, node.linked / max(1, node.text))
+        if own and node.parent and node.name not in _HEADINGS:
+            points = paragraph_points(node) * (1 - min(1, node.linked / max(1, node.text)))
             holder = node.parent if node.name in ("p", "pre", "li", "td", "blockquote", "dd") else node
             holder.points += points
             if holder.parent:

@@ -51,13 +51,16 @@ def node_of(url: Column) -> Column:
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(source, target): addresses that a page redirects to or names as canonical."""
     found = pages.where(F.col(url).contains("://") & F.col(html).rlike(r"(?i)canonical|http-equiv"))
-    tags = F.explode(F.regexp_extract_all(html, F.lit(r"(?is)<(?:link|meta)\b[^>]*>"), F.lit(0)))
+    shown = F.regexp_replace(html, r"(?s)<!--.*?(?:-->|\z)", "")
+    tags = F.explode(F.regexp_extract_all(shown, F.lit(r"(?is)<(?:link|meta)\b[^>]*>"), F.lit(0)))
     tags = found.select(F.col(url).alias("source"), tags.alias("tag"))
     canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"),
                        F.regexp_extract("tag", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
     refresh = F.when(F.col("tag").rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"),
                      F.regexp_extract("tag", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    links = tags.select("source", F.coalesce(canonical, refresh).alias("target")).where("target != ''")
+    # An ampersand is the only character of an address that pages must write as a reference.
+    target = F.regexp_replace(F.coalesce(canonical, refresh), "(?i)&(?:amp|#38|#x26);", "&")
+    links = tags.select("source", target.alias("target")).where("target != ''")
     scheme, site = F.regexp_extract("source", r"^(?s)(.*?):", 1), F.regexp_extract("source", r"^(?s)(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(F.regexp_replace("source", r"(?s)[?#].*$", ""), r"^(?s)(.*?://[^/]*(?:/.*/|/)?)", 1)
     folder = F.when(folder.endswith("/"), folder).otherwise(F.concat(folder, F.lit("/")))
@@ -74,8 +77,8 @@ def judged_urls(pages: DataFrame, links: DataFrame, url: str = "url", rules=RULE
     """pages with the columns host, path, rule and verdict.
 
     A page's own rule decides first. Without one, the page is blocked if its
-    component over `links` (source, target) holds a blocked address and no
-    allowed one; otherwise it is allowed. A NULL url, or one without "://",
+    component over `links` (source, target) holds a blocked address; otherwise
+    it is allowed. An allow rule protects the addresses it fits, not their aliases. A NULL url, or one without "://",
     has an empty host and path, fits no rule and is allowed. Repeated rows get
     the same verdict; columns of pages named like a new one are replaced.
     """
@@ -87,8 +90,8 @@ def judged_urls(pages: DataFrame, links: DataFrame, url: str = "url", rules=RULE
     own = rule_for(host_of(F.col("url")), path_of(F.col("url")), rules)["verdict"]
     members = members.groupBy("node").agg(F.min(own).alias("verdict"))
     components = connected_components(edges, "a", "b")
-    # "allow" sorts before "block", so the smallest verdict gives an allow precedence.
-    groups = components.join(members, "node").groupBy("component").agg(F.min("verdict").alias("group_verdict"))
+    # "block" sorts after "allow", so the greatest verdict tells whether any address is blocked.
+    groups = components.join(members, "node").groupBy("component").agg(F.max("verdict").alias("group_verdict"))
     aliases = components.join(groups.where("group_verdict = 'block'"), "component").select(F.col("node").alias("__node"))
     aliases = written(aliases.distinct(), "blocked-aliases").withColumn("__alias", F.lit(True))
 

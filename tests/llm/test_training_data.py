@@ -225,6 +225,33 @@ def test_urls(spark):
                    5: ("", "", None, "allow"), 6: ("c.example.com", "/fr/1", "com/fr/", "allow")}
 
 
+def test_links_of_pages(spark):
+    rows = [("http://a.net/1", '<!-- <link rel=canonical href="http://b.net/"> --><link rel=canonical href="/2?x=1&amp;y=2">'),
+            ("http://a.net/3", '<!-- <link rel=canonical href="http://b.net/">'), (None, '<link rel=canonical href="/">'), ("http://a.net/4", None)]
+    got = urls.alias_links(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert [tuple(r) for r in got] == [("http://a.net/1", "http://a.net/2?x=1&y=2")]
+
+
+def test_allow_rules_protect_only_what_they_fit(spark):
+    rows = ["http://a.example.org/ok", "http://b.example.net/", "http://b.example.org/es/"]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(rows * 2)], "page_id long, url string")
+    links = spark.createDataFrame([(rows[0], rows[1]), (rows[1], rows[2])], "source string, target string")
+    got = {(r.url, r.verdict) for r in urls.judged_urls(pages, links).collect()}
+    assert got == {(rows[0], "allow"), (rows[1], "block"), (rows[2], "block")}
+
+
+def test_names_of_blocks_do_not_hide_the_article():
+    text = "Long, long, text " + "word " * 40 + "end"
+    three = f"<p>{text}</p>" * 3
+    for page in (f'<div class="layout has-sidebar">{three}</div>', f'<div class="post no-comments">{three}</div>',
+                 f'<div class="widget"><h1>{text}</h1><p>{text}</p><p>{text}</p></div><div class="promo"><p>{text}</p></div>'):
+        assert html.main_text(page) == "\n".join([text] * 3)
+    comment = f'<article class="comment"><p>{text}</p></article>'
+    page = f"<article><header><h1>Title</h1><p>Share, print, save</p></header>{three}{comment}</article>"
+    assert html.main_text(page) == "\n".join(["Title", text, text, text])
+    assert html.main_text(f'<div>{three}</div><div class="comments">{comment * 20}</div>') == "\n".join([text] * 3)
+
+
 def test_main_text():
     page = ("<head><title>T</title></head><body><nav><a href=x>Menu</a></nav><div id='content'><h1>A &amp; B</h1><p>One,<br>two"
             "<p>Three, <b>four</b></div><div class='comments'><p>Nice, good, very, long, comment</div><footer>F</footer>")
