@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailmart.operators import cleaning, customers, geography, kpi, learning, orders, profiling, recovery, restatement, sketches, star
-from retailmart.plans import batch, incremental, trusted
+from retailmart.operators import bridge, cleaning, customers, geography, kpi, learning, orders, profiling, recovery, restatement, sketches, star
+from retailmart.plans import batch, change_feed, extracts, incremental, trusted
 from retailmart.schema import EXPORT_FIELDS
 from retailmart.session import new_run_dir
 from retailmart.sources import catalog
@@ -393,3 +393,23 @@ def revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per order month as known at the end of every month in which lines landed."""
     keep = ("landed_at", "file_name", "line_no")
     return restatement.revenue_as_known(cleaning.curate_sales(src.landed_lines(spark, data_dir), keep))
+
+
+def sales_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the landed files in two runs and return, per landing day, the lines that are new or corrected."""
+    target = new_run_dir(spark, "change_feed")
+    landed, files = src.landed_lines(spark, data_dir), src.landing_files(spark, data_dir)
+    change_feed.feed_new_files(spark, landed, files, target, max_files=max(1, files.count() // 2))
+    change_feed.feed_new_files(spark, landed, files, target)
+    return change_feed.change_feed(spark, target)
+
+
+def trusted_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each region's revenue differs between the curated and the trusted table."""
+    curated = cleaning.curate_sales(src.landed_lines(spark, data_dir), ("file_name", "line_no"))
+    return bridge.revenue_bridge(curated, trusted_sales_load(spark, data_dir))
+
+
+def anonymous_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trusted sales lines without personal data, in places shared by ten customers at least."""
+    return extracts.anonymous_extract(spark, trusted_sales_load(spark, data_dir), new_run_dir(spark, "sales_extract"))

@@ -3,8 +3,8 @@
 The SQL lives beside each query's operators; this module only gathers it.
 """
 
-from retailmart.operators import cleaning, customers, geography, kpi, orders, profiling, recovery, restatement, star
-from retailmart.plans import batch, trusted
+from retailmart.operators import bridge, cleaning, customers, geography, kpi, orders, profiling, recovery, restatement, star
+from retailmart.plans import batch, change_feed, extracts, trusted
 
 REFERENCE_SQL = {
     "typed_sales": cleaning.TYPED_SALES_SQL,
@@ -65,4 +65,7 @@ REFERENCE_SQL = {
     "conform_line_geography": geography.CONFORM_LINE_GEOGRAPHY_SQL,
     "trusted_sales_load": trusted.TRUSTED_SALES_SQL,
     "revenue_as_known": restatement.REVENUE_AS_KNOWN_SQL,
+    "sales_change_feed": change_feed.SALES_CHANGE_FEED_SQL,
+    "trusted_revenue_bridge": bridge.sql_revenue_bridge(cleaning.CURATED_LINES_SQL, trusted.TRUSTED_SALES_SQL),
+    "anonymous_sales_extract": extracts.sql_anonymous_extract(trusted.TRUSTED_SALES_SQL),
 }
