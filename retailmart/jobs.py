@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailmart.operators import bridge, cleaning, customers, geography, kpi, learning, orders, profiling, recovery, restatement, sketches, star
-from retailmart.plans import batch, change_feed, extracts, incremental, trusted
+from retailmart.plans import batch, change_feed, extracts, incremental, retention, trusted
 from retailmart.schema import EXPORT_FIELDS
 from retailmart.session import new_run_dir
 from retailmart.sources import catalog
@@ -413,3 +413,10 @@ def trusted_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def anonymous_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted sales lines without personal data, in places shared by ten customers at least."""
     return extracts.anonymous_extract(spark, trusted_sales_load(spark, data_dir), new_run_dir(spark, "sales_extract"))
+
+
+def expire_customer_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all layers, clear customers without an order in two years from them, and return the curated rows."""
+    root = new_run_dir(spark, "retention")
+    retention.load_layers(spark, src.landed_lines(spark, data_dir), root)
+    return retention.expire_customers(spark, root)
