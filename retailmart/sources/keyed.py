@@ -65,12 +65,13 @@ def merge(spark: SparkSession, table: str, updates: DataFrame, key: str, rank: l
     touched = [r["part"] for r in newest.select("part").distinct().collect()]
 
     nothing = F.lit(None).cast(newest.schema["new"].dataType)
-    both = newest.withColumn("old", nothing)
+    merged = newest.withColumn("old", nothing).repartition("part")
     before = _paths(listed.where(F.col("version") < version))
     held = [before[p] for p in touched if p in before]
     if held:
-        both = both.unionByName(spark.read.schema(schema).parquet(*held).select(part, key, nothing.alias("new"), row.alias("old")))
-    merged = both.repartition("part").groupBy("part", key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        old = spark.read.schema(schema).parquet(*held).select(part, key, nothing.alias("new"), row.alias("old"))
+        both = newest.withColumn("old", nothing).unionByName(old).repartition("part")
+        merged = both.groupBy("part", key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
     changed: Column = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
     best = merged.select("part", key, F.when(changed, F.col("new")).otherwise(F.col("old")).alias("best"), changed.alias("_changed"),
                          F.when(changed, F.col("old")).alias("_old"))
