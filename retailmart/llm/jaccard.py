@@ -1,22 +1,22 @@
 """Near-duplicate documents by exact Jaccard similarity of their word shingles.
 
-Similar sets differ in few shingles. Dealt into more parts than they may differ
-in, they agree on some whole parts. Each set leaves out as many of its most
-frequent parts as it can spare, and the others propose pairs; so a passage that
-many documents share proposes none by itself. Candidates must then agree under several total orders of all shingles: similar sets have s
-shingles in common among the first n - ceil(t * n) + s of each, whatever the
-order. Pairs that pass every order are compared by their full sets.
+Similar sets share a shingle among the first few of each, under any total order
+of all shingles. The first order puts rare shingles first, so that a passage
+that many documents hold proposes pairs only where it fills nearly all of them.
+How often shingles occur is counted in a table of fixed size; shingles that meet
+in one counter cost some candidates, but lose none. Candidates must then agree
+under further orders, and those that pass every order are compared by their
+full sets.
 """
 
 from __future__ import annotations
 
-import bisect
 import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.llm.links import link_classes, rows_of, rows_without
@@ -29,7 +29,9 @@ MIN_PERCENT = 80
 # in SHARED_PART of their shingles in common among those that come first.
 ORDERS = (1, 2)
 SHARED_PART = 20
-CLASS_BITS = 12
+# Counters of shingles, and how many of them travel in one row.
+COUNTERS = 1 << 20
+ROW_COUNTERS = 1 << 12
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -43,57 +45,47 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield range_hashes(words, np.array([start]), np.array([end]))[: end - start]
 
 
-def size_limits(percent: int) -> list[int]:
-    """Smallest sizes of classes such that similar sets are in the same class or in neighbouring ones."""
-    limits = [1]
-    while limits[-1] < 1 << 40:
-        limits.append(limits[-1] * 100 // percent + 1)
-    return limits
+def counter_of(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles, 9) % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def part_counts(limits: list[int], size_class: int, percent: int) -> tuple[int, int]:
-    """(parts, spare): how many parts a class deals its sets into; similar sets agree on more than `spare` of them."""
-    differ = (100 - percent) * 2 * (limits[size_class + 1] - 1) // (100 + percent)
-    spare = max(1, (differ + 1) // 3) if differ else 0
-    return differ + 1 + spare, spare
+def frequency_levels(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How often the shingles of each counter occur in all texts, in steps of an eighth of a power of two.
 
-
-def part_keys(shingles: np.ndarray, limits: list[int], percent: int) -> np.ndarray:
-    """One key for each part of the set, for its own size class and the next.
-
-    The lowest CLASS_BITS of a key hold the size class; the bit above marks an empty part.
-    """
-    keys = []
-    own = bisect.bisect_right(limits, len(shingles)) - 1
-    for size_class in (own, own + 1):
-        parts, _ = part_counts(limits, size_class, percent)
-        place = ((mix(shingles, 5) >> np.uint64(20)) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, dtype=np.uint64)
-        np.add.at(sums, place, mix(shingles, 6))
-        found = mix(sums ^ mix(np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40), 7))
-        empty = (np.bincount(place, minlength=parts) == 0).astype(np.uint64)
-        keys.append((found << np.uint64(CLASS_BITS + 1)) | (empty << np.uint64(CLASS_BITS)) | np.uint64(size_class))
-    return np.concatenate(keys)
-
-
-def rare_keys(keys: DataFrame, limits: list[int], percent: int) -> DataFrame:
-    """The part keys (key, id) that propose pairs: those of two sets at least, less the most frequent of each set.
-
-    Similar sets share more than `spare` keys of a class. When every set gives up
-    its `spare` last keys in one order of all keys, the first key that two similar
-    sets share stays in both. The order puts frequent keys last, so that a passage
-    that many documents hold proposes no pairs unless it fills much of them.
+    Every task sends one table of COUNTERS numbers, and the result has one byte
+    for each, however many texts there are.
     """
-    dealt = keys.repartition("key")
-    often = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("often"), F.min("id").alias("low"), F.max("id").alias("high"))
-    often = often.where("low < high").select("key", "often")
-    shared = written(dealt.join(often.hint("shuffle_hash"), "key"), "part-keys")
-    size_class = F.col("key").bitwiseAND((1 << CLASS_BITS) - 1)
-    spares = F.array(*[F.lit(part_counts(limits, i, percent)[1]) for i in range(len(limits) - 1)])
-    last_first = [F.col("key").bitwiseAND(1 << CLASS_BITS).desc(), F.desc("often"), F.desc("key")]
-    place = F.row_number().over(Window.partitionBy("id", "class").orderBy(*last_first))
-    placed = shared.withColumn("class", size_class.cast("int")).withColumn("place", place)
-    return written(placed.where(F.col("place") > F.get(spares, F.col("class"))).select("key", "id"), "rare-keys")
+
+    def count(batches):
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in split_batches(batches, "text"):
+            sets = list(shingle_sets(batch.column("text"), shingle_words))
+            counts += np.bincount(counter_of(np.concatenate(sets)), minlength=COUNTERS)
+        rows = counts.reshape(-1, ROW_COUNTERS)
+        used = np.flatnonzero(rows.any(axis=1))
+        yield pa.record_batch([pa.array(used), pa.array([rows[i].tobytes() for i in used], pa.binary())], names=["row", "counts"])
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row, counts in zip(batch.column("row").to_pylist(), batch.column("counts").to_pylist()):
+                sums[row] = sums.get(row, 0) + np.frombuffer(counts, dtype=np.int64)
+        levels = [np.minimum(255, 8 * np.log2(1 + s)).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pa.record_batch([pa.array(list(sums), pa.int64()), pa.array(levels, pa.binary())], names=["row", "levels"])
+
+    schema = "row long, {} binary"
+    summed = texts.select("text").mapInArrow(count, schema.format("counts")).repartition("row")
+    levels = np.zeros((COUNTERS // ROW_COUNTERS, ROW_COUNTERS), dtype=np.uint8)
+    for row, found in summed.mapInArrow(add, schema.format("levels")).collect():
+        levels[row] = np.frombuffer(found, dtype=np.uint8)
+    return levels.ravel()
+
+
+def rarest(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles that come first when rare ones lead, in order, as many as similar sets share one of."""
+    rank = (levels[counter_of(shingles)].astype(np.uint64) << np.uint64(56)) | (mix(shingles, 8) >> np.uint64(8))
+    n = len(shingles)
+    return shingles[np.argsort(rank, kind="stable")[: n - -(-n * percent // 100) + 1]]
 
 
 def prefix(shingles: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -109,10 +101,8 @@ def shared_in_prefix(n: int) -> int:
     return -(-n // SHARED_PART)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)])
-    values = np.concatenate(arrays).view(np.int64) if arrays else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int64()))
+def _lists(values: pa.Array | np.ndarray, sizes: list[int]) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), values)
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -127,8 +117,6 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     rows that repeat an id count as one document. Other columns are ignored.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    limits = size_limits(min_percent)
-
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches):
@@ -140,45 +128,58 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 names=["doc_id", "n_shingles", "set_key"],
             )
 
-    def sets_of(texts: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def sets_of(texts: DataFrame, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+        """(id, n, sets): the size of each document's set, and the chosen parts of it."""
+
         def lists(batches):
             for batch in split_batches(batches, "text"):
-                sets = [choose(s) if len(s) else s for s in shingle_sets(batch.column("text"), shingle_words)]
-                yield pa.record_batch([batch.column("doc_id"), _lists(sets)], names=["id", "shingles"])
+                sets = list(shingle_sets(batch.column("text"), shingle_words))
+                chosen = [choose(s) if len(s) else [] for s in sets]
+                parts = [part for parts in chosen for part in parts]
+                values = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
+                found = _lists(_lists(pa.array(values), [len(part) for part in parts]), [len(parts) for parts in chosen])
+                yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), found],
+                                      names=["id", "n", "sets"])
 
-        return texts.mapInArrow(lists, f"id {id_type}, shingles array<long>")
+        return texts.mapInArrow(lists, f"id {id_type}, n long, sets array<array<long>>")
 
     described = written(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_key binary"), "shingles")
     # Equal sets are one item from here on, named by their smallest document.
-    sets = described.where("set_key IS NOT NULL AND doc_id IS NOT NULL").select("set_key", "doc_id", "n_shingles")
-    items = written(sets.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n"),
-                                                F.count(F.lit(1)).alias("copies")), "sets")
+    sets = described.where("set_key IS NOT NULL AND doc_id IS NOT NULL").select("set_key", "doc_id")
+    items = written(sets.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies")), "sets")
     copied = sets.join(items.where("copies > 1"), "set_key").where("doc_id != id").select("doc_id").distinct()
     texts = rows_without(docs.where("doc_id IS NOT NULL"), written(copied, "copies"), "doc_id")
-    keys = sets_of(texts, lambda s: part_keys(s, limits, min_percent)).select(F.explode("shingles").alias("key"), "id")
-
-    def beside(pairs: DataFrame, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """The pairs with the chosen shingles of both documents, as set_a and set_b."""
+    levels = frequency_levels(texts, shingle_words)
+    first = sets_of(texts, lambda s: [rarest(s, levels, min_percent)])
+    keys = first.select("id", "n", F.posexplode(F.get("sets", F.lit(0))).alias("place", "key"))
+    keys = keys.select("key", "id", F.struct("n", "place").alias("about"))
+
+    def fits(a: Column, b: Column) -> Column:
+        """Whether sets are large enough to be similar when the shingle is the first that they share."""
+        most = F.least(a["n"] - a["place"], b["n"] - b["place"])
+        return (100 + min_percent) * most >= min_percent * (a["n"] + b["n"])
+
+    def beside(pairs: DataFrame, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+        """The pairs with the set sizes and chosen parts of both documents, as n_a, n_b, sets_a and sets_b."""
         ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
-        chosen = sets_of(rows_of(docs, ids, "doc_id"), choose)
+        chosen = written(sets_of(rows_of(docs, ids, "doc_id"), choose), "paired-sets")
         for side in ("a", "b"):
-            pairs = pairs.join(chosen.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+            pairs = pairs.join(chosen.withColumnsRenamed({"id": side, "n": f"n_{side}", "sets": f"sets_{side}"}), side)
         return pairs
 
+    def common(i: int) -> Column:
+        return F.size(F.array_intersect(F.get("sets_a", F.lit(i)), F.get("sets_b", F.lit(i))))
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(items.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}")), side)
-        fits = 100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b")
-        pairs = written(pairs.where(fits), "sized-pairs")
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        for order in ORDERS:
-            chosen = beside(pairs, lambda s, o=order: prefix(s, o, min_percent))
-            needed = F.least(*[F.ceil(F.col(n) / SHARED_PART) for n in ("n_a", "n_b")])
-            pairs = written(chosen.where(both >= needed).select("a", "b", "n_a", "n_b"), "agreed-pairs")
-        chosen = beside(pairs, lambda s: s.copy())
-        return chosen.where(100 * both >= min_percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
-
-    classes = link_classes(rare_keys(keys, limits, min_percent), confirm)
+        chosen = beside(pairs, lambda s: [prefix(s, order, min_percent) for order in ORDERS])
+        needed = F.ceil(F.least("n_a", "n_b") / SHARED_PART)
+        for i in range(len(ORDERS)):
+            chosen = chosen.where(common(i) >= needed)
+        agreed = written(chosen.select("a", "b"), "agreed-pairs")
+        both = common(0)
+        return beside(agreed, lambda s: [s]).where(100 * both >= min_percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
+
+    classes = link_classes(keys, confirm, fits)
     items = items.join(classes.withColumnRenamed("node", "id"), "id", "left")
     items = items.select("set_key", F.coalesce("component", "id").alias("component_id"))
     found = described.select("doc_id", "n_shingles", "set_key").join(items, "set_key", "left")

@@ -5,7 +5,7 @@ shorter is cut into, near the same place. Every line therefore offers its own
 segments and, for each shorter length in reach, the substrings of itself that
 could match a segment of such a line. Where many lines share a segment and are
 not alike, they must also hold the same letters of some classes, in order. Lines
-that meet are compared by a bit-parallel edit distance that follows only the band
+that meet and hold nearly the same pairs of neighbouring letters are compared by a bit-parallel edit distance that follows only the band
 of k diagonals.
 """
 
@@ -15,7 +15,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,6 +117,21 @@ def letter_keys(lines: list[str], edits: int) -> np.ndarray:
     return np.stack([mix(held[i] ^ mix(held[j], 2), classes * i + j) for i, j in pairs], axis=1)
 
 
+def pair_marks(lines: list[str]) -> np.ndarray:
+    """64 bits for each line, of which an edit turns four at most.
+
+    A bit tells whether the neighbouring letters dealt to it stand in the line an
+    odd number of times; an edit takes away two such pairs and adds two at most.
+    """
+    letters = np.frombuffer("".join(lines).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+    bounds = np.cumsum([0, *map(len, lines)])
+    pairs = mix((letters[:-1] << np.uint64(32)) | letters[1:], 3) >> np.uint64(58)
+    marks = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.uint64(1) << pairs)))
+    # The pair across the end of a line belongs to no line.
+    starts, ends = np.minimum(bounds[:-1], len(marks) - 1), np.maximum(bounds[1:] - 1, 0)
+    return np.where(np.diff(bounds) > 1, marks[ends] ^ marks[starts], np.uint64(0))
+
+
 def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """(node, component) for lines (id, line) that are within max_edits of another, directly or over others."""
 
@@ -131,8 +146,11 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
                 known.clear()
             known.update(ids[new].tolist())
             if len(new):
-                owners, found = segment_keys(batch.column("line").take(pa.array(new)).to_pylist(), max_edits)
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(ids[new][owners])], names=["key", "id"])
+                texts = batch.column("line").take(pa.array(new)).to_pylist()
+                owners, found = segment_keys(texts, max_edits)
+                marks = pair_marks(texts).view(np.int64)[owners]
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(ids[new][owners]), pa.array(marks)],
+                                      names=["key", "id", "about"])
 
     def close(batches):
         for batch in batches:
@@ -161,7 +179,10 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         near = F.abs(F.char_length("line_a") - F.char_length("line_b")) <= max_edits
         return pairs.where(near).mapInArrow(close, "a long, b long")
 
-    return link_classes(long.mapInArrow(keys, "key long, id long"), confirm, refine)
+    def fits(a: Column, b: Column) -> Column:
+        return F.bit_count(a.bitwiseXOR(b)) <= 4 * max_edits
+
+    return link_classes(long.mapInArrow(keys, "key long, id long, about long"), confirm, fits, refine)
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailmart.operators.components import connected_components
@@ -41,40 +41,43 @@ def rows_without(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 
 
 def _classes_apart(placed: DataFrame) -> DataFrame:
-    """The rows (key, id, class) of keys whose items lie in more than one class."""
+    """The rows of keys whose items lie in more than one class."""
     apart = placed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
     return written(placed.join(apart.where(F.col("low") < F.col("high")).select("key"), "key"), "classes-apart")
 
 
-def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame], fits: Callable[[Column, Column], Column],
                  refine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, component) of all items with a link to another; `component` is the smallest item reachable.
 
-    keys: rows (key, id), where linked items share a key.
+    keys: rows (key, id, about), where linked items share a key.
+    fits: whether two items may be linked, from what `about` says of them below a
+    key. It must hold below one of the keys that linked items share.
     confirm: takes distinct candidate pairs (a, b), a < b, and returns those that are links.
     refine: takes ids and returns rows (id, part), where linked items also share
     a part. Items in different classes are then paired only below a shared key and part.
     """
     # One shuffle by key serves both the search for the smallest item and the join with it.
     dealt = keys.repartition("key")
-    first = dealt.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    first = first.where(F.col("first") < F.col("last")).drop("last")
+    first = dealt.groupBy("key").agg(F.min(F.struct("id", "about")).alias("first"), F.max("id").alias("last"))
+    first = first.where(F.col("first.id") < F.col("last")).drop("last")
     shared = written(dealt.join(first.hint("shuffle_hash"), "key"), "shared-keys")
-    near_first = shared.where(F.col("id") > F.col("first")).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    near_first = written(near_first.distinct(), "first-pairs")
+    near_first = shared.where((F.col("id") > F.col("first.id")) & fits(F.col("first.about"), F.col("about")))
+    near_first = written(near_first.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "first-pairs")
     links = written(confirm(near_first), "links")
     classes = connected_components(links, "a", "b")
 
     placed = shared.join(classes.withColumnRenamed("node", "id"), "id", "left")
     # Items may offer a key more than once, from several tasks.
-    placed = placed.select("key", "id", F.coalesce("component", "id").alias("class")).distinct()
+    placed = placed.select("key", "id", "about", F.coalesce("component", "id").alias("class")).distinct()
     placed = _classes_apart(placed)
     if refine is not None:
         parts = written(refine(placed.select("id")), "parts")
-        placed = _classes_apart(placed.join(parts, "id").select(F.xxhash64("key", "part").alias("key"), "id", "class"))
-    other = placed.select("key", F.col("id").alias("b"), F.col("class").alias("class_b"))
-    rest = placed.withColumnRenamed("id", "a").join(other, "key")
-    rest = rest.where((F.col("a") < F.col("b")) & (F.col("class") != F.col("class_b"))).select("a", "b").distinct()
+        placed = placed.join(parts, "id").select(F.xxhash64("key", "part").alias("key"), "id", "about", "class")
+        placed = _classes_apart(placed)
+    one = placed.withColumnsRenamed({"id": "a", "about": "about_a", "class": "class_a"})
+    other = placed.withColumnsRenamed({"id": "b", "about": "about_b", "class": "class_b", "key": "key_b"})
+    apart = (F.col("a") < F.col("b")) & (F.col("class_a") != F.col("class_b")) & fits(F.col("about_a"), F.col("about_b"))
+    rest = one.join(other, (F.col("key") == F.col("key_b")) & apart).select("a", "b").distinct()
     rest = written(rest.join(near_first, ["a", "b"], "left_anti"), "rest-pairs")
-    more = confirm(rest)
-    return connected_components(links.unionByName(more), "a", "b")
+    return connected_components(links.unionByName(confirm(rest)), "a", "b")

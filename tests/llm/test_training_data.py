@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,21 +56,33 @@ def test_similar_documents(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), label.get(i)) for i in sets}
 
 
-def test_similar_sets_share_more_part_keys_than_they_spare():
-    rng, limits, tried = np.random.default_rng(2), jaccard.size_limits(80), 0
+def test_similar_sets_share_one_of_their_rarest_shingles():
+    rng, tried = np.random.default_rng(2), 0
+    levels = rng.integers(0, 200, jaccard.COUNTERS).astype(np.uint8)
     for _ in range(1500):
         one = np.unique(rng.integers(0, 1 << 63, int(np.exp(rng.uniform(0, 7))), dtype=np.uint64))
         other = one[rng.permutation(len(one))[len(one) // 4 * rng.integers(2) // 2 :]]
         other = np.unique(np.append(other, rng.integers(0, 1 << 63, rng.integers(len(one) // 6 + 1), dtype=np.uint64)))
         both = len(np.intersect1d(one, other))
         if 100 * both >= 80 * (len(one) + len(other) - both):
-            keys = np.intersect1d(jaccard.part_keys(one, limits, 80), jaccard.part_keys(other, limits, 80))
-            classes, shared = np.unique(keys % (1 << jaccard.CLASS_BITS), return_counts=True)
-            assert any(n > jaccard.part_counts(limits, int(c), 80)[1] for c, n in zip(classes, shared))
+            first, second = (jaccard.rarest(s, levels, 80).tolist() for s in (one, other))
+            shared = next(x for x in first if x in second)
+            left = min(len(one) - first.index(shared), len(other) - second.index(shared))
+            assert 180 * left >= 80 * (len(one) + len(other))
             tried += 1
     assert tried > 500
 
 
+def test_frequent_shingles_come_last(spark):
+    rng = random.Random(8)
+    passage = " ".join(words(rng, 30))
+    texts = [" ".join(words(rng, 30)) + "\n" + passage for _ in range(200)]
+    levels = jaccard.frequency_levels(spark.createDataFrame([(t,) for t in texts], "text string").repartition(7), 5)
+    shared, = jaccard.shingle_sets(pa.array([passage]), 5)
+    for found in jaccard.shingle_sets(pa.array(texts), 5):
+        assert not np.isin(jaccard.rarest(found, levels, 80), shared).any()
+
+
 def test_passages(docs, texts):
     known = {i: WORD.findall(t or "") for i, t in texts if i is not None}
     first, want = {}, {}
@@ -111,6 +124,17 @@ def test_letter_keys_shared_within_edits():
         assert not set(one) & set(far)
 
 
+def test_an_edit_turns_four_marks_at_most():
+    rng = random.Random(6)
+    for _ in range(2000):
+        line = "".join(rng.choices("abcdeé 字", k=rng.randrange(1, 40)))
+        place, new = rng.randrange(len(line)), rng.choice("abcxy")
+        others = [line[:place] + new + line[place + 1 :], line[:place] + line[place + 1 :], line[:place] + new + line[place:]]
+        first, *marks = lines.pair_marks([line, *others]).tolist()
+        assert all((first ^ m).bit_count() <= 4 for m in marks)
+        assert lines.pair_marks(["", "other", line]).tolist()[-1] == first
+
+
 def test_repeated_lines(spark):
     long = "a line that is long enough to be compared"
     rows = [(1, f"{long}\nshort\n\nown text"), (2, f"{long[:-1]}\nshort\n\nother words"), (3, None), (4, ""), (None, long)]
