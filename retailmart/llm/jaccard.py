@@ -152,12 +152,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     levels = frequency_levels(texts, shingle_words)
     first = sets_of(texts, lambda s: [rarest(s, levels, min_percent)])
     keys = first.select("id", "n", F.posexplode(F.get("sets", F.lit(0))).alias("place", "key"))
-    keys = keys.select("key", "id", F.struct("n", "place").alias("about"))
+    keys = keys.select("key", "id", (F.shiftleft("n", 32) + F.col("place")).alias("about"))
 
     def fits(a: Column, b: Column) -> Column:
         """Whether sets are large enough to be similar when the shingle is the first that they share."""
-        most = F.least(a["n"] - a["place"], b["n"] - b["place"])
-        return (100 + min_percent) * most >= min_percent * (a["n"] + b["n"])
+        (n_a, place_a), (n_b, place_b) = ((F.shiftright(x, 32), x.bitwiseAND(0xFFFFFFFF)) for x in (a, b))
+        return (100 + min_percent) * F.least(n_a - place_a, n_b - place_b) >= min_percent * (n_a + n_b)
 
     def beside(pairs: DataFrame, choose: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
         """The pairs with the set sizes and chosen parts of both documents, as n_a, n_b, sets_a and sets_b."""

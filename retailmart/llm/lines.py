@@ -26,6 +26,7 @@ from retailmart.session import written
 MAX_EDITS = 2
 # Shorter lines repeat only when they are equal: two edits make another short line of them.
 MIN_CHARS = 20
+MARKS = 4
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -118,18 +119,22 @@ def letter_keys(lines: list[str], edits: int) -> np.ndarray:
 
 
 def pair_marks(lines: list[str]) -> np.ndarray:
-    """64 bits for each line, of which an edit turns four at most.
+    """MARKS numbers of 64 bits for each line, one row per line, of which an edit turns four bits at most.
 
     A bit tells whether the neighbouring letters dealt to it stand in the line an
     odd number of times; an edit takes away two such pairs and adds two at most.
     """
     letters = np.frombuffer("".join(lines).encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
     bounds = np.cumsum([0, *map(len, lines)])
-    pairs = mix((letters[:-1] << np.uint64(32)) | letters[1:], 3) >> np.uint64(58)
-    marks = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.uint64(1) << pairs)))
+    dealt = mix((letters[:-1] << np.uint64(32)) | letters[1:], 3) % np.uint64(64 * MARKS)
     # The pair across the end of a line belongs to no line.
-    starts, ends = np.minimum(bounds[:-1], len(marks) - 1), np.maximum(bounds[1:] - 1, 0)
-    return np.where(np.diff(bounds) > 1, marks[ends] ^ marks[starts], np.uint64(0))
+    starts, ends = np.minimum(bounds[:-1], len(dealt)), np.maximum(bounds[1:] - 1, 0)
+    marks = np.zeros((len(lines), MARKS), dtype=np.uint64)
+    for i in range(MARKS):
+        bits = np.where(dealt // np.uint64(64) == i, np.uint64(1) << dealt % np.uint64(64), np.uint64(0))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)))
+        marks[:, i] = np.where(np.diff(bounds) > 1, sums[ends] ^ sums[starts], np.uint64(0))
+    return marks
 
 
 def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -146,11 +151,8 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
                 known.clear()
             known.update(ids[new].tolist())
             if len(new):
-                texts = batch.column("line").take(pa.array(new)).to_pylist()
-                owners, found = segment_keys(texts, max_edits)
-                marks = pair_marks(texts).view(np.int64)[owners]
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(ids[new][owners]), pa.array(marks)],
-                                      names=["key", "id", "about"])
+                owners, found = segment_keys(batch.column("line").take(pa.array(new)).to_pylist(), max_edits)
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(ids[new][owners])], names=["key", "id"])
 
     def close(batches):
         for batch in batches:
@@ -165,12 +167,15 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
 
     def letters(batches):
         for batch in split_batches(batches, "line"):
-            found = letter_keys(batch.column("line").to_pylist(), max_edits)
+            texts = batch.column("line").to_pylist()
+            found = letter_keys(texts, max_edits)
             ids = np.repeat(batch.column("id").to_numpy(), found.shape[1])
-            yield pa.record_batch([pa.array(ids), pa.array(found.ravel().view(np.int64))], names=["id", "part"])
+            marks = np.repeat(pair_marks(texts), found.shape[1], axis=0).view(np.int64)
+            marks = pa.ListArray.from_arrays(pa.array(np.arange(len(marks) + 1) * MARKS, pa.int32()), pa.array(marks.ravel()))
+            yield pa.record_batch([pa.array(ids), pa.array(found.ravel().view(np.int64)), marks], names=["id", "part", "about"])
 
     def refine(ids: DataFrame) -> DataFrame:
-        return texts_of(ids).mapInArrow(letters, "id long, part long")
+        return texts_of(ids).mapInArrow(letters, "id long, part long, about array<long>")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")))
@@ -180,9 +185,9 @@ def line_classes(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
         return pairs.where(near).mapInArrow(close, "a long, b long")
 
     def fits(a: Column, b: Column) -> Column:
-        return F.bit_count(a.bitwiseXOR(b)) <= 4 * max_edits
+        return sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(MARKS)) <= 4 * max_edits
 
-    return link_classes(long.mapInArrow(keys, "key long, id long, about long"), confirm, fits, refine)
+    return link_classes(long.mapInArrow(keys, "key long, id long"), confirm, fits, refine)
 
 
 def without_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS,

@@ -50,26 +50,30 @@ def link_classes(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame], fit
                  refine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, component) of all items with a link to another; `component` is the smallest item reachable.
 
-    keys: rows (key, id, about), where linked items share a key.
+    keys: rows (key, id), where linked items share a key; without refine also `about`, a number.
     fits: whether two items may be linked, from what `about` says of them below a
     key. It must hold below one of the keys that linked items share.
     confirm: takes distinct candidate pairs (a, b), a < b, and returns those that are links.
-    refine: takes ids and returns rows (id, part), where linked items also share
+    refine: takes ids and returns rows (id, part, about), where linked items also share
     a part. Items in different classes are then paired only below a shared key and part.
     """
     # One shuffle by key serves both the search for the smallest item and the join with it.
     dealt = keys.repartition("key")
-    first = dealt.groupBy("key").agg(F.min(F.struct("id", "about")).alias("first"), F.max("id").alias("last"))
-    first = first.where(F.col("first.id") < F.col("last")).drop("last")
+    about = [] if refine else ["about"]
+    of_first = [F.min_by(c, "id").alias("about_first") for c in about]
+    first = dealt.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), *of_first)
+    first = first.where(F.col("first") < F.col("last")).drop("last")
     shared = written(dealt.join(first.hint("shuffle_hash"), "key"), "shared-keys")
-    near_first = shared.where((F.col("id") > F.col("first.id")) & fits(F.col("first.about"), F.col("about")))
-    near_first = written(near_first.select(F.col("first.id").alias("a"), F.col("id").alias("b")).distinct(), "first-pairs")
+    near_first = shared.where(F.col("id") > F.col("first"))
+    if about:
+        near_first = near_first.where(fits(F.col("about_first"), F.col("about")))
+    near_first = written(near_first.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "first-pairs")
     links = written(confirm(near_first), "links")
     classes = connected_components(links, "a", "b")
 
     placed = shared.join(classes.withColumnRenamed("node", "id"), "id", "left")
     # Items may offer a key more than once, from several tasks.
-    placed = placed.select("key", "id", "about", F.coalesce("component", "id").alias("class")).distinct()
+    placed = placed.select("key", "id", *about, F.coalesce("component", "id").alias("class")).distinct()
     placed = _classes_apart(placed)
     if refine is not None:
         parts = written(refine(placed.select("id")), "parts")

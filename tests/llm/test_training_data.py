@@ -131,7 +131,7 @@ def test_an_edit_turns_four_marks_at_most():
         place, new = rng.randrange(len(line)), rng.choice("abcxy")
         others = [line[:place] + new + line[place + 1 :], line[:place] + line[place + 1 :], line[:place] + new + line[place:]]
         first, *marks = lines.pair_marks([line, *others]).tolist()
-        assert all((first ^ m).bit_count() <= 4 for m in marks)
+        assert all(sum((x ^ y).bit_count() for x, y in zip(first, m)) <= 4 for m in marks)
         assert lines.pair_marks(["", "other", line]).tolist()[-1] == first
 
 
