@@ -1,24 +1,26 @@
-"""Tables with one row per key, split by key so that a merge rewrites only the parts it changes.
+"""Tables with one row per key, split by key so that a merge reads only the parts it may change.
 
-A merge writes the parts that hold its keys anew and then adds them, in one
-file, to the table's list of parts. Until that file is there, readers see every
-part as it was, so a stopped merge changes nothing and can be repeated.
-One merge runs at a time.
+A merge adds its new and changed rows to the parts that hold their keys, and
+rows it replaces stay behind; readers take the greatest row of each key. The
+merge counts once its folders are added, in one file, to the table's list of
+parts, so a stopped merge changes nothing and can be repeated. One merge runs at a time.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retailmart.operators.joins import SHARED_KEY_LIMIT, greatest_per_key
+from retailmart.session import written
 from retailmart.sources import files as fs
 
-# Parts of a new table. Each must fit one task, so large tables take more.
+# Parts of a new table.
 PARTS = 64
-PART_SCHEMA = "version long, part int, parts int, path string, added_at timestamp"
+PART_SCHEMA = "version long, part int, parts int, key string, rank array<string>, path string, added_at timestamp"
 
 
 def part_list(spark: SparkSession, table: str) -> DataFrame:
@@ -29,16 +31,27 @@ def part_list(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(PART_SCHEMA).parquet(path)
 
 
-def _paths(listed: DataFrame) -> dict[int, str]:
-    """The last folder of each part; the number of parts is fixed for a table."""
-    last = listed.groupBy("part").agg(F.max(F.struct("version", "added_at", "path"))["path"].alias("path"))
-    return {r["part"]: r["path"] for r in last.collect()}
+def _paths(listed: DataFrame) -> dict[int, tuple[str, ...]]:
+    """The folders of each part, one per merge that changed it; the number of parts is fixed for a table."""
+    last = listed.groupBy("version", "part").agg(F.max(F.struct("added_at", "path"))["path"].alias("path"))
+    return {r["part"]: tuple(r["paths"]) for r in last.groupBy("part").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()}
+
+
+def _read(spark: SparkSession, paths: list[tuple[str, ...]], schema: T.StructType) -> DataFrame:
+    every = [p for folders in paths for p in folders]
+    return spark.read.schema(schema).parquet(*every) if every else spark.createDataFrame([], schema)
 
 
 def rows(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The table's current rows."""
-    paths = _paths(part_list(spark, table))
-    return spark.read.schema(schema).parquet(*paths.values()) if paths else spark.createDataFrame([], schema)
+    listed = part_list(spark, table)
+    paths = _paths(listed)
+    stored = _read(spark, list(paths.values()), schema)
+    # A part that one merge wrote holds every key once.
+    if all(len(folders) == 1 for folders in paths.values()):
+        return stored
+    order = listed.select("key", "rank").first()
+    return greatest_per_key(stored, [order["key"]], order["rank"])
 
 
 def merge(spark: SparkSession, table: str, updates: DataFrame, key: str, rank: list[str], schema: T.StructType,
@@ -59,28 +72,35 @@ def merge(spark: SparkSession, table: str, updates: DataFrame, key: str, rank: l
 
     fields = [*rank, *[c for c in schema.fieldNames() if c != key and c not in rank]]
     row = F.struct(*[F.col(c).cast(schema[c].dataType).alias(c) for c in fields])
-    newest = updates.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(row).alias("new"))
-    newest.select(part, key, "new").write.parquet(f"{run}/updates")
-    newest = spark.read.parquet(f"{run}/updates")
-    touched = [r["part"] for r in newest.select("part").distinct().collect()]
-
-    nothing = F.lit(None).cast(newest.schema["new"].dataType)
-    merged = newest.withColumn("old", nothing).repartition("part")
-    before = _paths(listed.where(F.col("version") < version))
-    held = [before[p] for p in touched if p in before]
-    if held:
-        old = spark.read.schema(schema).parquet(*held).select(part, key, nothing.alias("new"), row.alias("old"))
-        both = newest.withColumn("old", nothing).unionByName(old).repartition("part")
-        merged = both.groupBy("part", key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
-    changed: Column = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old")))
-    best = merged.select("part", key, F.when(changed, F.col("new")).otherwise(F.col("old")).alias("best"), changed.alias("_changed"),
-                         F.when(changed, F.col("old")).alias("_old"))
-    best.select("part", key, "best.*", "_changed", "_old").write.partitionBy("part").parquet(f"{run}/rows")
+    updates.where(F.col(key).isNotNull()).select(part, key, row.alias("new")).write.parquet(f"{run}/updates")
+    new = spark.read.parquet(f"{run}/updates")
+    touched = [r["part"] for r in new.select("part").distinct().collect()]
+    nothing = F.lit(None).cast(new.schema["new"].dataType)
     if not touched:
-        return newest.select(key, "new", nothing.alias("old"))
+        return new.select(key, "new", nothing.alias("old"))
 
-    added = newest.select("part").distinct().select(
-        F.lit(version).cast("long").alias("version"), "part", F.lit(parts).alias("parts"),
-        F.concat(F.lit(f"{run}/rows/part="), F.col("part")).alias("path"), F.current_timestamp().alias("added_at"))
+    before = _paths(listed.where(F.col("version") < version))
+    old = _read(spark, [before[p] for p in touched if p in before], schema).select(part, key, nothing.alias("new"), row.alias("old"))
+    both = new.withColumn("old", nothing).unionByName(old)
+    # Most keys come once and are new to the table, so only the others' rows are brought together.
+    hashed = F.xxhash64(key)
+    keys = new.select(hashed.alias("_key"), F.lit(1).alias("_new")).unionByName(old.select(hashed.alias("_key"), F.lit(0).alias("_new")))
+    shared = written(keys.groupBy("_key").agg(F.sum("_new").alias("_new"), F.count(F.lit(1)).alias("_rows"))
+                     .where("_new > 0 AND _rows > 1").select("_key"), "shared-keys")
+    alone, several = None, both
+    if shared.count() <= SHARED_KEY_LIMIT:
+        alone = new.join(F.broadcast(shared), hashed == shared["_key"], "left_anti").withColumn("old", nothing)
+        several = both.join(F.broadcast(shared), hashed == shared["_key"], "left_semi")
+    best = several.groupBy("part", key).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    changed = best.where(F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
+    changed = changed if alone is None else alone.unionByName(changed)
+    changed = changed.select("part", key, "new.*", F.col("old").alias("_old"))
+    changed.write.partitionBy("part").parquet(f"{run}/rows")
+
+    stored = spark.read.schema(changed.schema).parquet(f"{run}/rows")
+    added = stored.select("part").distinct().select(
+        F.lit(version).cast("long").alias("version"), "part", F.lit(parts).alias("parts"), F.lit(key).alias("key"),
+        F.array(*[F.lit(c) for c in rank]).alias("rank"), F.concat(F.lit(f"{run}/rows/part="), F.col("part")).alias("path"),
+        F.current_timestamp().alias("added_at"))
     added.coalesce(1).write.mode("append").parquet(f"{table}/part_list")
-    return spark.read.parquet(f"{run}/rows").where("_changed").select(key, F.struct(*fields).alias("new"), F.col("_old").alias("old"))
+    return stored.select(key, F.struct(*fields).alias("new"), F.col("_old").alias("old"))

@@ -54,3 +54,10 @@ def test_repeated_number_gives_the_same_changes(spark):
     assert merged(spark, table, [(1, 2, "b")], version=2) == {1: ("b", "a")}
     assert merged(spark, table, [(1, 2, "b")], version=2) == {1: ("b", "a")}
     assert stored(spark, table) == {1: (2, "b")}
+
+
+def test_merge_stores_only_what_it_changes(spark):
+    table = new_run_dir(spark, "keyed-test")
+    merged(spark, table, [(k, 1, "a") for k in range(500)], parts=4)
+    merged(spark, table, [(7, 2, "b"), (8, 0, "late")])
+    assert spark.read.parquet(f"{table}/merges/*/rows").count() == 501
