@@ -8,8 +8,10 @@ from pyspark.sql import types as T
 
 from retailmart.operators import cleaning
 from retailmart.operators.cleaning import CURATED_LINES_SQL
+from retailmart.operators.joins import greatest_per_key, shared_keys
 from retailmart.plans import incremental
 from retailmart.schema import CURATED_COLUMNS, CURATED_SCHEMA
+from retailmart.session import written
 from retailmart.sources import files as fs
 
 FEED_SCHEMA = T.StructType([T.StructField("change", T.StringType()), *CURATED_SCHEMA.fields, T.StructField("change_date", T.DateType())])
@@ -29,16 +31,24 @@ def line_changes(lines: DataFrame, known: DataFrame) -> DataFrame:
     Only the last version of a day counts, and only if it differs from the
     version before it in some column.
     """
-    version = F.struct(*CURATED_COLUMNS)
-    days = lines.where("Row_ID IS NOT NULL").groupBy("Row_ID", F.to_date("landed_at").alias("change_date")).agg(
-        F.max(F.struct("landed_at", "file_name", "line_no", version.alias("row")))["row"].alias("row"))
-    before = known.join(days.select("Row_ID").distinct(), "Row_ID", "left_semi").groupBy("Row_ID").agg(
-        F.max(F.struct("change_date", version.alias("row")))["row"].alias("row"))
-    every = days.unionByName(before.withColumn("change_date", F.lit(None).cast("date")))
+    version = F.struct(*CURATED_COLUMNS).alias("row")
+    dated = written(lines.where("Row_ID IS NOT NULL").withColumn("change_date", F.to_date("landed_at")), "dated-lines")
+    days = greatest_per_key(dated, ["Row_ID", "change_date"], ["landed_at", "file_name", "line_no"]).select("Row_ID", "change_date", version)
+    # A line with a single version is new; only lines with several, here or in the feed, are compared.
+    line = F.xxhash64("Row_ID")
+    shared = shared_keys(days.select(line.alias("_key")).unionByName(known.select(line.alias("_key")).distinct()))
+    several, first = days, None
+    if shared is not None:
+        several, known = [rows.join(shared, line == shared["_key"], "left_semi") for rows in (days, known)]
+        first = days.join(shared, line == shared["_key"], "left_anti").select("change_date", F.lit("insert").alias("change"), "row.*")
+    before = known.join(several.select("Row_ID").distinct(), "Row_ID", "left_semi").groupBy("Row_ID").agg(
+        F.max(F.struct("change_date", version))["row"].alias("row"))
+    every = several.unionByName(before.withColumn("change_date", F.lit(None).cast("date")))
     # One row per line and day, in which NULL is the state before the run.
     last = F.lag("row").over(Window.partitionBy("Row_ID").orderBy(F.col("change_date").asc_nulls_first()))
     changed = every.withColumn("last", last).where(F.col("change_date").isNotNull() & ~F.col("row").eqNullSafe(F.col("last")))
-    return changed.select("change_date", F.when(F.col("last").isNull(), "insert").otherwise("update").alias("change"), "row.*")
+    changed = changed.select("change_date", F.when(F.col("last").isNull(), "insert").otherwise("update").alias("change"), "row.*")
+    return changed if first is None else first.unionByName(changed)
 
 
 def feed_new_files(spark: SparkSession, landed: DataFrame, files: DataFrame, target: str, max_files: int | None = None) -> int:
