@@ -70,14 +70,16 @@ def lines_of(landed: DataFrame, names: DataFrame) -> DataFrame:
     return lookup_join(near, names.withColumn("_listed", F.lit(True)), "file_name").where("_listed").drop("_listed")
 
 
-def write_file_partitions(curated: DataFrame, target: str) -> None:
+def write_file_partitions(curated: DataFrame, target: str, gathered: bool = False) -> None:
     """Replace the partitions of the files present in `curated`.
 
     The rebalance hint groups each file's rows into few tasks (adaptive
     execution splits a very large file over several), so a partition gets a
-    handful of files rather than one per upstream task.
+    handful of files rather than one per upstream task. With `gathered`, few
+    tasks hold a file's rows already, and nothing is shuffled.
     """
-    (curated.hint("rebalance", "file_name").write.mode("overwrite")
+    rows = curated if gathered else curated.hint("rebalance", "file_name")
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{target}/data"))
 
 
