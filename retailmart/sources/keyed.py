@@ -20,6 +20,8 @@ from retailmart.sources import files as fs
 
 # Parts of a new table.
 PARTS = 64
+# A task that writes at least this many rows is worth its file in every part.
+ROWS_PER_TASK = 100_000
 PART_SCHEMA = "version long, part int, parts int, key string, rank array<string>, path string, added_at timestamp"
 
 
@@ -95,7 +97,7 @@ def merge(spark: SparkSession, table: str, updates: DataFrame, key: str, rank: l
     changed = best.where(F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
     changed = changed if alone is None else alone.unionByName(changed)
     changed = changed.select("part", key, "new.*", F.col("old").alias("_old"))
-    changed.write.partitionBy("part").parquet(f"{run}/rows")
+    changed.coalesce(new.count() // ROWS_PER_TASK + 1).write.partitionBy("part").parquet(f"{run}/rows")
 
     stored = spark.read.schema(changed.schema).parquet(f"{run}/rows")
     added = stored.select("part").distinct().select(

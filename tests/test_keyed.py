@@ -60,4 +60,4 @@ def test_merge_stores_only_what_it_changes(spark):
     table = new_run_dir(spark, "keyed-test")
     merged(spark, table, [(k, 1, "a") for k in range(500)], parts=4)
     merged(spark, table, [(7, 2, "b"), (8, 0, "late")])
-    assert spark.read.parquet(f"{table}/merges/*/rows").count() == 501
+    assert spark.read.parquet(f"{table}/merges/*/rows/part=*").count() == 501
