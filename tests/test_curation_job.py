@@ -19,3 +19,13 @@ def test_curation_job_reports(spark, sf001):
         assert_same(got, want)
     assert_same([tuple(r) for r in result.curated.collect()],
                 [tuple(r) for r in jobs.curated_rows(spark, sf001).collect()])
+
+
+def test_profile_casts_every_measure_once(spark, sf0001):
+    """Several aggregates use Sales; casting it for each of them made the profile the slowest part of the job."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        plan = batch.landing_profile(src.landed_lines(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert [plan.count(f"try_cast({c}#") for c in ("sales", "discount", "profit")] == [1, 1, 1]
