@@ -17,12 +17,20 @@ from retailmart.functions import exact_sum, to_double
 from retailmart.operators import cleaning, kpi
 from retailmart.schema import LANDED_SCHEMA
 
+# Parquet bytes that one micro-batch reads unless its number of files is given.
+BATCH_BYTES = 1_000_000_000
 
-def landed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 10) -> DataFrame:
-    """Landed lines read as a stream from Parquet files arriving under `source`, oldest first."""
+
+def landed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines read as a stream from Parquet files arriving under `source`, oldest first.
+
+    A micro-batch is bounded by the size of its files, so many small ones
+    neither leave the cluster idle nor cost a micro-batch for every few of them.
+    """
+    by_size = max_files_per_trigger is None
     return (
         spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger" if by_size else "maxFilesPerTrigger", BATCH_BYTES if by_size else max_files_per_trigger)
         .option("latestFirst", False)
         .parquet(source)
     )
@@ -37,14 +45,14 @@ def run_available(writer, checkpoint: str) -> None:
 
 
 def curate_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                  max_files_per_trigger: int = 10) -> None:
+                  max_files_per_trigger: int | None = None) -> None:
     """Curate arriving lines (stateless, row by row) and append them, with their file name, to a Parquet sink."""
     curated = cleaning.curate_sales(landed_stream(spark, source, max_files_per_trigger), keep=("file_name",))
     run_available(curated.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
 def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                 max_files_per_trigger: int = 10) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Drop repeated deliveries of the same (file_name, line_no) from the stream.
 
     A file may arrive any time after it landed, so no line is dropped for its
@@ -63,7 +71,7 @@ def _overwrite_each_batch(sink: str):
 
 
 def daily_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int = 10) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Keep per-day line count and exact sales, revenue and profit totals current, late lines included.
 
     A streaming aggregation in complete mode; its state has one row per order
@@ -109,7 +117,7 @@ def watermarked_daily_stream(spark: SparkSession, source: str, sink: str, checkp
 
 
 def region_totals_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int = 10) -> None:
+                         max_files_per_trigger: int | None = None) -> None:
     """Keep the regional KPIs current as files land.
 
     Two streaming queries over the same files, each with its own checkpoint:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retailmart.operators import cleaning, kpi
 from retailmart.schema import LANDED_SCHEMA
+from retailmart.sources import files
 from retailmart.streaming import corrected
 from retailmart.streaming import landed as streams
 from tests.compare import assert_same
@@ -58,6 +59,15 @@ def test_curate_stream_equals_batch(spark):
     assert_same([tuple(r) for r in spark.read.parquet(sink).collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_many_small_files_make_one_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _all(spark).crossJoin(spark.range(4)).drop("id").repartition(24).write.parquet(f"{root}/in")
+    assert len(spark.read.parquet(f"{root}/in").inputFiles()) > 10
+    streams.curate_stream(spark, f"{root}/in", f"{root}/out", f"{root}/checkpoint")
+    assert [n for n in files.list_names(spark, f"{root}/checkpoint/commits") if n.isdigit()] == ["0"]
+    assert spark.read.parquet(f"{root}/out").count() == 24
+
+
 def test_dedup_stream_keeps_one_row_per_file_line(spark):
     sink = _run_in_two_arrivals(spark, streams.dedup_stream)
     got = spark.read.parquet(sink)
