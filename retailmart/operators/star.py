@@ -38,17 +38,28 @@ def dim_region(curated: DataFrame) -> DataFrame:
     return curated.select(*star_columns("dim_region"))
 
 
-def latest_by_key(sales: DataFrame, key: str, attrs: list[str],
-                  order: tuple[str, ...] = ("Order_Date", "Row_ID")) -> DataFrame:
+def recency() -> Column:
+    """A number that orders lines by (Order_Date, Row_ID), NULL lowest.
+
+    A maximum of numbers is kept in a hash table with one entry per group; for
+    a maximum of structs, a task would sort all of its rows in memory.
+    """
+    day = F.coalesce(F.unix_date("Order_Date").cast("long") + 1_000_000, F.lit(0))
+    row = F.coalesce(F.col("Row_ID").cast("long") + (2**31 + 1), F.lit(0))
+    return day * F.lit(2**33) + row
+
+
+def latest_by_key(sales: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """One row per non-NULL key with the attributes of its latest row.
 
-    Latest means the greatest (order..., attrs...) tuple with NULL lowest,
-    strings compared by code point. max over a struct is a partial aggregate,
-    so a key with a third of all rows is reduced map-side before the shuffle.
+    Latest means the greatest (Order_Date, Row_ID, attrs...) tuple with NULL
+    lowest, strings compared by code point. Every distinct combination of
+    attributes is reduced to its latest row first, map-side, so a key with a
+    third of all rows has few rows left to compare.
     """
-    ranked = F.struct(*[F.col(c) for c in order], *[F.col(a) for a in attrs])
-    agg = sales.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(ranked).alias("_latest"))
-    return agg.select(key, *[F.col(f"_latest.{a}").alias(a) for a in attrs])
+    known = sales.where(F.col(key).isNotNull()).groupBy(key, *attrs).agg(F.max(recency()).alias("_recency"))
+    latest = known.groupBy(key).agg(F.max(F.struct("_recency", *attrs)).alias("_latest"))
+    return latest.select(key, *[F.col(f"_latest.{a}").alias(a) for a in attrs])
 
 
 def dim_customer_latest(curated: DataFrame) -> DataFrame:
@@ -89,22 +100,20 @@ def latest_dimensions(curated: DataFrame) -> tuple[DataFrame, int, DataFrame, in
     """Latest customer and product attributes from one scan and one aggregation.
 
     Each line yields a customer entry and a product entry, tagged by
-    dimension; one grouping by (dimension, key) keeps the greatest
-    (Order_Date, Row_ID, attributes) tuple per key, exactly as latest_by_key
-    does. The small result is checkpointed once and split; returns
-    (customers, customer rows, products, product rows).
+    dimension; grouping by (dimension, key) keeps the latest attributes per
+    key, exactly as latest_by_key does. The small result is checkpointed once
+    and split; returns (customers, customer rows, products, product rows).
     """
+    padding = ["a0", "a1", "a2"]
+
     def entry(tag: str, key: str, attrs: list[str]) -> Column:
         padded = [F.col(a) for a in attrs] + [F.lit(None).cast("string")] * (3 - len(attrs))
-        ranked = F.struct(F.col("Order_Date").alias("d"), F.col("Row_ID").alias("r"),
-                          *[p.alias(f"a{i}") for i, p in enumerate(padded)])
-        return F.struct(F.lit(tag).alias("_dim"), F.col(key).alias("_key"), ranked.alias("_rank"))
-
-    tagged = curated.select(F.inline(F.array(entry("c", "Customer_ID", CUSTOMER_ATTRS),
-                                             entry("p", "Product_ID", PRODUCT_ATTRS))))
-    best = materialize(
-        tagged.where(F.col("_key").isNotNull()).groupBy("_dim", "_key").agg(F.max("_rank").alias("_latest"))
-    )
+        return F.struct(F.lit(tag).alias("_dim"), F.col(key).alias("_key"), F.col("_recency"), *[c.alias(a) for a, c in zip(padding, padded)])
+
+    tagged = curated.withColumn("_recency", recency()).select(
+        F.inline(F.array(entry("c", "Customer_ID", CUSTOMER_ATTRS), entry("p", "Product_ID", PRODUCT_ATTRS))))
+    known = tagged.where(F.col("_key").isNotNull()).groupBy("_dim", "_key", *padding).agg(F.max("_recency").alias("_recency"))
+    best = materialize(known.groupBy("_dim", "_key").agg(F.max(F.struct("_recency", *padding)).alias("_latest")))
     sizes = {r["_dim"]: r["count"] for r in best.groupBy("_dim").count().collect()}
     customers = best.where(F.col("_dim") == "c").select(
         F.col("_key").alias("Customer_ID"), *[F.col(f"_latest.a{i}").alias(a) for i, a in enumerate(CUSTOMER_ATTRS)]
@@ -127,6 +136,8 @@ def star_join(curated: DataFrame, customers: DataFrame | None = None,
     facts = curated.select(*star_columns("fact_sales"), "State", "City", "Country")
     if customers is None or products is None:
         customers, n_customers, products, n_products = latest_dimensions(curated)
+        # Where keys are seen to be unique, Spark leaves out a join whose attributes nobody reads.
+        customers, products = customers.dropDuplicates(["Customer_ID"]), products.dropDuplicates(["Product_ID"])
         joined = lookup_join(facts, customers, "Customer_ID", dim_rows=n_customers)
         joined = lookup_join(joined, products, "Product_ID", dim_rows=n_products)
     else:
