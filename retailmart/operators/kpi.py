@@ -86,9 +86,15 @@ def kpi_by_levels(sales: DataFrame, levels: list[str]) -> DataFrame:
 def kpi_rollup(sales: DataFrame, outer: str, inner: str, names: tuple[str, str, str]) -> DataFrame:
     """KPIs per (outer, inner), per outer and in total, told apart by a level column.
 
-    One ROLLUP aggregation; grouping_id separates a NULL key from a subtotal row.
+    Lines are summed per order first, so a task that reads them keeps one entry
+    per order instead of one for each level. grouping_id separates a NULL key
+    from a subtotal row.
     """
-    agg = sales.rollup(outer, inner).agg(*kpi_aggregates(), F.grouping_id().alias("_gid"))
+    orders = sales.groupBy(outer, inner, "Order_ID").agg(
+        F.count(F.lit(1)).alias("_lines"), *[exact_sum(c).alias(f"_{c.lower()}") for c in ("Sales", "Revenue", "Profit")])
+    agg = orders.rollup(outer, inner).agg(
+        F.sum("_lines").alias("line_count"), F.count_distinct("Order_ID").alias("order_count"),
+        *[sum_of_sums(c).alias(c) for c in ("_sales", "_revenue", "_profit")], F.grouping_id().alias("_gid"))
     level = (
         F.when(F.col("_gid") == 0, F.lit(names[0]))
         .when(F.col("_gid") == 1, F.lit(names[1]))

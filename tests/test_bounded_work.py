@@ -39,3 +39,10 @@ def test_latest_attributes_follow_date_then_row_then_value(spark):
          ("l", None, None, None), ("l", None, -(2**31), "least row"), (None, day, 1, "no key")],
         "k string, Order_Date date, Row_ID int, a string")
     assert {tuple(r) for r in star.latest_by_key(rows, "k", ["a"]).collect()} == {("k", "c"), ("l", "least row")}
+
+
+def test_rollup_sums_lines_per_order_before_it_copies_them_for_each_level(lines):
+    rollup = kpi.kpi_rollup(cleaning.curate_sales(lines), "Region", "Category", ("both", "outer", "all"))
+    assert "Aggregate" in _plan(rollup).split("Expand")[1]
+    assert {(r["level"], r["line_count"], r["order_count"], r["total_sales"]) for r in rollup.collect()} == {
+        ("both", 4, 2, 42.0), ("outer", 4, 2, 42.0), ("all", 4, 2, 42.0)}
