@@ -46,3 +46,10 @@ def test_rollup_sums_lines_per_order_before_it_copies_them_for_each_level(lines)
     assert "Aggregate" in _plan(rollup).split("Expand")[1]
     assert {(r["level"], r["line_count"], r["order_count"], r["total_sales"]) for r in rollup.collect()} == {
         ("both", 4, 2, 42.0), ("outer", 4, 2, 42.0), ("all", 4, 2, 42.0)}
+
+
+def test_history_reads_the_lines_once(lines):
+    history = customers.customer_history(cleaning.curate_sales(lines))
+    assert not set(history.inputFiles()) & set(lines.inputFiles())
+    assert sorted((r["Customer_ID"], r["version"], r["Customer_Name"]) for r in history.collect()) == [
+        ("CU-00000001", 1, "Ana Test"), ("CU-00000001", 2, "Ana Other"), ("CU-00000002", 1, "Ana Test")]
