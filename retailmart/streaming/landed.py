@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from retailmart.functions import exact_sum, to_double
 from retailmart.operators import cleaning, kpi
 from retailmart.schema import LANDED_SCHEMA
+from retailmart.session import DENSE
 
 # Parquet bytes that one micro-batch reads unless its number of files is given.
 BATCH_BYTES = 1_000_000_000
@@ -60,7 +61,7 @@ def dedup_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
     """
     lines = landed_stream(spark, source, max_files_per_trigger)
     deduped = lines.dropDuplicates(["file_name", "line_no"])
-    run_available(deduped.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    run_available(deduped.writeStream.format("parquet").options(**DENSE).outputMode("append").option("path", sink), checkpoint)
 
 
 def _overwrite_each_batch(sink: str):

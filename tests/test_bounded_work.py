@@ -53,3 +53,11 @@ def test_history_reads_the_lines_once(lines):
     assert not set(history.inputFiles()) & set(lines.inputFiles())
     assert sorted((r["Customer_ID"], r["version"], r["Customer_Name"]) for r in history.collect()) == [
         ("CU-00000001", 1, "Ana Test"), ("CU-00000001", 2, "Ana Other"), ("CU-00000002", 1, "Ana Test")]
+
+
+def test_deduplicated_lines_are_stored_densely(spark, lines):
+    root = new_run_dir(spark, "test_dedup")
+    lines.write.parquet(f"{root}/in")
+    streams.dedup_stream(spark, f"{root}/in", f"{root}/out", f"{root}/state")
+    stored = spark.read.parquet(f"{root}/out")
+    assert stored.count() == 3 and all("zstd" in f for f in stored.inputFiles())
