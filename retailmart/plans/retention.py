@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 from retailmart.operators import cleaning, customers, star
 from retailmart.operators.joins import lookup_join, materialize
 from retailmart.schema import CURATED_SCHEMA
+from retailmart.session import DENSE
 
 KEEP_DAYS = 730
+# Expired ids are short, so more of them than rows of other lookups can be broadcast instead of shuffling whole layers.
+BROADCAST_IDS = 4_000_000
 PERSONAL = ["Customer_ID", "Customer_Name", "City", "Postal_Code"]
 LAYERS = {"staged": "customer_id", "curated": "Customer_ID", "dim_customer": "Customer_ID", "customer_history": "Customer_ID"}
 
 
 def load_layers(spark: SparkSession, landed: DataFrame, root: str) -> None:
     """Write all layers from landed lines."""
-    landed.write.mode("overwrite").parquet(f"{root}/staged")
-    cleaning.curate_sales(spark.read.parquet(f"{root}/staged")).write.mode("overwrite").parquet(f"{root}/curated")
+    landed.write.mode("overwrite").options(**DENSE).parquet(f"{root}/staged")
+    cleaning.curate_sales(spark.read.parquet(f"{root}/staged")).write.mode("overwrite").options(**DENSE).parquet(f"{root}/curated")
     curated = spark.read.schema(CURATED_SCHEMA).parquet(f"{root}/curated")
-    star.dim_customer_latest(curated).write.mode("overwrite").parquet(f"{root}/dim_customer")
-    customers.customer_history(curated).write.mode("overwrite").parquet(f"{root}/customer_history")
+    star.dim_customer_latest(curated).write.mode("overwrite").options(**DENSE).parquet(f"{root}/dim_customer")
+    customers.customer_history(curated).write.mode("overwrite").options(**DENSE).parquet(f"{root}/customer_history")
 
 
 def expired_customers(sales: DataFrame, keep_days: int = KEEP_DAYS) -> DataFrame:
@@ -43,7 +46,7 @@ def expired_customers(sales: DataFrame, keep_days: int = KEEP_DAYS) -> DataFrame
 
 def cleared(rows: DataFrame, expired: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """rows with `columns` set to NULL where `key` is an expired id, and _cleared telling where."""
-    marked = lookup_join(rows, expired.select(F.col("Customer_ID").alias(key), F.lit(True).alias("_cleared")), key)
+    marked = lookup_join(rows, expired.select(F.col("Customer_ID").alias(key), F.lit(True).alias("_cleared")), key, BROADCAST_IDS)
     gone: Column = F.coalesce("_cleared", F.lit(False))
     return marked.select(*[F.when(~gone, F.col(c)).alias(c) if c in columns else F.col(c) for c in rows.columns], gone.alias("_cleared"))
 
@@ -63,9 +66,9 @@ def expire_customers(spark: SparkSession, root: str, keep_days: int = KEEP_DAYS)
         layer = spark.read.parquet(f"{root}/{name}")
         if name in ("staged", "curated"):
             personal = [c.lower() if name == "staged" else c for c in PERSONAL]
-            cleared(layer, expired, key, personal).write.parquet(f"{run}/{name}")
+            cleared(layer, expired, key, personal).write.options(**DENSE).parquet(f"{run}/{name}")
         else:
-            layer.join(expired, layer[key] == expired["Customer_ID"], "left_anti").write.parquet(f"{run}/{name}")
+            layer.join(expired, layer[key] == expired["Customer_ID"], "left_anti").write.options(**DENSE).parquet(f"{run}/{name}")
 
     rows = [spark.read.parquet(f"{run}/{name}").agg(F.count_if("_cleared").alias(f"{name}_rows")) for name in ("staged", "curated")]
     counts = expired.agg(F.count_distinct("component_id").alias("customers"), F.count(F.lit(1)).alias("ids")).first().asDict()
@@ -74,7 +77,7 @@ def expire_customers(spark: SparkSession, root: str, keep_days: int = KEEP_DAYS)
     spark.createDataFrame([counts], ", ".join(f"{c} long" for c in counts)).write.parquet(f"{run}/report")
 
     for name, key in LAYERS.items():
-        spark.read.parquet(f"{run}/{name}").drop("_cleared").write.mode("overwrite").parquet(f"{root}/{name}")
+        spark.read.parquet(f"{run}/{name}").drop("_cleared").write.mode("overwrite").options(**DENSE).parquet(f"{root}/{name}")
         stored = spark.read.parquet(f"{root}/{name}")
         if not stored.join(expired, stored[key] == expired["Customer_ID"], "left_semi").isEmpty():
             raise RuntimeError(f"{root}/{name} still holds expired customers")

@@ -55,6 +55,14 @@ def test_history_reads_the_lines_once(lines):
         ("CU-00000001", 1, "Ana Test"), ("CU-00000001", 2, "Ana Other"), ("CU-00000002", 1, "Ana Test")]
 
 
+def test_layers_are_stored_densely(spark, lines):
+    root = new_run_dir(spark, "test_layers")
+    retention.load_layers(spark, lines, root)
+    retention.expire_customers(spark, root)
+    for name in retention.LAYERS:
+        assert all("zstd" in f for f in spark.read.parquet(f"{root}/{name}").inputFiles())
+
+
 def test_deduplicated_lines_are_stored_densely(spark, lines):
     root = new_run_dir(spark, "test_dedup")
     lines.write.parquet(f"{root}/in")
