@@ -1,8 +1,9 @@
 """Incremental jobs over landed files: append-once curation, backfill and merges by key.
 
-Progress lives next to the data. The curated-by-file table keeps one
-partition folder per landed file; writing a file's partition replaces it
-(dynamic partition overwrite), so processing a file twice gives the same
+Progress lives next to the data. Every run writes the curated rows of its files
+to a folder of its own, as they come, and then lists those files; a file's rows
+are those of the last run that lists it. So nothing is shuffled or written
+again for the sake of other files, processing a file twice gives the same
 table, and a run stopped between the data write and the ledger write simply
 redoes those files. Merge targets are keyed tables, of which a merge replaces
 only the parts that hold its keys.
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from retailmart.operators import cleaning
 from retailmart.operators.joins import lookup_join, materialize
 from retailmart.schema import CURATED_COLUMNS, CURATED_SCHEMA
+from retailmart.session import DENSE
 from retailmart.sources import files as fs
 from retailmart.sources import keyed
 
@@ -28,6 +30,7 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("processed_at", T.TimestampType()),
 ])
+RUN_SCHEMA = "file_name string, number long, run string"
 
 
 def ledger(spark: SparkSession, target: str) -> DataFrame:
@@ -70,27 +73,42 @@ def lines_of(landed: DataFrame, names: DataFrame) -> DataFrame:
     return lookup_join(near, names.withColumn("_listed", F.lit(True)), "file_name").where("_listed").drop("_listed")
 
 
-def write_file_partitions(curated: DataFrame, target: str, gathered: bool = False) -> None:
-    """Replace the partitions of the files present in `curated`.
+def _runs(spark: SparkSession, target: str) -> DataFrame:
+    """(file_name, number, run): the files that each run wrote; later runs have greater numbers."""
+    path = f"{target}/_runs"
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], RUN_SCHEMA)
+    return spark.read.schema(RUN_SCHEMA).parquet(path)
+
+
+def write_file_partitions(curated: DataFrame, target: str, names: DataFrame | None = None) -> None:
+    """Replace the rows of the files in `names`, or else of those present in `curated`.
 
-    The rebalance hint groups each file's rows into few tasks (adaptive
-    execution splits a very large file over several), so a partition gets a
-    handful of files rather than one per upstream task. With `gathered`, few
-    tasks hold a file's rows already, and nothing is shuffled.
+    Rows are written where they are, without a shuffle. The files are listed in
+    one step after that, so readers see the rows from before or all new ones.
+    A named file without rows ends with none. Replaced rows stay in storage, unread.
     """
-    rows = curated if gathered else curated.hint("rebalance", "file_name")
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{target}/data"))
+    spark, run = curated.sparkSession, uuid.uuid4().hex
+    path = f"{target}/data/run={run}"
+    curated.select(*BY_FILE_SCHEMA.fieldNames()).write.options(**DENSE).parquet(path)
+    if names is None:
+        names = spark.read.schema(BY_FILE_SCHEMA).parquet(path).select("file_name").distinct()
+    last = _runs(spark, target).agg(F.max("number")).first()[0] or 0
+    listed = names.select("file_name", F.lit(last + 1).cast("long").alias("number"), F.lit(run).alias("run"))
+    listed.coalesce(1).write.mode("append").parquet(f"{target}/_runs")
 
 
 def curated_by_file(spark: SparkSession, target: str) -> DataFrame:
     """The curated-by-file table: curated columns plus the file each row landed in."""
-    path = f"{target}/data"
-    if not fs.exists(spark, path):
+    last = _runs(spark, target).groupBy("file_name").agg(F.max(F.struct("number", "run"))["run"].alias("run"))
+    last = materialize(last.withColumn("_current", F.lit(True)))
+    # Runs whose files were all replaced are not even listed.
+    paths = [f"{target}/data/run={r['run']}" for r in last.select("run").distinct().collect()]
+    if not paths:
         return spark.createDataFrame([], BY_FILE_SCHEMA)
-    return spark.read.schema(BY_FILE_SCHEMA).option("basePath", path).parquet(path).select(
-        *CURATED_COLUMNS, "file_name"
-    )
+    schema = T.StructType([*BY_FILE_SCHEMA.fields, T.StructField("run", T.StringType())])
+    rows = spark.read.schema(schema).option("basePath", f"{target}/data").parquet(*paths)
+    return lookup_join(rows, last, ["file_name", "run"], dim_rows=last.count()).where("_current").select(*BY_FILE_SCHEMA.fieldNames())
 
 
 def curate_new_files(spark: SparkSession, landed: DataFrame, files: DataFrame, target: str,
@@ -104,33 +122,22 @@ def curate_new_files(spark: SparkSession, landed: DataFrame, files: DataFrame, t
     if n == 0:
         return 0
     curated = cleaning.curate_sales(lines_of(landed, names), keep=("file_name",))
-    write_file_partitions(curated, target)
+    write_file_partitions(curated, target, names)
     record(spark, target, names)
     return n
 
 
 def backfill(spark: SparkSession, landed: DataFrame, target: str, names: list[str] | DataFrame) -> None:
-    """Rebuild the named files' curated rows and replace exactly those files' partitions.
+    """Rebuild the named files' curated rows and replace exactly those files' rows.
 
-    Other files' partitions are not touched. A named file without curated
-    lines ends with an empty partition, so it contributes no rows. Only the
-    names of such files come back to the driver.
+    Other files' rows are not touched. A named file without curated lines ends without rows.
     """
     if isinstance(names, list):
         names = spark.createDataFrame([(n,) for n in names], "file_name string")
     names = materialize(names.select("file_name").distinct())
     if names.count() == 0:
         return
-    curated = cleaning.curate_sales(lines_of(landed, names), keep=("file_name",))
-    write_file_partitions(curated, target)
-    with_lines = curated.select("file_name").distinct()
-    without = [r["file_name"] for r in names.join(with_lines, "file_name", "left_anti").collect()]
-    existing = set(fs.list_names(spark, f"{target}/data"))
-    empty = spark.createDataFrame([], CURATED_SCHEMA)
-    for name in without:
-        part = fs.partition_dir("file_name", name)
-        if part in existing:
-            empty.coalesce(1).write.mode("overwrite").parquet(f"{target}/data/{part}")
+    write_file_partitions(cleaning.curate_sales(lines_of(landed, names), keep=("file_name",)), target, names)
     record(spark, target, names)
 
 

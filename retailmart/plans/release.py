@@ -73,8 +73,7 @@ def release_files(spark: SparkSession, folder: str, files: DataFrame, target: st
     judged = lookup_join(lines, report.select("file_name", "released"), "file_name")
     judged.where("NOT released").drop("released").write.parquet(f"{run}/held")
     curated = cleaning.curate_sales(parsed_lines(judged.where("released")), keep=("file_name",))
-    # The raw lines were written as they were read, so each file's lie together.
-    incremental.write_file_partitions(curated, target, gathered=True)
+    incremental.write_file_partitions(curated, target, report.where("released"))
     incremental.record(spark, target, report.where("released"))
     return report
 

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Characters Spark escapes in partition directory names (as %XX), besides control characters.
-_PARTITION_ESCAPES = set('"#%\'*/:=?\\{[]^\x7f')
-
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -32,14 +29,3 @@ def count_files(spark: SparkSession, path: str) -> int:
     """Number of files at or anywhere under a path."""
     fs, p = _fs_path(spark, path)
     return int(fs.getContentSummary(p).getFileCount())
-
-
-def partition_dir(column: str, value: str) -> str:
-    """Directory name Spark gives a partition value."""
-    out = []
-    for ch in value:
-        if ch in _PARTITION_ESCAPES or ord(ch) < 0x20:
-            out.append(f"%{ord(ch):02X}")
-        else:
-            out.append(ch)
-    return f"{column}={''.join(out)}"

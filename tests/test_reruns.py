@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from retailmart.operators import cleaning
 from retailmart.plans import batch, incremental
 from retailmart.schema import EXPORT_FIELDS
-from retailmart.sources import catalog, csv_files, keyed
+from retailmart.sources import catalog, csv_files, files, keyed
 from retailmart.sources import landed as src
 from tests.compare import assert_same
 
@@ -72,6 +72,15 @@ def test_backfill_replaces_exactly_the_named_files(spark, sf0001):
     assert_same(rows(after), rows(cleaning.curate_sales(landed, keep=("file_name",))))
 
 
+def test_backfill_writes_rows_where_they_are_read(spark, sf0001):
+    # One file per landed export would mean a shuffle of all rows and thousands of small files.
+    landed, names = src.landed_lines(spark, sf0001), src.landing_files(spark, sf0001).select("file_name")
+    target = fresh_dir()
+    incremental.backfill(spark, landed, target, names)
+    assert files.count_files(spark, f"{target}/data") < names.count()
+    assert_same(rows(incremental.curated_by_file(spark, target)), rows(cleaning.curate_sales(landed, keep=("file_name",))))
+
+
 def test_backfill_of_a_file_without_lines_empties_its_partition(spark, sf0001):
     landed, files = src.landed_lines(spark, sf0001), src.landing_files(spark, sf0001)
     name = files.orderBy("file_name").first()["file_name"]
