@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailmart.operators.joins import lookup_join
 from retailmart.operators.kpi import order_month
-from retailmart.session import written
+from retailmart.session import DENSE, written
 
 PLACE = ["Region", "State", "City", "Postal_Code"]
 MEASURES = ["Product_ID", "Category", "Sub_Category", "Product_Name", "Sales", "Quantity", "Discount", "Profit", "Revenue"]
@@ -43,7 +43,7 @@ def anonymous_extract(spark: SparkSession, sales: DataFrame, target: str, min_cu
     rows = lookup_join(sales.withColumn("place", F.struct(*PLACE)), place_levels(sales, min_customers), "place")
     places = [F.when(F.col("level") > i, F.col(c)).alias(c) for i, c in enumerate(PLACE)]
     rows.groupBy("level").agg(F.count(F.lit(1)).alias("row_count")).write.parquet(f"{target}/report")
-    rows.where("level > 0").select(order_month().alias("order_month"), *places, *MEASURES).write.parquet(f"{target}/extract")
+    rows.where("level > 0").select(order_month().alias("order_month"), *places, *MEASURES).write.options(**DENSE).parquet(f"{target}/extract")
     return spark.read.parquet(f"{target}/extract")
 
 

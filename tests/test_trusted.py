@@ -97,3 +97,12 @@ def test_only_rows_that_share_a_key_are_compared(spark):
     best = greatest_per_key(rows, ["k"], ["at"])
     assert sorted(map(tuple, best.collect()), key=str) == [(1, 2, "b"), (2, 1, "c"), (None, 1, "e")]
     assert "LeftAnti" in best._jdf.queryExecution().toString()
+
+
+def test_line_tables_are_stored_densely(spark):
+    table = new_run_dir(spark, "trusted-test")
+    listed = areas(spark, ("01210", "Elmdale", "Ohio", "East", "United States"))
+    load_trusted_sales(spark, landed(spark, ("a.csv", 2, 1, {}), ("a.csv", 3, 1, {"sales": "n/a"})), listed, table)
+    for name in ("lines", "quarantine", "rows"):
+        stored = spark.read.parquet(f"{table}/runs/*/{name}").inputFiles()
+        assert stored and all(".zstd." in file for file in stored)
