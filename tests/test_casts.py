@@ -69,6 +69,7 @@ def test_dates(spark):
         "2014-01-05": "2014-01-05", "2014-1-5": None, "1/5/2014": "2014-01-05", "01/05/2014": "2014-01-05",
         "13/1/2014": None, "2/30/2016": None, "2/29/2016": "2016-02-29", "00/00/0000": None, "": None,
         " 1/5/2014": None, "2014-02-30": None, "1/5/14": None, "1/5/20145": None, "+201-01-05": None,
+        "2014-01-05\n": None, "2014-01-05 ": None, "0001-01-05": "0001-01-05",
     }
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: (str(r["d"]) if r["d"] else None) for r in df.select("t", parse_date("t").alias("d")).collect()}
