release_export_files: parse each exported line once

Symptom: Writing the released rows cost four times the CPU of validating them, although both read the same lines.
Evidence: The filter on castable measures was pushed below the parsed fields, so from_csv ran again for every field it tests. On 266 thousand lines (event log, 6 cores) that stage took 41 of 75 CPU seconds.
Fix: Lines are parsed when they arrive and stored with their fields, compressed with zstd; validation and the curated write read only the columns they need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3401 -> 2500 s, shuffle 3.25 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 15.53 -> 9.89 GB, longest task 70 -> 32 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 24068 -> 9795 s, shuffle 19.47 -> 19.47 GB, spill 0.00 -> 0.00 GB, read 93.31 -> 59.51 GB, longest task 101 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 4273 -> 2094 s, shuffle 3.22 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 15.45 -> 9.88 GB, longest task 99 -> 22 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,9 +1,10 @@
 """Release of CSV exports: every file is validated first, then sound and complete files enter the curated table.
 
 Each run looks at the files of a folder that were not released before. It reads
-them once, into a table of raw lines, so what is validated is what is written,
-even if the folder changes meanwhile. A file's rows count as released only once
-the ledger names it; a run stopped before that redoes the file and replaces its rows.
+and parses them once, into a table of raw lines and their fields, so what is
+validated is what is written, even if the folder changes meanwhile. A file's
+rows count as released only once the ledger names it; a run stopped before that
+redoes the file and replaces its rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from retailmart.operators import cleaning
 from retailmart.operators.joins import lookup_join
 from retailmart.plans import incremental
 from retailmart.schema import EXPORT_FIELDS, EXPORT_TEXT_SCHEMA
+from retailmart.session import DENSE
 from retailmart.sources import csv_files
 
 MAX_SHARE = 0.05
@@ -37,12 +39,12 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 def file_report(names: DataFrame, lines: DataFrame, files: DataFrame, max_share: float = MAX_SHARE) -> DataFrame:
     """One row per file in `names`: its data lines, those that fail, and whether it may be released.
 
-    A line fails if curation drops it, or if its curated row has negative sales,
-    no positive quantity, or a discount outside 0 to 1. A file may be released
-    if `files` lists it, the failing share is at most max_share, and the
-    declared number of lines is NULL or right.
+    lines: data lines with the fields of parsed_lines. A line fails if curation
+    drops it, or if its curated row has negative sales, no positive quantity, or
+    a discount outside 0 to 1. A file may be released if `files` lists it, the
+    failing share is at most max_share, and the declared number of lines is NULL or right.
     """
-    rows = cleaning.flagged_curation(parsed_lines(lines), "_kept", ("file_name",))
+    rows = cleaning.flagged_curation(lines, "_kept", ("file_name",))
     sound = F.col("_kept") & (F.col("Sales") >= 0) & (F.col("Quantity") > 0) & F.col("Discount").between(0, 1)
     counts = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("file_rows"), F.count_if(~sound).alias("failing_rows"))
     listed = files.select("file_name", "declared_rows", F.lit(True).alias("_listed"))
@@ -64,15 +66,16 @@ def release_files(spark: SparkSession, folder: str, files: DataFrame, target: st
     found = csv_files.file_names(spark, folder)
     found.join(incremental.ledger(spark, target), "file_name", "left_anti").write.parquet(f"{run}/files")
     names = spark.read.parquet(f"{run}/files")
-    csv_files.raw_lines(spark, folder, names).write.parquet(f"{run}/arrived")
-    lines = csv_files.numbered(spark.read.parquet(f"{run}/arrived"))
-    lines = lines.where((F.col("line_no") > 1) & (F.length(F.trim("value")) > 0))
+    # Stored fields are read as columns; a filter on parsed ones would parse the line again for each field it tests.
+    arrived = parsed_lines(csv_files.raw_lines(spark, folder, names)).withColumn("blank", F.length(F.trim("value")) == 0)
+    arrived.write.options(**DENSE).parquet(f"{run}/arrived")
+    lines = csv_files.numbered(spark.read.parquet(f"{run}/arrived")).where("line_no > 1 AND NOT blank")
 
     file_report(names.select("file_name"), lines, files, max_share).write.parquet(f"{run}/report")
     report = spark.read.schema(REPORT_SCHEMA).parquet(f"{run}/report")
     judged = lookup_join(lines, report.select("file_name", "released"), "file_name")
-    judged.where("NOT released").drop("released").write.parquet(f"{run}/held")
-    curated = cleaning.curate_sales(parsed_lines(judged.where("released")), keep=("file_name",))
+    judged.where("NOT released").select("file_name", "line_no", "value").write.parquet(f"{run}/held")
+    curated = cleaning.curate_sales(judged.where("released"), keep=("file_name",))
     incremental.write_file_partitions(curated, target, report.where("released"))
     incremental.record(spark, target, report.where("released"))
     return report

@@ -88,3 +88,23 @@ def test_stopped_run_releases_nothing_twice(spark, files, tmp_path, monkeypatch)
     release_files(spark, f"{tmp_path}/in", files, target)
     assert counts(spark, target) == {"good.csv": 20}
     assert release_files(spark, f"{tmp_path}/in", files, target).count() == 0
+
+
+def test_released_lines_are_not_parsed_again(spark, tmp_path, monkeypatch):
+    # Blank lines and a short one, made up for the test.
+    odd = [HEADER, "", *GOOD, "   ", "1,2,3"]
+    write_exports(tmp_path / "in", {"odd.csv": odd, "late.csv": odd})
+    files = spark.createDataFrame([("odd.csv", None), ("late.csv", 20)], "file_name string, declared_rows long")
+    target, plans, write = new_run_dir(spark, "release-test"), [], incremental.write_file_partitions
+
+    def planned(curated, *rest):
+        plans.append(curated._jdf.queryExecution().optimizedPlan().toString())
+        write(curated, *rest)
+
+    monkeypatch.setattr(incremental, "write_file_partitions", planned)
+    assert reported(release_files(spark, f"{tmp_path}/in", files, target)) == {"odd.csv": (21, 1, True), "late.csv": (21, 1, False)}
+    assert len(plans) == 1 and "from_csv" not in plans[0]
+    assert counts(spark, target) == {"odd.csv": 20}
+    held = spark.read.parquet(f"{target}/runs/*/held").orderBy("line_no")
+    assert held.columns == ["file_name", "line_no", "value"]
+    assert [r["line_no"] for r in held.collect()] == [*range(3, 23), 24]
